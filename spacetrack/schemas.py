@@ -44,6 +44,12 @@ USAGE_HISTORY = _struct(
     ("name", S), ("snap_timestamp", TS), ("total_mb", L), ("free_mb", L),
     ("required_mirror_free_mb", L), ("usable_file_mb", L))
 
+# A merged usage history keeps the origin of each row, so later merges can
+# tell which report line is newer.
+MERGED_USAGE_HISTORY = _struct(
+    ("name", S), ("snap_timestamp", TS), ("total_mb", L), ("free_mb", L),
+    ("required_mirror_free_mb", L), ("usable_file_mb", L), ("report_file", S), ("line_no", L))
+
 TABLES = {
     "capture_log": CAPTURE_LOG,
     "dg_history": DG_HISTORY,

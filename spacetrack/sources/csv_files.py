@@ -33,10 +33,11 @@ def write_text_file(lines: DataFrame, order: Sequence[Column | str], out_dir: st
     concatenated in order by a single writer, since a report is one file.
     ``header``, when given, becomes the first line.
     """
-    data = lines.select(F.lit(1).alias("_part"), *[_c(o) for o in _names(order)], "line")
+    key_names = [n for n in dict.fromkeys(_names(order)) if n != "line"]
+    data = lines.select(F.lit(1).alias("_part"), *[F.col(n) for n in key_names], "line")
     if header is not None:
         head = lines.sparkSession.createDataFrame([(header,)], "line string")
-        blanks = [F.lit(None).cast(data.schema[n].dataType).alias(n) for n in _names(order)]
+        blanks = [F.lit(None).cast(data.schema[n].dataType).alias(n) for n in key_names]
         data = head.select(F.lit(0).alias("_part"), *blanks, "line").unionByName(data)
     keys = [F.col("_part")] + [_sort_col(o) for o in order]
     (data.orderBy(*keys).select("line").coalesce(1)
@@ -53,10 +54,6 @@ def _names(order):
     return out
 
 
-def _c(name):
-    return F.col(name)
-
-
 def _sort_col(o: str) -> Column:
     """``"col"``, ``"col desc"`` or ``"col asc_nulls_last"`` to a sort column."""
     parts = o.split(" ")
