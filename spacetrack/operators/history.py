@@ -67,17 +67,24 @@ def longest_path_key() -> Column:
     return F.struct((-F.length("full_path")).alias("neg_len"), F.col("full_path").alias("path"))
 
 
+# Columns that break remaining ties, in this order, once the longest and then
+# smallest path is chosen (rows can repeat a path with other values).
+TIE_BREAK = ("db_name", "block_size", "blocks", "bytes", "space_allocated", "file_type")
+
+
 def one_row_per_identity(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Collapse repeated rows and extra aliases: one row per ``keys``.
 
-    The kept row is the one with the longest ``full_path`` (ties: smallest).
-    ``rows`` must hold ``full_path``; the result has ``keys`` then ``columns``.
-    This is a plain aggregate, so it combines map-side before the shuffle and
-    a hot identity never lands whole in one task.
+    The kept row is the one with the longest ``full_path`` (ties: smallest,
+    then the smallest values of ``TIE_BREAK``, NULL first).  ``rows`` must hold
+    ``full_path``; the result has ``keys`` then ``columns``.  This is a plain
+    aggregate, so it combines map-side before the shuffle and a hot identity
+    never lands whole in one task.
     """
-    payload = [c for c in columns if c not in ("full_path",)]
-    picked = F.min(F.struct(longest_path_key().alias("k"),
-                            *[F.col(c) for c in payload]))
+    present = set(rows.columns)
+    payload = [c for c in TIE_BREAK if c in present]
+    payload += [c for c in columns if c != "full_path" and c not in payload]
+    picked = F.min(F.struct(longest_path_key().alias("k"), *[F.col(c) for c in payload]))
     out = rows.groupBy(*keys).agg(picked.alias("_p"))
     cols = []
     for c in columns:
