@@ -24,7 +24,8 @@ def _strip(c: Column) -> Column:
 
 def _parse_time(text: Column) -> Column:
     parts = [F.regexp_extract(text, TIME_SHAPE, i).cast("int") for i in range(1, 7)]
-    return F.when(text.rlike(TIME_SHAPE), F.try_make_timestamp_ntz(*parts))
+    # make_timestamp reads second 60 as the next minute; a report time never has it.
+    return F.when(text.rlike(TIME_SHAPE) & (parts[5] < 60), F.try_make_timestamp_ntz(*parts))
 
 
 def _parse_long(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spacetrack.operators import files as fl
 from spacetrack.operators import reports as rp
 from spacetrack.session import fresh_dir
-from spacetrack.sources.csv_files import TS_FORMAT, read_numbered_lines, write_text_file
+from spacetrack.sources.csv_files import read_numbered_lines, write_text_file
 from spacetrack.sources.tables import Tables
 
 
@@ -63,7 +63,10 @@ def usage_export_csv(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 def group_series_csv(spark: SparkSession, folder: str, name: str = "DATA",
                      out_dir: str | None = None) -> DataFrame:
-    """One group's used space over time as headerless CSV lines, read back typed."""
+    """One group's used space over time, also written as headerless CSV lines.
+
+    The lines carry the time to the second; the returned rows keep it whole.
+    """
     t = Tables(spark, folder)
     series = rp.group_series(t.capture_log, t.dg_history, name)
     lines = series.select("snap_timestamp", "snap_id",
@@ -71,8 +74,7 @@ def group_series_csv(spark: SparkSession, folder: str, name: str = "DATA",
                                       "space_used").alias("line"))
     out_dir = out_dir or fresh_dir(spark, "group_series_csv")
     write_text_file(lines, ["snap_timestamp", "snap_id"], out_dir)
-    return (spark.read.schema("name string, snap_timestamp timestamp_ntz, space_used bigint")
-            .option("timestampNTZFormat", TS_FORMAT).csv(out_dir))
+    return series.orderBy("snap_timestamp", "snap_id").select("name", "snap_timestamp", "space_used")
 
 
 def _capture_overview(t: Tables) -> DataFrame:
