@@ -55,3 +55,36 @@ def file_history_dedupe(spark: SparkSession, folder: str, out_dir: str | None =
     out = f"{out_dir or fresh_dir(spark, 'file_history_dedupe')}/file_history.parquet"
     cp.rewrite_file_history(t.file_history, t.capture_log, out)
     return spark.read.schema(FILE_HISTORY).parquet(out).select(*FILE_HISTORY.fieldNames())
+
+
+# DuckDB statements over the tables stating what each job returns.
+
+_NEXT = "(SELECT coalesce(max(snap_id), 0) + 1 FROM capture_log)"
+
+NEXT_SNAPSHOT_ID_SQL = f"SELECT CAST({_NEXT} AS BIGINT) AS next_snap_id"
+
+CAPTURE_GROUP_ROWS_SQL = f"""
+SELECT group_number, name, sector_size, CAST({_NEXT} AS BIGINT) AS snap_id, block_size,
+       allocation_unit_size, type, total_mb, free_mb, required_mirror_free_mb, usable_file_mb
+FROM dg_current
+"""
+
+FILE_HISTORY_DEDUPE_SQL = """
+SELECT DISTINCT * FROM file_history WHERE snap_id IN (SELECT snap_id FROM capture_log)
+"""
+
+
+def _capture_file_rows_sql() -> str:
+    from spacetrack.plans.tree import _INV, _WALK
+    return f"""
+WITH {_WALK}, {_INV}
+SELECT f_group_number AS group_number, f_file_number AS file_number, f_incarnation AS incarnation,
+       CAST({_NEXT} AS BIGINT) AS snap_id,
+       nullif(lower(regexp_extract(full_path, '^[^/]*/([^/]*)/', 1)), '') AS db_name, full_path,
+       f_block_size AS block_size, f_blocks AS blocks, f_bytes AS bytes, f_space AS space_allocated,
+       f_type AS file_type
+FROM inv
+"""
+
+
+CAPTURE_FILE_ROWS_SQL = _capture_file_rows_sql()

@@ -78,3 +78,79 @@ def usage_history_merge(spark: SparkSession, folder: str, out_dir: str | None =
     quarantine(spark, lines, f"{out_dir}/rejects")
     table = VersionedTable(spark, f"{out_dir}/usage_history", MERGED_USAGE_HISTORY)
     return merge_usage_history(table, lines).select(*USAGE_HISTORY.fieldNames())
+
+
+# DuckDB statements over the tables stating what each job returns.
+
+_CLASSIFY = r"""c AS (
+  SELECT report_file, line_no, line, regexp_replace(line, '^\s+|\s+$', '', 'g') AS cl FROM report_lines),
+p AS (SELECT *, string_split(cl, ',') AS f FROM c),
+k AS (
+  SELECT *, (cl = '' OR starts_with(cl, 'DISKGROUP,') OR regexp_matches(cl, '^-?[0-9]+ rows selected\.$'))
+              AS skipped,
+         CASE WHEN len(f) = 6 AND regexp_matches(f[2], '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
+              THEN try_strptime(f[2], '%Y-%m-%d %H:%M:%S') END AS ts,
+         CASE WHEN len(f) = 6 AND regexp_matches(f[3], '^-?[0-9]+$') THEN TRY_CAST(f[3] AS BIGINT) END AS n1,
+         CASE WHEN len(f) = 6 AND regexp_matches(f[4], '^-?[0-9]+$') THEN TRY_CAST(f[4] AS BIGINT) END AS n2,
+         CASE WHEN len(f) = 6 AND regexp_matches(f[5], '^-?[0-9]+$') THEN TRY_CAST(f[5] AS BIGINT) END AS n3,
+         CASE WHEN len(f) = 6 AND regexp_matches(f[6], '^-?[0-9]+$') THEN TRY_CAST(f[6] AS BIGINT) END AS n4
+  FROM p),
+cls AS (
+  SELECT *, CASE WHEN skipped THEN NULL WHEN len(f) <> 6 THEN 'field_count'
+                 WHEN ts IS NULL THEN 'bad_time'
+                 WHEN n1 IS NULL OR n2 IS NULL OR n3 IS NULL OR n4 IS NULL THEN 'bad_number' END AS reason,
+            regexp_replace(f[1], '^\s+|\s+$', '', 'g') AS name
+  FROM k),
+ld AS (SELECT report_file, line_no, name, ts AS snap_timestamp, n1 AS total_mb, n2 AS free_mb,
+              n3 AS required_mirror_free_mb, n4 AS usable_file_mb
+       FROM cls WHERE NOT skipped AND reason IS NULL)"""
+
+LOAD_REPORT_CSV_SQL = f"""
+WITH {_CLASSIFY}
+SELECT DISTINCT name, snap_timestamp, total_mb, free_mb, required_mirror_free_mb, usable_file_mb FROM ld
+"""
+
+REPORT_CSV_REJECTS_SQL = f"""
+WITH {_CLASSIFY}
+SELECT report_file, line_no, line, reason FROM cls WHERE NOT skipped AND reason IS NOT NULL
+"""
+
+REPORT_LOAD_SUMMARY_SQL = f"""
+WITH {_CLASSIFY}
+SELECT report_file, count(*) AS lines,
+       count(*) FILTER (WHERE NOT skipped AND reason IS NULL) AS loaded,
+       count(*) FILTER (WHERE skipped) AS skipped,
+       count(*) FILTER (WHERE NOT skipped AND reason IS NOT NULL) AS rejected,
+       count(DISTINCT name) FILTER (WHERE NOT skipped AND reason IS NULL) AS groups,
+       min(ts) FILTER (WHERE NOT skipped AND reason IS NULL) AS first_time,
+       max(ts) FILTER (WHERE NOT skipped AND reason IS NULL) AS last_time
+FROM cls GROUP BY report_file
+"""
+
+USAGE_HISTORY_MERGE_SQL = f"""
+WITH {_CLASSIFY},
+r AS (SELECT *, row_number() OVER (PARTITION BY name, snap_timestamp
+                                   ORDER BY report_file DESC, line_no DESC) AS rn FROM ld)
+SELECT name, snap_timestamp, total_mb, free_mb, required_mirror_free_mb, usable_file_mb
+FROM r WHERE rn = 1
+"""
+
+FORECAST_LOADED_HISTORY_SQL = f"""
+WITH {_CLASSIFY},
+u AS (SELECT DISTINCT name, snap_timestamp, total_mb, free_mb, required_mirror_free_mb, usable_file_mb
+      FROM ld),
+h AS (SELECT name, snap_timestamp AS ts, CAST(total_mb - usable_file_mb AS DOUBLE) AS y,
+             CAST(floor(epoch(snap_timestamp)) AS DOUBLE) AS x FROM u),
+s AS (SELECT h.name, h.x, h.y, hz.hm,
+             CAST(CASE WHEN CAST(h.ts AS DATE) = last_day(CAST(h.ts AS DATE))
+                       THEN last_day(CAST(h.ts AS DATE) + to_months(hz.hm))
+                       ELSE CAST(CAST(h.ts AS DATE) + to_months(hz.hm) AS DATE) END AS TIMESTAMP)
+             + (h.ts - CAST(CAST(h.ts AS DATE) AS TIMESTAMP)) AS ft
+      FROM h CROSS JOIN (VALUES (3), (6), (12)) hz(hm)),
+fit AS (SELECT name, hm, regr_slope(y, x) AS m, regr_intercept(y, x) AS b, max(ft) AS ft
+        FROM s GROUP BY name, hm)
+SELECT name, CAST(hm AS INTEGER) AS horizon_months, ft AS forecast_timestamp,
+       CASE WHEN m IS NULL OR isnan(m) THEN NULL
+            ELSE CAST(trunc(round(m * floor(epoch(ft)) + b, 4)) AS BIGINT) END AS forecast_space
+FROM fit
+"""

@@ -99,3 +99,74 @@ def custom_report_lines(spark: SparkSession, folder: str,
     out_dir = out_dir or fresh_dir(spark, "custom_report_lines")
     write_text_file(lines, order, out_dir, header=sep.join(df.columns))
     return read_numbered_lines(spark, out_dir)
+
+
+# DuckDB statements over the tables stating what each job returns.
+
+_DAILY = """d AS (SELECT CAST(snap_timestamp AS DATE) AS day, max(snap_id) AS snap_id,
+                     arg_max(snap_timestamp, snap_id) AS snap_timestamp
+              FROM capture_log GROUP BY 1)"""
+_S = "coalesce(CAST({c} AS VARCHAR), '')"
+_TS = "strftime({c}, '%Y-%m-%d %H:%M:%S')"
+
+DAILY_GROUP_REPORT_SQL = f"""
+WITH {_DAILY}
+SELECT g.name AS diskgroup, {_TS.format(c="d.snap_timestamp")} AS snaptime, g.total_mb, g.free_mb,
+       g.required_mirror_free_mb, g.usable_file_mb
+FROM dg_history g JOIN d ON g.snap_id = d.snap_id ORDER BY g.name, g.snap_id
+"""
+
+DAILY_GROUP_REPORT_CSV_SQL = f"""
+WITH {_DAILY},
+r AS (SELECT concat_ws(',', g.name, {_TS.format(c="d.snap_timestamp")}, CAST(g.total_mb AS VARCHAR),
+                       CAST(g.free_mb AS VARCHAR), CAST(g.required_mirror_free_mb AS VARCHAR),
+                       CAST(g.usable_file_mb AS VARCHAR)) AS line
+      FROM dg_history g JOIN d ON g.snap_id = d.snap_id)
+SELECT CAST(1 AS BIGINT) AS line_no,
+       'DISKGROUP,SnapTime,Total MB,Free MB,Required Mirror Free MB,Usable File MB' AS line
+UNION ALL
+SELECT row_number() OVER (ORDER BY line) + 1, line FROM r
+"""
+
+DAILY_FILE_REPORT_SQL = f"""
+WITH {_DAILY}
+SELECT coalesce(f.db_name, 'Unknown') AS db_name, f.file_number, f.full_path,
+       {_TS.format(c="d.snap_timestamp")} AS snaptime, f.file_type, f.block_size, f.blocks, f.bytes,
+       f.space_allocated
+FROM file_history f JOIN d ON f.snap_id = d.snap_id
+ORDER BY f.db_name NULLS LAST, f.file_number NULLS LAST, f.snap_id
+"""
+
+DAILY_FILE_REPORT_CSV_SQL = f"""
+WITH {_DAILY},
+r AS (SELECT f.db_name AS sort_db, f.file_number AS sort_file, f.snap_id,
+             concat_ws(',', coalesce(f.db_name, 'Unknown'), {_S.format(c="f.file_number")},
+                       '"' || regexp_replace(f.full_path, '^\\+', '') || '"',
+                       {_TS.format(c="d.snap_timestamp")}, {_S.format(c="f.file_type")},
+                       {_S.format(c="f.block_size")}, {_S.format(c="f.blocks")},
+                       {_S.format(c="f.bytes")}, {_S.format(c="f.space_allocated")}) AS line
+      FROM file_history f JOIN d ON f.snap_id = d.snap_id)
+SELECT CAST(1 AS BIGINT) AS line_no,
+       'DB Name,File#,FullPath,SnapTime,File Type,Block Size,Blocks,Bytes,Space Allocated' AS line
+UNION ALL
+SELECT row_number() OVER (ORDER BY sort_db NULLS LAST, sort_file NULLS LAST, snap_id, line) + 1, line
+FROM r
+"""
+
+USAGE_EXPORT_CSV_SQL = f"""
+WITH r AS (SELECT g.name, c.snap_timestamp, g.snap_id,
+                  concat_ws(',', g.name, {_TS.format(c="c.snap_timestamp")}, g.type,
+                            CAST(g.total_mb AS VARCHAR), CAST(g.total_mb - g.usable_file_mb AS VARCHAR),
+                            CAST(g.usable_file_mb AS VARCHAR)) AS line
+           FROM dg_history g JOIN capture_log c ON g.snap_id = c.snap_id)
+SELECT CAST(1 AS BIGINT) AS line_no,
+       'diskgroup,timestamp,redundancy,total_mb,space_used,usable_file_mb' AS line
+UNION ALL
+SELECT row_number() OVER (ORDER BY name, snap_timestamp, snap_id) + 1, line FROM r
+"""
+
+GROUP_SERIES_CSV_SQL = """
+SELECT g.name, c.snap_timestamp, g.total_mb - g.usable_file_mb AS space_used
+FROM dg_history g JOIN capture_log c ON g.snap_id = c.snap_id
+WHERE g.name = 'DATA' ORDER BY c.snap_timestamp, g.snap_id
+"""

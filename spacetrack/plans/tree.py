@@ -163,3 +163,18 @@ SELECT full_path, {_DG.format(p="full_path")} AS dg_name, {_DB.format(p="full_pa
        bool_or(db_name IS DISTINCT FROM {_DB.format(p="full_path")}) AS stored_db_name_differs
 FROM file_history GROUP BY full_path
 """
+
+ALIAS_CYCLES_SQL = """
+WITH RECURSIVE a AS (SELECT DISTINCT group_number, parent_index, name, reference_index FROM dg_aliases),
+w AS (
+  SELECT parent_index AS sp, name AS sn, reference_index AS cur, 1 AS dist FROM a
+  UNION ALL
+  SELECT w.sp, w.sn, a.reference_index, w.dist + 1
+  FROM w JOIN a ON a.parent_index = w.cur
+  WHERE w.dist < (SELECT count(*) FROM a) AND NOT (a.parent_index = w.sp AND a.name = w.sn)),
+c AS (SELECT w.sp, w.sn, min(w.dist) AS cycle_length
+      FROM w JOIN a ON a.parent_index = w.cur AND a.parent_index = w.sp AND a.name = w.sn
+      GROUP BY w.sp, w.sn)
+SELECT a.group_number, a.parent_index, a.name, a.reference_index, CAST(c.cycle_length AS BIGINT) AS cycle_length
+FROM a JOIN c ON a.parent_index = c.sp AND a.name = c.sn
+"""
