@@ -7,11 +7,13 @@ that is a multiple of 2^24.  Paths are ``+GROUP/name/.../name``.
 The walk iterates only over *internal* aliases (those that are some alias's
 parent, i.e. directories), one join per tree level, and attaches all leaves in
 one final join.  Files vastly outnumber directories, so the iterated set stays
-small, and each level is checkpointed so the plan does not grow with depth.
+small, and the frontier is checkpointed every few levels so the plan does not
+grow with depth.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,10 @@ from spacetrack.functions.dates import format_second
 from spacetrack.functions.paths import database_of, group_name_of
 
 ROOT_SPAN = 1 << 24
+# Largest number of rows (paths of directories) sent to every task by a
+# broadcast join; the walk counts each level exactly, so larger levels fall
+# back to a shuffle join.
+BROADCAST_ROWS = 200_000
 ALIAS_COLUMNS = ("group_number", "name", "parent_index", "reference_index", "alias_directory",
                  "file_number", "file_incarnation")
 
@@ -38,37 +44,54 @@ def _tree_nodes(aliases: DataFrame, groups: DataFrame) -> DataFrame:
     return aliases.join(names, "group_number")
 
 
-def _directory_routes(nodes: DataFrame) -> DataFrame:
-    """Every route to every reachable internal alias: reference_index, rel, depth.
+def _directory_routes(nodes: DataFrame, checkpoint_every: int = 8) -> tuple[DataFrame, int]:
+    """Every route to every reachable internal alias (reference_index, rel, depth),
+    and the number of routes.
 
-    ``rel`` is the path below the group, names joined by ``/``.
+    ``rel`` is the path below the group, names joined by ``/``.  Each level is
+    one join of the previous level with the internal aliases, computed and
+    counted by a single job (the level stays persisted for the next one);
+    every ``checkpoint_every`` levels the frontier is checkpointed to the
+    shared checkpoint folder so the plan stays short however deep the tree.
     """
+    keep = StorageLevel.MEMORY_AND_DISK
     parents = nodes.select(F.col("parent_index").alias("reference_index")).distinct()
+    # Hash-partitioned on the join key once, so a level too large to broadcast
+    # shuffles only the frontier, never the directory set again.
     internal = (nodes.join(parents, "reference_index", "left_semi")
                 .select("parent_index", "reference_index", "name")
-                .repartition("parent_index").checkpoint())
+                .repartition("parent_index").persist(keep))
     frontier = (internal.where(is_root())
-                .select("reference_index", F.col("name").alias("rel"),
-                        F.lit(1).alias("depth"), F.array("reference_index").alias("seen"))
-                .checkpoint())
-    levels = [frontier]
-    while not frontier.isEmpty():
-        step = (internal.alias("c")
-                .join(frontier.alias("p"), F.col("c.parent_index") == F.col("p.reference_index"))
-                .select(F.col("c.reference_index").alias("reference_index"),
-                        F.concat(F.col("p.rel"), F.lit("/"), F.col("c.name")).alias("rel"),
-                        (F.col("p.depth") + 1).alias("depth"),
-                        F.array_append(F.col("p.seen"), F.col("c.reference_index")).alias("seen"),
-                        F.array_contains(F.col("p.seen"), F.col("c.reference_index")).alias("loop")))
-        step = step.checkpoint()
-        if step.where("loop").limit(1).count() > 0:
+                .select("reference_index", F.col("name").alias("rel"), F.lit(1).alias("depth"),
+                        F.array("reference_index").alias("seen"), F.lit(False).alias("loop")))
+    levels = []
+    depth = 1
+    while True:
+        frontier = frontier.persist(keep)
+        n, loops = frontier.agg(F.count(F.lit(1)), F.count_if("loop")).first()
+        if loops:
             raise AliasCycleError("a cycle in the alias tree is reachable from a root")
-        frontier = step.drop("loop")
-        levels.append(frontier)
-    routes = levels[0]
-    for lvl in levels[1:]:
+        if n == 0:
+            break
+        if depth % checkpoint_every == 0:
+            frontier = frontier.checkpoint()
+        levels.append((n, frontier.drop("seen", "loop")))
+        parent = F.broadcast(frontier) if n <= BROADCAST_ROWS else frontier
+        frontier = (internal.alias("c")
+                    .join(parent.alias("p"), F.col("c.parent_index") == F.col("p.reference_index"))
+                    .select(F.col("c.reference_index").alias("reference_index"),
+                            F.concat(F.col("p.rel"), F.lit("/"), F.col("c.name")).alias("rel"),
+                            (F.col("p.depth") + 1).alias("depth"),
+                            F.array_append(F.col("p.seen"), F.col("c.reference_index")).alias("seen"),
+                            F.array_contains(F.col("p.seen"), F.col("c.reference_index")).alias("loop")))
+        depth += 1
+    if not levels:
+        return internal.select("reference_index", F.col("name").alias("rel"),
+                               F.lit(1).alias("depth")).limit(0), 0
+    routes = levels[0][1]
+    for _, lvl in levels[1:]:
         routes = routes.unionByName(lvl)
-    return routes.drop("seen")
+    return routes, sum(n for n, _ in levels)
 
 
 def resolve_paths(aliases: DataFrame, groups: DataFrame) -> DataFrame:
@@ -78,7 +101,8 @@ def resolve_paths(aliases: DataFrame, groups: DataFrame) -> DataFrame:
     through them) are left out.  A reachable cycle raises ``AliasCycleError``.
     """
     nodes = _tree_nodes(aliases, groups)
-    dirs = _directory_routes(nodes)
+    dirs, n_dirs = _directory_routes(nodes)
+    dirs = F.broadcast(dirs) if n_dirs <= BROADCAST_ROWS else dirs
     roots = nodes.where(is_root()).select(
         *ALIAS_COLUMNS, "group_name", "system_created",
         F.lit(1).alias("depth"), F.col("name").alias("rel"))
