@@ -76,13 +76,13 @@ def one_row_per_identity(rows: DataFrame, keys: Sequence[str], columns: Sequence
     """Collapse repeated rows and extra aliases: one row per ``keys``.
 
     The kept row is the one with the longest ``full_path`` (ties: smallest,
-    then the smallest values of ``TIE_BREAK``, NULL first).  ``rows`` must hold
+    then the smallest values of the ``TIE_BREAK`` columns among ``columns``,
+    NULL first), so only the columns a job outputs are read.  ``rows`` must hold
     ``full_path``; the result has ``keys`` then ``columns``.  This is a plain
     aggregate, so it combines map-side before the shuffle and a hot identity
     never lands whole in one task.
     """
-    present = set(rows.columns)
-    payload = [c for c in TIE_BREAK if c in present]
+    payload = [c for c in TIE_BREAK if c in columns]
     payload += [c for c in columns if c != "full_path" and c not in payload]
     picked = F.min(F.struct(longest_path_key().alias("k"), *[F.col(c) for c in payload]))
     out = rows.groupBy(*keys).agg(picked.alias("_p"))

@@ -110,13 +110,19 @@ _DAILY = """d AS (SELECT CAST(snap_timestamp AS DATE) AS day, max(snap_id) AS sn
               FROM capture_log GROUP BY 1)"""
 _LATEST = """lc AS (SELECT max(snap_id) AS snap_id FROM capture_log
                WHERE snap_id IN (SELECT snap_id FROM file_history))"""
-_PICK = ("row_number() OVER (PARTITION BY {keys} ORDER BY length(full_path) DESC, full_path, "
-         "db_name NULLS FIRST, block_size NULLS FIRST, blocks NULLS FIRST, bytes NULLS FIRST, "
-         "space_allocated NULLS FIRST, file_type NULLS FIRST)")
+_TIE = ("db_name", "block_size", "blocks", "bytes", "space_allocated", "file_type")
+
+
+def _pick(keys: str, columns: tuple[str, ...]) -> str:
+    """Row number of the longest path (ties: smallest, then the output columns)."""
+    ties = "".join(f", {c} NULLS FIRST" for c in _TIE if c in columns)
+    return (f"row_number() OVER (PARTITION BY {keys} ORDER BY length(full_path) DESC, "
+            f"full_path{ties})")
+
 _ID = "group_number, file_number, incarnation"
 
 _DAILY_IDS = f"""{_DAILY},
-r AS (SELECT d.day, f.*, {_PICK.format(keys="f.snap_id, " + _ID)} AS rn
+r AS (SELECT d.day, f.*, {_pick("f.snap_id, " + _ID, ("db_name", "bytes", "space_allocated"))} AS rn
       FROM file_history f JOIN d ON f.snap_id = d.snap_id WHERE {_IDN})"""
 
 CAPTURE_SUMMARY_SQL = f"""
@@ -155,12 +161,15 @@ f AS (SELECT db_name, count(*) AS days, regr_slope(s, d) AS m, regr_intercept(s,
 SELECT db_name, days, m AS mb_per_day, latest_mb, m * (ld + 90) + b AS projected_mb_90 FROM f
 """
 
-_LATEST_IDS = f"""{_LATEST},
-r AS (SELECT f.*, {_PICK.format(keys=_ID)} AS rn FROM file_history f
+
+
+def _latest_ids(columns: tuple[str, ...]) -> str:
+    return f"""{_LATEST},
+r AS (SELECT f.*, {_pick(_ID, columns)} AS rn FROM file_history f
       WHERE f.snap_id = (SELECT snap_id FROM lc) AND {_IDN})"""
 
 DATABASE_GROUP_SPREAD_LATEST_SQL = f"""
-WITH {_LATEST_IDS},
+WITH {_latest_ids(("db_name", "space_allocated"))},
 p AS (SELECT db_name, group_number, count(*) AS files, CAST(sum(space_allocated) AS BIGINT) AS space_allocated
       FROM r WHERE rn = 1 GROUP BY ALL)
 SELECT db_name, group_number, files, space_allocated,
@@ -170,7 +179,7 @@ FROM p
 """
 
 FILE_TYPE_MIX_LATEST_SQL = f"""
-WITH {_LATEST_IDS},
+WITH {_latest_ids(("file_type", "space_allocated"))},
 p AS (SELECT group_number, file_type, count(*) AS files, CAST(sum(space_allocated) AS BIGINT) AS space_allocated
       FROM r WHERE rn = 1 GROUP BY ALL)
 SELECT group_number, file_type, files, space_allocated,
@@ -180,7 +189,7 @@ FROM p
 """
 
 LARGEST_FILES_LATEST_SQL = f"""
-WITH {_LATEST_IDS}
+WITH {_latest_ids(("db_name", "file_type", "bytes", "space_allocated"))}
 SELECT CAST(row_number() OVER (ORDER BY space_allocated DESC NULLS LAST, {_ID}) AS INTEGER) AS rank,
        {_ID}, full_path, db_name, file_type, bytes, space_allocated
 FROM r WHERE rn = 1 ORDER BY rank LIMIT 20
@@ -210,7 +219,7 @@ FROM e WHERE rn = 1 GROUP BY ALL
 
 BACKUP_RETENTION_OVERDUE_SQL = f"""
 WITH {_LATEST},
-L AS (SELECT f.*, {_PICK.format(keys=_ID)} AS rn FROM file_history f
+L AS (SELECT f.*, {_pick(_ID, ("db_name", "file_type", "space_allocated"))} AS rn FROM file_history f
       WHERE f.snap_id = (SELECT snap_id FROM lc) AND {_IDN}
         AND f.file_type IN ('BACKUPSET', 'AUTOBACKUP')),
 T AS (SELECT snap_timestamp AS t FROM capture_log WHERE snap_id = (SELECT snap_id FROM lc)),
@@ -227,7 +236,7 @@ SELECT * FROM o WHERE age_days > 7
 _DIFF = f"""{_DAILY},
 s AS (SELECT day AS previous_day, lead(day) OVER (ORDER BY day) AS day FROM d),
 i AS (SELECT d.day, f.group_number, f.file_number, f.incarnation, f.file_type, f.bytes,
-             {_PICK.format(keys="d.day, f.group_number, f.file_number, f.incarnation")} AS rn
+             {_pick("d.day, f.group_number, f.file_number, f.incarnation", ("file_type", "bytes"))} AS rn
       FROM file_history f JOIN d ON f.snap_id = d.snap_id WHERE {_IDN}),
 u AS (SELECT * FROM i WHERE rn = 1),
 cur AS (SELECT s.day, s.previous_day, u.group_number, u.file_number, u.incarnation, u.file_type, u.bytes
@@ -260,7 +269,7 @@ FROM diff WHERE change IN ('added', 'removed') GROUP BY day, file_type
 
 GROWTH_BY_FILE_TYPE_SQL = f"""
 WITH {_DAILY},
-r AS (SELECT d.day, f.*, {_PICK.format(keys="f.snap_id, " + _ID)} AS rn
+r AS (SELECT d.day, f.*, {_pick("f.snap_id, " + _ID, ("db_name", "file_type", "space_allocated"))} AS rn
       FROM file_history f JOIN d ON f.snap_id = d.snap_id
       WHERE {_IDN} AND f.file_type IN ('ARCHIVELOG', 'BACKUPSET', 'DATAFILE', 'FLASHBACK', 'TEMPFILE')),
 p AS (SELECT day, db_name, file_type, count(*) AS files, CAST(sum(space_allocated) AS BIGINT) AS space_allocated
