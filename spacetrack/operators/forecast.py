@@ -81,8 +81,9 @@ def fill_dates(history: DataFrame, endpoints: str = "global", rate_offset: float
     """
     ts = F.col("snap_timestamp")
     if endpoints == "global":
-        t0 = history.agg(F.min("snap_timestamp")).scalar()
-        t1 = history.agg(F.max("snap_timestamp")).scalar()
+        bounds = history.agg(F.struct(F.min("snap_timestamp").alias("t0"),
+                                      F.max("snap_timestamp").alias("t1"))).scalar()
+        t0, t1 = bounds.getField("t0"), bounds.getField("t1")
         first = _endpoint(ts == t0, F.col("snap_id"))
         last = _endpoint(ts == t1, F.col("snap_id"))
     elif endpoints == "per_group":
@@ -129,8 +130,9 @@ def forecast_report(history: DataFrame) -> DataFrame:
     fills = fill_dates(history, endpoints="global")
     timeline = forecast_timeline(history).join(
         fills.select("name", "max_total_mb", "filled_date"), "name")
-    lo = timeline.agg(F.min("s_timestamp")).scalar()
-    hi = timeline.agg(F.max("s_timestamp")).scalar()
+    bounds = timeline.agg(F.struct(F.min("s_timestamp").alias("lo"),
+                                   F.max("s_timestamp").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     return timeline.select(
         "name", format_day("s_timestamp").alias("s_timestamp"),
         format_day(lo).alias("min_timestamp"), format_day(hi).alias("max_timestamp"),

@@ -61,36 +61,43 @@ def _directory_routes(nodes: DataFrame, checkpoint_every: int = 8) -> tuple[Data
     internal = (nodes.join(parents, "reference_index", "left_semi")
                 .select("parent_index", "reference_index", "name")
                 .repartition("parent_index").persist(keep))
+    cached = [internal]
     frontier = (internal.where(is_root())
                 .select("reference_index", F.col("name").alias("rel"), F.lit(1).alias("depth"),
                         F.array("reference_index").alias("seen"), F.lit(False).alias("loop")))
     levels = []
     depth = 1
-    while True:
-        frontier = frontier.persist(keep)
-        n, loops = frontier.agg(F.count(F.lit(1)), F.count_if("loop")).first()
-        if loops:
-            raise AliasCycleError("a cycle in the alias tree is reachable from a root")
-        if n == 0:
-            break
-        if depth % checkpoint_every == 0:
-            frontier = frontier.checkpoint()
-        levels.append((n, frontier.drop("seen", "loop")))
-        parent = F.broadcast(frontier) if n <= BROADCAST_ROWS else frontier
-        frontier = (internal.alias("c")
-                    .join(parent.alias("p"), F.col("c.parent_index") == F.col("p.reference_index"))
-                    .select(F.col("c.reference_index").alias("reference_index"),
-                            F.concat(F.col("p.rel"), F.lit("/"), F.col("c.name")).alias("rel"),
-                            (F.col("p.depth") + 1).alias("depth"),
-                            F.array_append(F.col("p.seen"), F.col("c.reference_index")).alias("seen"),
-                            F.array_contains(F.col("p.seen"), F.col("c.reference_index")).alias("loop")))
-        depth += 1
-    if not levels:
-        return internal.select("reference_index", F.col("name").alias("rel"),
-                               F.lit(1).alias("depth")).limit(0), 0
-    routes = levels[0][1]
-    for _, lvl in levels[1:]:
-        routes = routes.unionByName(lvl)
+    try:
+        while True:
+            frontier = frontier.persist(keep)
+            cached.append(frontier)
+            n, loops = frontier.agg(F.count(F.lit(1)), F.count_if("loop")).first()
+            if loops:
+                raise AliasCycleError("a cycle in the alias tree is reachable from a root")
+            if n == 0:
+                break
+            if depth % checkpoint_every == 0:
+                frontier = frontier.checkpoint()
+            levels.append((n, frontier.drop("seen", "loop")))
+            parent = F.broadcast(frontier) if n <= BROADCAST_ROWS else frontier
+            frontier = (internal.alias("c")
+                        .join(parent.alias("p"), F.col("c.parent_index") == F.col("p.reference_index"))
+                        .select(F.col("c.reference_index").alias("reference_index"),
+                                F.concat(F.col("p.rel"), F.lit("/"), F.col("c.name")).alias("rel"),
+                                (F.col("p.depth") + 1).alias("depth"),
+                                F.array_append(F.col("p.seen"), F.col("c.reference_index")).alias("seen"),
+                                F.array_contains(F.col("p.seen"), F.col("c.reference_index"))
+                                .alias("loop")))
+            depth += 1
+        routes = internal.select("reference_index", F.col("name").alias("rel"),
+                                 F.lit(1).alias("depth")).limit(0)
+        for _, lvl in levels:
+            routes = routes.unionByName(lvl)
+        # Written to the shared checkpoint folder, so the caches can go.
+        routes = routes.checkpoint()
+    finally:
+        for df in cached:
+            df.unpersist()
     return routes, sum(n for n, _ in levels)
 
 
