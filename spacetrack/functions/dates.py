@@ -99,3 +99,12 @@ def date_of_epoch_second(seconds) -> Column:
     s = _col(seconds)
     sane = s.between(MIN_EPOCH_DAY * 86400.0, (MAX_EPOCH_DAY + 1) * 86400.0)
     return F.when(sane, date_from_epoch_day(F.floor(s / SECONDS_PER_DAY)))
+
+
+def wall_clock_utc(ts, zone: str) -> Column:
+    """A wall-clock time recorded in ``zone``, expressed as UTC wall-clock time.
+
+    Captures taken in other zones are converted on input, so every stored
+    time reads in one zone and daily grouping is consistent.
+    """
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(ts))

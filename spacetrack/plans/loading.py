@@ -41,6 +41,18 @@ def load_report_csv(spark: SparkSession, folder: str, out_dir: str | None = None
     return append_history(spark, ld.load_report_csv(lines), f"{out_dir}/usage_history")
 
 
+def load_report_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Load report CSV files at ``path`` into the usage history table under ``out_dir``.
+
+    Same rules as ``load_report_csv``: rejects go to ``<out>/rejects``, new rows
+    are appended to ``<out>/usage_history`` without repeats.
+    """
+    from spacetrack.sources.report_files import read_report_files
+    lines = read_report_files(spark, path)
+    quarantine(spark, lines, f"{out_dir}/rejects")
+    return append_history(spark, ld.load_report_csv(lines), f"{out_dir}/usage_history")
+
+
 def report_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Report lines that cannot be loaded, with the reason."""
     return ld.report_csv_rejects(Tables(spark, folder).report_lines)

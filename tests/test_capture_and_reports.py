@@ -130,3 +130,24 @@ def test_group_report_csv_round_trips_through_the_loader(spark, scratch):
     assert back.exceptAll(report).count() == 0 and report.exceptAll(back).count() == 0
     numbers = [r.line_no for r in lines.collect()]
     assert numbers == list(range(1, len(numbers) + 1))
+
+
+def test_report_files_load_from_disk(spark, scratch):
+    from spacetrack.plans.loading import load_report_files
+    from spacetrack.sources.report_files import read_report_files
+    folder = f"{scratch}/reports"
+    import os
+    os.makedirs(folder)
+    # Two made-up report files; the second repeats a day of the first.
+    with open(f"{folder}/a.csv", "w") as fh:
+        fh.write("\nDISKGROUP,SnapTime,Total MB,Free MB,Required Mirror Free MB,Usable File MB\n"
+                 "ARCH,2024-03-01 18:00:00,1000,800,0,800\r\nFRA,not-a-time,1,1,1,1\n")
+    with open(f"{folder}/b.csv", "w") as fh:
+        fh.write("ARCH,2024-03-01 18:00:00,1000,800,0,800\nDATA,2024-03-02 18:00:00,9000,5000,1000,2000\n")
+    lines = {(os.path.basename(r.report_file), r.line_no): r.line
+             for r in read_report_files(spark, folder).collect()}
+    assert lines[("a.csv", 4)] == "FRA,not-a-time,1,1,1,1" and lines[("b.csv", 2)].startswith("DATA")
+    table = load_report_files(spark, folder, f"{scratch}/out")
+    assert sorted(r.name for r in table.collect()) == ["ARCH", "DATA"]
+    rejects = spark.read.parquet(f"{scratch}/out/rejects").collect()
+    assert [(r.line_no, r.reason) for r in rejects] == [(4, "bad_time")]
