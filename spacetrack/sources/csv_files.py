@@ -26,11 +26,13 @@ def write_csv_table(spark: SparkSession, df: DataFrame, out_dir: str, schema: T.
 
 
 def write_text_file(lines: DataFrame, order: Sequence[Column | str], out_dir: str,
-                    header: str | None = None) -> None:
-    """Write the ``line`` column of ``lines`` as one text file sorted by ``order``.
+                    header: str | None = None, single_file: bool = True) -> None:
+    """Write the ``line`` column of ``lines`` sorted by ``order``.
 
-    The sort is a range-partitioned Spark sort; the sorted partitions are then
-    concatenated in order by a single writer, since a report is one file.
+    The sort is a range-partitioned Spark sort.  With ``single_file`` the
+    sorted partitions are concatenated in order by one writer, since a report
+    is one file; without it every task writes its range as a part file, and
+    the part names sort in line order (for exports too large for one writer).
     ``header``, when given, becomes the first line.
     """
     key_names = [n for n in dict.fromkeys(_names(order)) if n != "line"]
@@ -40,8 +42,10 @@ def write_text_file(lines: DataFrame, order: Sequence[Column | str], out_dir: st
         blanks = [F.lit(None).cast(data.schema[n].dataType).alias(n) for n in key_names]
         data = head.select(F.lit(0).alias("_part"), *blanks, "line").unionByName(data)
     keys = [F.col("_part")] + [_sort_col(o) for o in order]
-    (data.orderBy(*keys).select("line").coalesce(1)
-     .write.mode("error").option("compression", "none").text(out_dir))
+    out = data.orderBy(*keys).select("line")
+    if single_file:
+        out = out.coalesce(1)
+    out.write.mode("error").option("compression", "none").text(out_dir)
 
 
 def _names(order):
@@ -84,11 +88,18 @@ def number_rows(df: DataFrame, name: str = "line_no") -> DataFrame:
                       *[c for c in df.columns])
 
 
-def read_numbered_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, out_dir: str, single_file: bool = True) -> DataFrame:
     """The lines of the text file(s) in ``out_dir`` as (line_no, line).
 
-    Splits of one file are read in offset order and part files in name order,
-    which is the order they were written in.
+    A single file's splits are read in offset order, so its rows are numbered
+    in read order.  Part files are ordered by name and, within a file, by read
+    position; that order is sorted once by Spark and checkpointed to the
+    shared folder so both passes of the numbering see the same order.
     """
     raw = spark.read.text(out_dir).select(F.col("value").alias("line"))
-    return number_rows(raw)
+    if single_file:
+        return number_rows(raw)
+    keyed = raw.select(F.input_file_name().alias("_f"), F.monotonically_increasing_id().alias("_p"),
+                       "line")
+    ordered = keyed.orderBy("_f", "_p").checkpoint()
+    return number_rows(ordered).select("line_no", "line")

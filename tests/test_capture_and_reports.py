@@ -151,3 +151,28 @@ def test_report_files_load_from_disk(spark, scratch):
     assert sorted(r.name for r in table.collect()) == ["ARCH", "DATA"]
     rejects = spark.read.parquet(f"{scratch}/out/rejects").collect()
     assert [(r.line_no, r.reason) for r in rejects] == [(4, "bad_time")]
+
+
+def test_ordered_part_files_number_like_one_file(spark, scratch):
+    from tests.conftest import data_dir
+    from spacetrack.sources.tables import Tables
+    t = Tables(spark, data_dir("sf0.01"))
+    lines = rp.daily_file_report_lines(rp.daily_file_report(t.capture_log, t.file_history,
+                                                            keep_order_key=True))
+    order = ["_db asc_nulls_last", "file_number asc_nulls_last", "snap_id", "line"]
+    write_text_file(lines, order, f"{scratch}/one", header=rp.FILE_REPORT_HEADER)
+    # Keep the sort's partitions apart so several part files are written.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_text_file(lines, order, f"{scratch}/parts", header=rp.FILE_REPORT_HEADER,
+                        single_file=False)
+    finally:
+        spark.conf.set(key, before)
+    import glob
+    assert len(glob.glob(f"{scratch}/parts/part-*")) > 1
+    one = read_numbered_lines(spark, f"{scratch}/one")
+    parts = read_numbered_lines(spark, f"{scratch}/parts", single_file=False)
+    assert one.count() == parts.count()
+    assert one.exceptAll(parts).count() == 0
