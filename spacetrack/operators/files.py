@@ -266,3 +266,29 @@ def repeated_file_identities(file_history: DataFrame) -> DataFrame:
     return (out.where(F.col("rows") > 1)
             .select(*keys, F.col("rows").cast("long"), F.col("paths").cast("long"),
                     (F.col("rows") - F.col("distinct_rows")).cast("long").alias("exact_repeats")))
+
+
+def group_growth_by_database(capture_log: DataFrame, file_history: DataFrame) -> DataFrame:
+    """Which databases grew each disk group: allocated space per group and
+    database at the group's first and last daily capture, and each database's
+    share of the group's net change.
+
+    Daily captures and one-row-per-identity rules are those of the daily
+    space job; a database absent at one end counts as 0 there.
+    """
+    ids = _daily_identities(capture_log, file_history, ["db_name", "space_allocated", "full_path"])
+    per = ids.groupBy("day", "group_number", "db_name").agg(F.sum("space_allocated").alias("s"))
+    span = per.groupBy("group_number").agg(F.min("day").alias("first_day"),
+                                           F.max("day").alias("last_day"))
+    ends = per.join(span, "group_number").where(
+        (F.col("day") == F.col("first_day")) | (F.col("day") == F.col("last_day")))
+    out = ends.groupBy("group_number", "db_name", "first_day", "last_day").agg(
+        F.coalesce(F.sum(F.when(F.col("day") == F.col("first_day"), F.col("s"))), F.lit(0))
+        .cast("long").alias("first_space"),
+        F.coalesce(F.sum(F.when(F.col("day") == F.col("last_day"), F.col("s"))), F.lit(0))
+        .cast("long").alias("last_space"))
+    change = F.col("last_space") - F.col("first_space")
+    total = F.sum(change).over(Window.partitionBy("group_number"))
+    return out.select("group_number", "db_name", "first_day", "last_day", "first_space",
+                      "last_space", change.alias("change"),
+                      F.when(total != 0, change / total).alias("share_of_change"))

@@ -196,3 +196,29 @@ def database_growth_forecast(daily_space: DataFrame, horizon_days: int = 90) ->
     return fit.select("db_name", "days", F.col("m").alias("mb_per_day"), "latest_mb",
                       (F.col("m") * (F.col("latest_d") + horizon_days) + F.col("b"))
                       .alias("projected_mb_90"))
+
+
+def fill_outlook(history: DataFrame) -> DataFrame:
+    """Both fill-date estimates per group side by side, with the latest usage.
+
+    ``endpoint_fill_date`` uses the group's own first and last captures;
+    ``trend_fill_date`` uses the least-squares line.  ``earliest_fill_date`` is
+    the sooner of the two, the date to plan capacity against.  One row per
+    group; every input is a per-group aggregate, so the joins are one row per
+    group on each side.
+    """
+    ends = fill_dates(history, endpoints="per_group").select(
+        "name", F.col("filled_date").alias("endpoint_fill_date"), "avg_per_day")
+    trend = regression_fill_dates(history).select(
+        "name", F.col("fill_date").alias("trend_fill_date"), "mb_per_day")
+    latest = history.groupBy("name").agg(F.max_by(
+        F.struct("total_mb", "usable_file_mb", "space_used"),
+        F.struct("snap_timestamp", "snap_id")).alias("l"))
+    out = latest.join(ends, "name").join(trend, "name")
+    used_pct = F.when(F.col("l.total_mb") != 0,
+                      F.col("l.space_used") * 100.0 / F.col("l.total_mb"))
+    return out.select(
+        "name", F.col("l.total_mb").alias("total_mb"), F.col("l.space_used").alias("space_used"),
+        used_pct.alias("used_pct"), "avg_per_day", "mb_per_day", "endpoint_fill_date",
+        "trend_fill_date",
+        F.least("endpoint_fill_date", "trend_fill_date").alias("earliest_fill_date"))

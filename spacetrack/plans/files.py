@@ -87,6 +87,12 @@ def fastest_growing_datafiles(spark: SparkSession, folder: str, k: int = 20) ->
     return fl.fastest_growing_datafiles(t.capture_log, t.file_history, k)
 
 
+def group_growth_by_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Each database's share of each disk group's net allocated-space change."""
+    t = Tables(spark, folder)
+    return fl.group_growth_by_database(t.capture_log, t.file_history)
+
+
 def approx_distinct_files_by_db(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct files per database over the whole history."""
     return fl.approx_distinct_files_by_db(Tables(spark, folder).file_history)
@@ -310,3 +316,22 @@ SELECT snap_id, {_ID}, CAST(sum(n) AS BIGINT) AS "rows", count(DISTINCT full_pat
        CAST(sum(n) - count(*) AS BIGINT) AS exact_repeats
 FROM w GROUP BY snap_id, {_ID} HAVING sum(n) > 1
 """
+
+GROUP_GROWTH_BY_DATABASE_SQL = f"""
+WITH {_DAILY},
+r AS (SELECT d.day, f.*, {_pick("f.snap_id, " + _ID, ("db_name", "space_allocated"))} AS rn
+      FROM file_history f JOIN d ON f.snap_id = d.snap_id WHERE {_IDN}),
+per AS (SELECT day, group_number, db_name, sum(space_allocated) AS s FROM r WHERE rn = 1 GROUP BY ALL),
+span AS (SELECT group_number, min(day) AS first_day, max(day) AS last_day FROM per GROUP BY group_number),
+o AS (SELECT per.group_number, per.db_name, span.first_day, span.last_day,
+             CAST(coalesce(sum(s) FILTER (WHERE day = span.first_day), 0) AS BIGINT) AS first_space,
+             CAST(coalesce(sum(s) FILTER (WHERE day = span.last_day), 0) AS BIGINT) AS last_space
+      FROM per JOIN span ON per.group_number = span.group_number
+      WHERE day = span.first_day OR day = span.last_day
+      GROUP BY per.group_number, per.db_name, span.first_day, span.last_day)
+SELECT *, last_space - first_space AS change,
+       CASE WHEN sum(last_space - first_space) OVER (PARTITION BY group_number) <> 0
+            THEN (last_space - first_space) / sum(last_space - first_space) OVER (PARTITION BY group_number)
+       END AS share_of_change
+FROM o
+"""

@@ -7,6 +7,7 @@ DataFrame; the ``operators`` modules hold the logic.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spacetrack.operators import forecast as fc
 from spacetrack.operators import history as hist
@@ -54,6 +55,12 @@ def fastest_growing_groups(spark: SparkSession, folder: str, k: int = 10) -> Dat
     return fc.fastest_growing_groups(_history(spark, folder), k)
 
 
+def group_fill_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Endpoint and trend fill dates per group side by side, soonest first."""
+    return fc.fill_outlook(_history(spark, folder)).orderBy(
+        F.col("earliest_fill_date").asc_nulls_last(), "name")
+
+
 def forecast_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The forecast timeline report, written as CSV and read back.
 

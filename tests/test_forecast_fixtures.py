@@ -111,3 +111,17 @@ def test_horizon_is_max_of_shifted_times(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r.horizon_months: r.forecast_timestamp for r in fc.project_usage(df).collect()}
     assert got[3] == D(2024, 2, 29, 23)
+
+
+def test_fill_outlook_agrees_with_both_estimates(spark):
+    from tests.conftest import data_dir
+    from spacetrack.plans import forecasting
+    folder = data_dir("sf0.01")
+    outlook = {r.name: r for r in forecasting.group_fill_outlook(spark, folder).collect()}
+    ends = {r.name: r.filled_date for r in forecasting.fill_dates_per_group(spark, folder).collect()}
+    trend = {r.name: r.fill_date for r in forecasting.regression_fill_dates(spark, folder).collect()}
+    assert set(outlook) == set(ends) == set(trend)
+    for name, r in outlook.items():
+        assert r.endpoint_fill_date == ends[name] and r.trend_fill_date == trend[name]
+        present = [d for d in (ends[name], trend[name]) if d is not None]
+        assert r.earliest_fill_date == (min(present) if present else None)
