@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spacetrack.functions.dates import epoch_days
 from spacetrack.operators.history import (
     daily_rows, daily_snapshots, identified, latest_file_capture, longest_path_key,
-    one_row_per_identity, published)
+    one_row_per_identity, published, top_k)
 from spacetrack.schemas import FILE_ID, GROWTH_FILE_TYPES
 
 ID = list(FILE_ID)
@@ -93,18 +93,12 @@ def file_type_mix_latest(capture_log: DataFrame, file_history: DataFrame) -> Dat
                       F.when(total != 0, F.col("space_allocated") / total).alias("share"))
 
 
-def _top(df: DataFrame, order, k: int) -> DataFrame:
-    """The first ``k`` rows in ``order`` (a top-k plan), numbered from 1."""
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
 def largest_files_latest(capture_log: DataFrame, file_history: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` files taking the most allocated space at the latest capture."""
     ids = _latest_identities(capture_log, file_history,
                              ["full_path", "db_name", "file_type", "bytes", "space_allocated"])
     order = [F.col("space_allocated").desc_nulls_last(), *[F.col(c).asc() for c in ID]]
-    return _top(ids, order, k).select("rank", *ID, "full_path", "db_name", "file_type", "bytes",
+    return top_k(ids, order, k).select("rank", *ID, "full_path", "db_name", "file_type", "bytes",
                                       "space_allocated")
 
 
@@ -230,7 +224,7 @@ def fastest_growing_datafiles(capture_log: DataFrame, file_history: DataFrame, k
         "first_bytes", F.col("last.b").alias("last_bytes"),
         ((F.col("last.b") - F.col("first_bytes")) / days).alias("bytes_per_day"))
     order = [F.col("bytes_per_day").desc_nulls_last(), *[F.col(c).asc() for c in ID]]
-    return _top(scored, order, k).select("rank", *ID, "db_name", "full_path", "first_bytes",
+    return top_k(scored, order, k).select("rank", *ID, "db_name", "full_path", "first_bytes",
                                          "last_bytes", "bytes_per_day")
 
 

@@ -19,6 +19,7 @@ from spacetrack.functions.dates import (
     add_months_keeping_month_end, add_years_clamped, date_of_epoch_second,
     date_plus_fractional_days, epoch_day_number, epoch_days, epoch_seconds, format_day)
 from spacetrack.functions.numeric import truncate_rounded
+from spacetrack.operators.history import top_k
 
 HORIZONS = (3, 6, 12)
 
@@ -156,18 +157,6 @@ def regression_fill_dates(history: DataFrame) -> DataFrame:
                       days_left.alias("days_left"), fill.alias("fill_date"))
 
 
-def _rank_top(df: DataFrame, order: list, k: int) -> DataFrame:
-    """First ``k`` rows in ``order`` with a 1-based ``rank``.
-
-    ``orderBy().limit()`` plans as a top-k (a bounded heap per partition, then
-    one merge of at most k rows per partition), so only the ranked k rows are
-    numbered in a single task.
-    """
-    from pyspark.sql import Window
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
 def fastest_growing_groups(history: DataFrame, k: int = 10) -> DataFrame:
     """Groups ranked by the slope of used space per day (fractional days)."""
     h = history.withColumn("d", epoch_days("snap_timestamp")) \
@@ -176,7 +165,7 @@ def fastest_growing_groups(history: DataFrame, k: int = 10) -> DataFrame:
            .agg(F.regr_slope("y", "d").alias("mb_per_day"), F.count(F.lit(1)).alias("observations"),
                 F.min("d").alias("d0"), F.max("d").alias("d1"))
            .where(F.col("d0") < F.col("d1")))
-    ranked = _rank_top(fit, [F.col("mb_per_day").desc(), F.col("name").asc()], k)
+    ranked = top_k(fit, [F.col("mb_per_day").desc(), F.col("name").asc()], k)
     return ranked.select("rank", "name", "mb_per_day", "observations")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spacetrack.functions.dates import add_months_keeping_month_end, epoch_ntz
-from spacetrack.operators.history import daily_rows, used_space
+from spacetrack.operators.history import daily_rows, top_k, used_space
 
 
 def latest_group_usage(history: DataFrame) -> DataFrame:
@@ -34,9 +34,8 @@ def lowest_headroom_groups(latest: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` mounted groups with the least usable space at their latest capture."""
     cand = latest.where(F.col("total_mb") > 0)
     order = [F.col("usable_file_mb").asc(), F.col("name").asc()]
-    top = cand.orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "name",
+    return top_k(cand, order, k).select(
+        "rank", "name",
         "snap_timestamp", "total_mb", "usable_file_mb",
         ((F.col("total_mb") - F.col("usable_file_mb")) * 100.0 / F.col("total_mb")).alias("used_pct"))
 

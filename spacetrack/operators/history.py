@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spacetrack.schemas import FILE_ID
@@ -98,3 +98,14 @@ def identified(rows: DataFrame) -> DataFrame:
     for c in FILE_ID:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
     return rows.where(cond)
+
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows in ``order``, numbered from 1 in a ``rank`` column.
+
+    ``orderBy().limit()`` plans as a top-k: a bounded heap per partition, then
+    one merge of at most k rows per partition, so only the k kept rows are
+    numbered together.
+    """
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
