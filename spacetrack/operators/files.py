@@ -159,28 +159,34 @@ def backup_retention_overdue(capture_log: DataFrame, file_history: DataFrame, da
 
 
 def inventory_diff(capture_log: DataFrame, file_history: DataFrame) -> DataFrame:
-    """Files added, removed or resized between consecutive daily captures."""
+    """Files added, removed or resized between consecutive daily captures.
+
+    Each daily capture's rows are tagged with the day pairs they belong to:
+    as the current side of (day, previous day) and as the previous side of
+    (next day, day).  One aggregate per (pair, identity) then picks each
+    side's longest-path row, so the history is scanned and shuffled once and
+    no join between the two sides is needed.
+    """
     days = daily_snapshots(capture_log).select("day", "snap_id")
     # One row per calendar day: the ordered window over it is tiny.
     step = (days.select(F.col("day").alias("previous_day"),
                         F.lead("day").over(Window.orderBy("day")).alias("day"))
             .where(F.col("day").isNotNull()))
-    ids = one_row_per_identity(identified(file_history.join(days, "snap_id")),
-                               ["day", *ID], ["file_type", "bytes", "full_path"])
-    cur = ids.join(step, "day").select(
-        "day", "previous_day", *ID, F.col("file_type").alias("cur_type"),
-        F.col("bytes").alias("bytes_after"), F.lit(True).alias("in_cur"))
-    prev = ids.withColumnRenamed("day", "previous_day").join(step, "previous_day").select(
-        "day", "previous_day", *ID, F.col("file_type").alias("prev_type"),
-        F.col("bytes").alias("bytes_before"), F.lit(True).alias("in_prev"))
-    both = cur.join(prev, ["day", "previous_day", *ID], "full")
-    change = (F.when(F.col("in_prev").isNull(), "added")
-              .when(F.col("in_cur").isNull(), "removed").otherwise("resized"))
-    out = both.where(F.col("in_prev").isNull() | F.col("in_cur").isNull()
-                     | ~F.col("bytes_before").eqNullSafe(F.col("bytes_after")))
+    roles = (step.select(F.col("day").alias("row_day"), "day", "previous_day", F.lit(True).alias("cur"))
+             .unionByName(step.select(F.col("previous_day").alias("row_day"), "day", "previous_day",
+                                      F.lit(False).alias("cur"))))
+    rows = identified(file_history.join(days, "snap_id")).withColumnRenamed("day", "row_day")
+    tagged = rows.join(roles, "row_day")
+    side = F.struct(longest_path_key().alias("k"), "bytes", "file_type")
+    pairs = tagged.groupBy("day", "previous_day", *ID).agg(
+        F.min(F.when(F.col("cur"), side)).alias("c"), F.min(F.when(~F.col("cur"), side)).alias("p"))
+    in_cur, in_prev = F.col("c").isNotNull(), F.col("p").isNotNull()
+    change = F.when(~in_prev, "added").when(~in_cur, "removed").otherwise("resized")
+    out = pairs.where(~in_prev | ~in_cur | ~F.col("p.bytes").eqNullSafe(F.col("c.bytes")))
     return out.select("day", "previous_day", *ID,
-                      F.coalesce("cur_type", "prev_type").alias("file_type"),
-                      change.alias("change"), "bytes_before", "bytes_after")
+                      F.coalesce("c.file_type", "p.file_type").alias("file_type"),
+                      change.alias("change"), F.col("p.bytes").alias("bytes_before"),
+                      F.col("c.bytes").alias("bytes_after"))
 
 
 def file_churn_daily(diff: DataFrame) -> DataFrame:

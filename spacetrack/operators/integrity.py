@@ -28,16 +28,6 @@ RULES = (
 )
 
 
-def _rows_in_shared_keys(df: DataFrame, keys, null_counts: bool) -> DataFrame:
-    """Rows whose key occurs more than once (or, if ``null_counts``, has a NULL part)."""
-    any_null = None
-    for k in keys:
-        any_null = F.col(k).isNull() if any_null is None else any_null | F.col(k).isNull()
-    per = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    bad = (F.col("n") > 1) | any_null if null_counts else (F.col("n") > 1) & ~any_null
-    return per.agg(F.coalesce(F.sum(F.when(bad, F.col("n"))), F.lit(0)).alias("v"))
-
-
 def _too_wide(table: str):
     conds = [F.octet_length(c) > w for c, w in TEXT_WIDTHS[table].items()]
     conds += [(F.col(c) >= 10 ** d) | (F.col(c) <= -(10 ** d)) for c, d in DIGIT_LIMITS[table].items()]
@@ -48,34 +38,76 @@ def _too_wide(table: str):
     return out
 
 
+def _any_null(keys):
+    out = None
+    for k in keys:
+        out = F.col(k).isNull() if out is None else out | F.col(k).isNull()
+    return out
+
+
+def _rows(cond):
+    return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+
+
+def _as_rows(one_row: DataFrame, counts: dict[str, str]) -> DataFrame:
+    """A one-row DataFrame of counts turned into (rule_id, v) rows."""
+    pairs = F.array(*[F.struct(F.lit(rule).alias("rule_id"), F.col(col).alias("v"))
+                      for rule, col in counts.items()])
+    return one_row.select(F.inline(pairs))
+
+
 def integrity_violations(capture_log: DataFrame, dg_history: DataFrame,
                          file_history: DataFrame) -> DataFrame:
-    """Seven rows, one per rule, with the number of rows breaking it."""
+    """Seven rows, one per rule, with the number of rows breaking it.
+
+    Each fact table is scanned once for its per-row rules: a row is flagged
+    for a missing capture (I5), a missing group (I4) and an over-wide value
+    (I6) through left joins to the small key tables, and one aggregate per
+    key then also counts repeated keys (I2, I7).  Only the group-name rule
+    (I3) needs a second, differently keyed pass over the group table.
+    """
     spark = capture_log.sparkSession
-    counts = [
-        _rows_in_shared_keys(capture_log, ["snap_id"], True),
-        _rows_in_shared_keys(dg_history, ["group_number", "snap_id"], True),
-        _rows_in_shared_keys(dg_history, ["name", "snap_id"], False),
-        file_history.where(F.col("group_number").isNotNull())
-        .join(dg_history.select("group_number", "snap_id").distinct(),
-              ["group_number", "snap_id"], "left_anti").agg(F.count(F.lit(1)).alias("v")),
-        dg_history.select("snap_id").unionAll(file_history.select("snap_id"))
-        .join(capture_log.select("snap_id").distinct(), "snap_id", "left_anti")
-        .agg(F.count(F.lit(1)).alias("v")),
-        dg_history.select(_too_wide("dg_history").alias("w"))
-        .unionAll(file_history.select(_too_wide("file_history").alias("w")))
-        .agg(F.count_if("w").alias("v")),
-        _rows_in_shared_keys(file_history.where(
-            F.col("group_number").isNotNull() & F.col("file_number").isNotNull()
-            & F.col("incarnation").isNotNull() & F.col("snap_id").isNotNull()),
-            ["group_number", "file_number", "incarnation", "snap_id"], False),
-    ]
-    out = None
-    for (rule_id, rule, severity), c in zip(RULES, counts):
-        row = c.select(F.lit(rule_id).alias("rule_id"), F.lit(rule).alias("rule"),
-                       F.lit(severity).alias("severity"), F.col("v").cast("long").alias("violations"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    published = capture_log.select("snap_id").where(F.col("snap_id").isNotNull()).distinct() \
+        .withColumn("_pub", F.lit(True))
+    group_keys = dg_history.select("group_number", "snap_id").distinct().withColumn("_grp", F.lit(True))
+
+    log = capture_log.groupBy("snap_id").agg(F.count(F.lit(1)).alias("n"))
+    i1 = _as_rows(log.agg(_rows((F.col("n") > 1) | F.col("snap_id").isNull()).alias("I1")),
+                  {"I1": "I1"})
+
+    g = dg_history.join(published, "snap_id", "left").select(
+        "group_number", "snap_id", "name", F.col("_pub").isNull().alias("i5"),
+        _too_wide("dg_history").alias("i6"))
+    gk = ["group_number", "snap_id"]
+    per_key = g.groupBy(*gk).agg(F.count(F.lit(1)).alias("n"),
+                                 F.count_if("i5").alias("i5"), F.count_if("i6").alias("i6"))
+    dg_rows = _as_rows(per_key.agg(
+        _rows((F.col("n") > 1) | _any_null(gk)).alias("I2"),
+        F.sum("i5").cast("long").alias("I5"), F.sum("i6").cast("long").alias("I6")),
+        {"I2": "I2", "I5": "I5", "I6": "I6"})
+    per_name = dg_history.groupBy("name", "snap_id").agg(F.count(F.lit(1)).alias("n"))
+    i3 = _as_rows(per_name.agg(_rows((F.col("n") > 1) & ~_any_null(["name", "snap_id"])).alias("I3")),
+                  {"I3": "I3"})
+
+    fk = ["group_number", "file_number", "incarnation", "snap_id"]
+    f = (file_history.join(published, "snap_id", "left").join(group_keys, gk, "left")
+         .select(*fk, (F.col("_pub").isNull()).alias("i5"),
+                 (F.col("group_number").isNotNull() & F.col("_grp").isNull()).alias("i4"),
+                 _too_wide("file_history").alias("i6")))
+    per_file = f.groupBy(*fk).agg(F.count(F.lit(1)).alias("n"), F.count_if("i4").alias("i4"),
+                                  F.count_if("i5").alias("i5"), F.count_if("i6").alias("i6"))
+    file_rows = _as_rows(per_file.agg(
+        F.sum("i4").cast("long").alias("I4"), F.sum("i5").cast("long").alias("I5"),
+        F.sum("i6").cast("long").alias("I6"),
+        _rows((F.col("n") > 1) & ~_any_null(fk)).alias("I7")),
+        {"I4": "I4", "I5": "I5", "I6": "I6", "I7": "I7"})
+
+    counts = (i1.unionByName(dg_rows).unionByName(i3).unionByName(file_rows)
+              .groupBy("rule_id").agg(F.sum("v").alias("v")))
+    rules = spark.createDataFrame(list(RULES), "rule_id string, rule string, severity string")
+    return (rules.join(counts, "rule_id", "left")
+            .select("rule_id", "rule", "severity",
+                    F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("violations")))
 
 
 def orphan_fact_captures(capture_log: DataFrame, dg_history: DataFrame,
