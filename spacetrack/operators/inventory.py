@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spacetrack.functions.dates import format_second
 from spacetrack.functions.paths import database_of, group_name_of
+from spacetrack.session import work_area
 
 ROOT_SPAN = 1 << 24
 # Largest number of rows (paths of directories) sent to every task by a
@@ -54,6 +55,7 @@ def _directory_routes(nodes: DataFrame, checkpoint_every: int = 8) -> tuple[Data
     every ``checkpoint_every`` levels the frontier is checkpointed to the
     shared checkpoint folder so the plan stays short however deep the tree.
     """
+    work_area(nodes.sparkSession)  # checkpoints go to the session's shared folder
     keep = StorageLevel.MEMORY_AND_DISK
     parents = nodes.select(F.col("parent_index").alias("reference_index")).distinct()
     # Hash-partitioned on the join key once, so a level too large to broadcast
@@ -231,6 +233,7 @@ def alias_cycles(aliases: DataFrame) -> DataFrame:
     breadth-first search from every alias of the core then finds the shortest
     way back to itself.
     """
+    work_area(aliases.sparkSession)  # checkpoints go to the session's shared folder
     core = aliases.select("group_number", "parent_index", "name", "reference_index").distinct()
     size = core.count()
     while size:

@@ -99,6 +99,8 @@ def read_numbered_lines(spark: SparkSession, out_dir: str, single_file: bool = T
     raw = spark.read.text(out_dir).select(F.col("value").alias("line"))
     if single_file:
         return number_rows(raw)
+    from spacetrack.session import work_area
+    work_area(spark)  # the checkpoint goes to the session's shared folder
     keyed = raw.select(F.input_file_name().alias("_f"), F.monotonically_increasing_id().alias("_p"),
                        "line")
     ordered = keyed.orderBy("_f", "_p").checkpoint()
