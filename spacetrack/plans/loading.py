@@ -14,9 +14,20 @@ from spacetrack.sources.tables import Tables
 from spacetrack.sources.versioned import VersionedTable
 
 
+REJECTS_SCHEMA = "report_file string, line_no bigint, line string, reason string"
+
+
 def quarantine(spark: SparkSession, lines: DataFrame, folder: str) -> None:
-    """Append the rejected lines, with file, line number and reason, to ``folder``."""
-    ld.report_csv_rejects(lines).write.mode("append").parquet(folder)
+    """Append the rejected lines, with file, line number and reason, to ``folder``.
+
+    Lines already quarantined (same file and line number) are not added again,
+    so loading the same files twice leaves the quarantine unchanged.
+    """
+    rejects = ld.report_csv_rejects(lines)
+    if path_exists(spark, folder):
+        known = spark.read.schema(REJECTS_SCHEMA).parquet(folder).select("report_file", "line_no")
+        rejects = rejects.join(known, ["report_file", "line_no"], "left_anti")
+    rejects.write.mode("append").parquet(folder)
 
 
 def append_history(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:

@@ -15,16 +15,25 @@ from pyspark.sql import functions as F
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the report file(s) at ``path`` (a file, folder or glob).
 
-    Within a file, Spark reads splits in offset order and numbers rows in
-    read order, so sorting a file's rows by that number restores line order.
-    The numbering window is per file: one report at a time, never the whole
-    input.
+    Spark reads a file's splits in offset order, each split within one task.
+    Every row knows its task and its position there; a small table of row
+    counts per (file, task) gives each split its offset within its file.  So
+    line numbers are computed without gathering a file in one task, however
+    large it is.
     """
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.input_file_name().alias("report_file"),
+                   F.spark_partition_id().alias("_pid"),
                    F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")))
-    w = Window.partitionBy("report_file").orderBy("_pos")
-    return raw.select("report_file", F.row_number().over(w).cast("long").alias("line_no"), "line")
+    chunks = raw.groupBy("report_file", "_pid").agg(F.min("_pos").alias("_start"),
+                                                    F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("report_file").orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = chunks.select("report_file", "_pid", "_start",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    numbered = raw.join(offsets, ["report_file", "_pid"])
+    line_no = F.col("_off") + F.col("_pos") - F.col("_start") + 1
+    return numbered.select("report_file", line_no.cast("long").alias("line_no"), "line")
 
 
 def read_source(spark: SparkSession, fmt: str, schema, path: str | None = None, **options) -> DataFrame:

@@ -149,6 +149,8 @@ def test_report_files_load_from_disk(spark, scratch):
     assert lines[("a.csv", 4)] == "FRA,not-a-time,1,1,1,1" and lines[("b.csv", 2)].startswith("DATA")
     table = load_report_files(spark, folder, f"{scratch}/out")
     assert sorted(r.name for r in table.collect()) == ["ARCH", "DATA"]
+    again = load_report_files(spark, folder, f"{scratch}/out")  # a rerun adds nothing
+    assert again.count() == 2
     rejects = spark.read.parquet(f"{scratch}/out/rejects").collect()
     assert [(r.line_no, r.reason) for r in rejects] == [(4, "bad_time")]
 
@@ -176,3 +178,23 @@ def test_ordered_part_files_number_like_one_file(spark, scratch):
     parts = read_numbered_lines(spark, f"{scratch}/parts", single_file=False)
     assert one.count() == parts.count()
     assert one.exceptAll(parts).count() == 0
+
+
+def test_report_file_lines_numbered_across_splits(spark, scratch):
+    from spacetrack.sources.report_files import read_report_files
+    import os
+    os.makedirs(f"{scratch}/big")
+    # A made-up report file large enough to be read in several splits.
+    body = [f"G{i % 7},2024-03-01 18:00:00,{i},{i},0,{i}" for i in range(40000)]
+    with open(f"{scratch}/big/r.csv", "w") as fh:
+        fh.write("\n".join(body) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(128 * 1024))
+    try:
+        got = {r.line_no: r.line for r in read_report_files(spark, f"{scratch}/big").collect()}
+        parts = spark.read.text(f"{scratch}/big").rdd.getNumPartitions()
+    finally:
+        spark.conf.set(key, before)
+    assert parts > 1
+    assert got == {i + 1: line for i, line in enumerate(body)}
