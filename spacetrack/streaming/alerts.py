@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +25,14 @@ def _episodes(threshold_pct: float):
         if not frames:
             return
         rows = pd.concat(frames, ignore_index=True).sort_values("snap_id", kind="stable")
-        out = []
-        for r in rows.itertuples(index=False):
-            if last_id is not None and r.snap_id <= last_id:
-                continue  # a replayed or already-passed capture
-            low = r.usable_file_mb * 100 < threshold_pct * r.total_mb
-            if low and not last_low:
-                out.append((r.name, r.snap_id, r.snap_timestamp, r.total_mb, r.usable_file_mb))
-            last_id, last_low = int(r.snap_id), bool(low)
-        state.update((last_id, last_low))
-        yield pd.DataFrame(out, columns=["name", "snap_id", "snap_timestamp", "total_mb",
-                                         "usable_file_mb"])
+        if last_id is not None:
+            rows = rows[rows["snap_id"] > last_id]  # replayed or already-passed captures
+        if rows.empty:
+            return
+        low = (rows["usable_file_mb"] * 100 < threshold_pct * rows["total_mb"]).to_numpy()
+        before = np.concatenate([[bool(last_low)], low[:-1]])
+        state.update((int(rows["snap_id"].iloc[-1]), bool(low[-1])))
+        yield rows[low & ~before][["name", "snap_id", "snap_timestamp", "total_mb", "usable_file_mb"]]
     return step
 
 

@@ -84,3 +84,22 @@ def test_new_files_and_group_state_survive_reruns(spark, scratch):
     t = Tables(spark, folder)
     top = hist.published(t.dg_history, t.capture_log).groupBy("group_number").agg(F.max("snap_id"))
     assert {(r[0], r[1]) for r in top.collect()} == {(r.group_number, r.snap_id) for r in state}
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, scratch):
+    from spacetrack.plans import forecasting, groups, reports
+    folder = data_dir("sf0.001")
+    jobs = [groups.month_shift, forecasting.project_usage, forecasting.fill_dates,
+            reports.daily_group_report, groups.missed_snapshots]
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set(key, zone)
+            got = [sorted(map(tuple, job(spark, folder).collect()), key=repr) for job in jobs]
+            got.append(sorted(daily.daily_snapshots_stream(spark, folder, f"{scratch}/{zone[:3]}").collect()))
+            results.append(got)
+    finally:
+        spark.conf.set(key, before)
+    assert results[0] == results[1]
