@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spacetrack.functions.dates import epoch_days
 from spacetrack.operators.history import (
     daily_rows, daily_snapshots, identified, latest_file_capture, longest_path_key,
-    one_row_per_identity, published, top_k)
+    one_row_per_identity, only_daily, published, top_k)
 from spacetrack.schemas import FILE_ID, GROWTH_FILE_TYPES
 
 ID = list(FILE_ID)
@@ -175,7 +175,8 @@ def inventory_diff(capture_log: DataFrame, file_history: DataFrame) -> DataFrame
     roles = (step.select(F.col("day").alias("row_day"), "day", "previous_day", F.lit(True).alias("cur"))
              .unionByName(step.select(F.col("previous_day").alias("row_day"), "day", "previous_day",
                                       F.lit(False).alias("cur"))))
-    rows = identified(file_history.join(days, "snap_id")).withColumnRenamed("day", "row_day")
+    rows = identified(only_daily(file_history, days).join(days, "snap_id")) \
+        .withColumnRenamed("day", "row_day")
     tagged = rows.join(roles, "row_day")
     side = F.struct(longest_path_key().alias("k"), "bytes", "file_type")
     pairs = tagged.groupBy("day", "previous_day", *ID).agg(

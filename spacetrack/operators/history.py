@@ -49,8 +49,21 @@ def daily_snapshots(capture_log: DataFrame) -> DataFrame:
 
 
 def daily_rows(facts: DataFrame, capture_log: DataFrame) -> DataFrame:
-    """Fact rows of each day's chosen capture, with ``day`` and ``snap_timestamp``."""
-    return facts.join(daily_snapshots(capture_log), "snap_id")
+    """Fact rows of each day's chosen capture, with ``day`` and ``snap_timestamp``.
+
+    The chosen ids (one per calendar day with a capture, so bounded by the
+    length of the history, not by the data) are fetched first and applied as
+    a filter on ``snap_id``: on a store partitioned by capture only the daily
+    captures' partitions are read.  The join then attaches the day and time.
+    """
+    days = daily_snapshots(capture_log)
+    return only_daily(facts, days).join(days, "snap_id")
+
+
+def only_daily(facts: DataFrame, days: DataFrame) -> DataFrame:
+    """``facts`` restricted to the ids of ``days`` by a partition-prunable filter."""
+    ids = [r.snap_id for r in days.select("snap_id").collect()]
+    return facts.where(F.col("snap_id").isin(ids))
 
 
 def latest_file_capture(capture_log: DataFrame, file_history: DataFrame) -> DataFrame:

@@ -39,3 +39,19 @@ def test_file_report_reads_only_needed_columns_and_broadcasts_days(spark):
     plan = _plan(files.archivelog_daily_volume(spark, data_dir("sf0.001")))
     assert "EqualTo(file_type,ARCHIVELOG)" in plan
     assert "block_size" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_daily_jobs_read_only_daily_partitions(spark, scratch):
+    from spacetrack.operators import files as fl
+    from spacetrack.operators import reports as rp
+    from spacetrack.sources.store import HistoryStore
+    from spacetrack.sources.tables import Tables
+    t = Tables(spark, data_dir("sf0.001"))
+    store = HistoryStore(spark, f"{scratch}/store")
+    t.capture_log.write.parquet(store.path("capture_log"))
+    t.file_history.write.partitionBy("snap_id").parquet(store.path("file_history"))
+    for job in (rp.daily_file_report, fl.inventory_diff):
+        df = job(store.read("capture_log"), store.read("file_history"))
+        assert "PartitionFilters: [snap_id" in _plan(df) and "INSET" in _plan(df)
+        flat = job(t.capture_log, t.file_history)
+        assert df.exceptAll(flat).count() == 0 and flat.exceptAll(df).count() == 0
