@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spacetrack.functions.dates import epoch_days
 from spacetrack.operators.history import (
-    daily_rows, daily_snapshots, identified, latest_file_capture, longest_path_key,
+    daily_rows, daily_snapshots, identified, latest_file_rows, longest_path_key,
     one_row_per_identity, only_daily, published, top_k)
 from spacetrack.schemas import FILE_ID, GROWTH_FILE_TYPES
 
@@ -66,8 +66,7 @@ def _latest_identities(capture_log: DataFrame, file_history: DataFrame, columns,
 
     ``where`` filters the rows after the latest capture is chosen from all rows.
     """
-    latest = latest_file_capture(capture_log, file_history)
-    rows = identified(file_history.join(latest, "snap_id"))
+    rows = identified(latest_file_rows(capture_log, file_history))
     if where is not None:
         rows = rows.where(where)
     return one_row_per_identity(rows, ["snap_id", "snap_timestamp", *ID], columns)
@@ -245,8 +244,7 @@ def approx_distinct_files_by_db(file_history: DataFrame, rsd: float = 0.01) -> D
 def approx_file_size_quantiles(capture_log: DataFrame, file_history: DataFrame,
                                accuracy: int = 10000) -> DataFrame:
     """Median and upper percentiles of file sizes per type at the latest capture."""
-    latest = latest_file_capture(capture_log, file_history)
-    rows = identified(file_history.join(latest, "snap_id"))
+    rows = identified(latest_file_rows(capture_log, file_history))
     per_id = rows.groupBy(*ID).agg(F.max("bytes").alias("bytes"),
                                    F.max_by("file_type", "bytes").alias("file_type"))
     q = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)

@@ -75,6 +75,19 @@ def latest_file_capture(capture_log: DataFrame, file_history: DataFrame) -> Data
             .where(F.col("snap_id").isNotNull()))
 
 
+def latest_file_rows(capture_log: DataFrame, file_history: DataFrame) -> DataFrame:
+    """File rows of the latest capture holding file rows, with its ``snap_timestamp``.
+
+    The latest id is fetched first (one value) and applied as an equality
+    filter, so on a store partitioned by capture only its partition is read.
+    """
+    latest = latest_file_capture(capture_log, file_history).first()
+    if latest is None:
+        return file_history.where(F.lit(False)).withColumn("snap_timestamp", F.lit(None).cast("timestamp_ntz"))
+    return (file_history.where(F.col("snap_id") == F.lit(latest.snap_id))
+            .withColumn("snap_timestamp", F.lit(latest.snap_timestamp).cast("timestamp_ntz")))
+
+
 def longest_path_key() -> Column:
     """Sort key that puts the longest ``full_path`` first, ties by smallest path."""
     return F.struct((-F.length("full_path")).alias("neg_len"), F.col("full_path").alias("path"))
