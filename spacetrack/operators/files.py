@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spacetrack.functions.dates import epoch_days
 from spacetrack.operators.history import (
     daily_rows, daily_snapshots, identified, latest_file_rows, longest_path_key,
     one_row_per_identity, only_daily, published, top_k)

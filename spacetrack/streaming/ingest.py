@@ -11,7 +11,6 @@ never gets a header stay in staging, invisible.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spacetrack.schemas import TABLES
 from spacetrack.sources.store import FACT_TABLES, HistoryStore, path_exists
