@@ -7,8 +7,7 @@ that is a multiple of 2^24.  Paths are ``+GROUP/name/.../name``.
 The walk iterates only over *internal* aliases (those that are some alias's
 parent, i.e. directories), one join per tree level, and attaches all leaves in
 one final join.  Files vastly outnumber directories, so the iterated set stays
-small, and the frontier is checkpointed every few levels so the plan does not
-grow with depth.
+small, and each level is checkpointed so the plan does not grow with depth.
 """
 
 from __future__ import annotations
@@ -45,15 +44,15 @@ def _tree_nodes(aliases: DataFrame, groups: DataFrame) -> DataFrame:
     return aliases.join(names, "group_number")
 
 
-def _directory_routes(nodes: DataFrame, checkpoint_every: int = 8) -> tuple[DataFrame, int]:
+def _directory_routes(nodes: DataFrame) -> tuple[DataFrame, int]:
     """Every route to every reachable internal alias (reference_index, rel, depth),
     and the number of routes.
 
     ``rel`` is the path below the group, names joined by ``/``.  Each level is
-    one join of the previous level with the internal aliases, computed and
-    counted by a single job (the level stays persisted for the next one);
-    every ``checkpoint_every`` levels the frontier is checkpointed to the
-    shared checkpoint folder so the plan stays short however deep the tree.
+    one join of the previous level with the internal aliases.  A level is
+    computed and counted once (persisted for that), then checkpointed to the
+    session's shared folder, so the next level's plan starts from a scan of
+    it: the plan, and the time per level, stay constant however deep the tree.
     """
     work_area(nodes.sparkSession)  # checkpoints go to the session's shared folder
     keep = StorageLevel.MEMORY_AND_DISK
@@ -62,44 +61,36 @@ def _directory_routes(nodes: DataFrame, checkpoint_every: int = 8) -> tuple[Data
     # shuffles only the frontier, never the directory set again.
     internal = (nodes.join(parents, "reference_index", "left_semi")
                 .select("parent_index", "reference_index", "name")
-                .repartition("parent_index").persist(keep))
-    cached = [internal]
+                .repartition("parent_index").checkpoint())
     frontier = (internal.where(is_root())
                 .select("reference_index", F.col("name").alias("rel"), F.lit(1).alias("depth"),
                         F.array("reference_index").alias("seen"), F.lit(False).alias("loop")))
     levels = []
-    depth = 1
-    try:
-        while True:
-            frontier = frontier.persist(keep)
-            cached.append(frontier)
+    while True:
+        frontier = frontier.persist(keep)
+        try:
             n, loops = frontier.agg(F.count(F.lit(1)), F.count_if("loop")).first()
             if loops:
                 raise AliasCycleError("a cycle in the alias tree is reachable from a root")
-            if n == 0:
-                break
-            if depth % checkpoint_every == 0:
-                frontier = frontier.checkpoint()
-            levels.append((n, frontier.drop("seen", "loop")))
-            parent = F.broadcast(frontier) if n <= BROADCAST_ROWS else frontier
-            frontier = (internal.alias("c")
-                        .join(parent.alias("p"), F.col("c.parent_index") == F.col("p.reference_index"))
-                        .select(F.col("c.reference_index").alias("reference_index"),
-                                F.concat(F.col("p.rel"), F.lit("/"), F.col("c.name")).alias("rel"),
-                                (F.col("p.depth") + 1).alias("depth"),
-                                F.array_append(F.col("p.seen"), F.col("c.reference_index")).alias("seen"),
-                                F.array_contains(F.col("p.seen"), F.col("c.reference_index"))
-                                .alias("loop")))
-            depth += 1
-        routes = internal.select("reference_index", F.col("name").alias("rel"),
-                                 F.lit(1).alias("depth")).limit(0)
-        for _, lvl in levels:
-            routes = routes.unionByName(lvl)
-        # Written to the shared checkpoint folder, so the caches can go.
-        routes = routes.checkpoint()
-    finally:
-        for df in cached:
-            df.unpersist()
+            written = frontier.checkpoint() if n else None
+        finally:
+            frontier.unpersist()
+        if not n:
+            break
+        levels.append((n, written.drop("seen", "loop")))
+        parent = F.broadcast(written) if n <= BROADCAST_ROWS else written
+        frontier = (internal.alias("c")
+                    .join(parent.alias("p"), F.col("c.parent_index") == F.col("p.reference_index"))
+                    .select(F.col("c.reference_index").alias("reference_index"),
+                            F.concat(F.col("p.rel"), F.lit("/"), F.col("c.name")).alias("rel"),
+                            (F.col("p.depth") + 1).alias("depth"),
+                            F.array_append(F.col("p.seen"), F.col("c.reference_index")).alias("seen"),
+                            F.array_contains(F.col("p.seen"), F.col("c.reference_index"))
+                            .alias("loop")))
+    routes = internal.select("reference_index", F.col("name").alias("rel"),
+                             F.lit(1).alias("depth")).limit(0)
+    for _, lvl in levels:
+        routes = routes.unionByName(lvl)
     return routes, sum(n for n, _ in levels)
 
 
