@@ -41,29 +41,20 @@ def daily_snapshots(capture_log: DataFrame) -> DataFrame:
     """The capture standing for each calendar day: the day's highest id.
 
     The chosen capture need not be the day's latest in time (clock skew).
+    Written as "the rows whose id is the day's maximum" (a window per day, so
+    each day's captures are compared in one small partition): that filter lets
+    Spark prune a capture-partitioned fact table to the chosen captures when
+    it is joined to them (dynamic partition pruning).
     """
-    return (capture_log
-            .groupBy(F.to_date("snap_timestamp").alias("day"))
-            .agg(F.max("snap_id").alias("snap_id"),
-                 F.max_by("snap_timestamp", "snap_id").alias("snap_timestamp")))
+    top = F.max("snap_id").over(Window.partitionBy("day"))
+    return (capture_log.withColumn("day", F.to_date("snap_timestamp"))
+            .withColumn("_top", top).where(F.col("snap_id") == F.col("_top"))
+            .select("day", "snap_id", "snap_timestamp"))
 
 
 def daily_rows(facts: DataFrame, capture_log: DataFrame) -> DataFrame:
-    """Fact rows of each day's chosen capture, with ``day`` and ``snap_timestamp``.
-
-    The chosen ids (one per calendar day with a capture, so bounded by the
-    length of the history, not by the data) are fetched first and applied as
-    a filter on ``snap_id``: on a store partitioned by capture only the daily
-    captures' partitions are read.  The join then attaches the day and time.
-    """
-    days = daily_snapshots(capture_log)
-    return only_daily(facts, days).join(days, "snap_id")
-
-
-def only_daily(facts: DataFrame, days: DataFrame) -> DataFrame:
-    """``facts`` restricted to the ids of ``days`` by a partition-prunable filter."""
-    ids = [r.snap_id for r in days.select("snap_id").collect()]
-    return facts.where(F.col("snap_id").isin(ids))
+    """Fact rows of each day's chosen capture, with ``day`` and ``snap_timestamp``."""
+    return facts.join(daily_snapshots(capture_log), "snap_id")
 
 
 def latest_file_capture(capture_log: DataFrame, file_history: DataFrame) -> DataFrame:

@@ -52,6 +52,7 @@ def test_daily_jobs_read_only_daily_partitions(spark, scratch):
     t.file_history.write.partitionBy("snap_id").parquet(store.path("file_history"))
     for job in (rp.daily_file_report, fl.inventory_diff):
         df = job(store.read("capture_log"), store.read("file_history"))
-        assert "PartitionFilters: [snap_id" in _plan(df) and "INSET" in _plan(df)
+        df.write.format("noop").mode("overwrite").save()
+        assert "dynamicpruning" in _plan(df).lower()
         flat = job(t.capture_log, t.file_history)
         assert df.exceptAll(flat).count() == 0 and flat.exceptAll(df).count() == 0
