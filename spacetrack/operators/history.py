@@ -58,25 +58,20 @@ def daily_rows(facts: DataFrame, capture_log: DataFrame) -> DataFrame:
 
 
 def latest_file_capture(capture_log: DataFrame, file_history: DataFrame) -> DataFrame:
-    """One row: the highest published id that holds at least one file row."""
+    """One row: the highest published id that holds at least one file row.
+
+    The id is a scalar subquery and the row is picked by an equality filter on
+    it, so joining file rows to this row lets Spark prune a capture-partitioned
+    history to that one partition.
+    """
     ids = file_history.select("snap_id").distinct()
-    return (capture_log.join(ids, "snap_id", "left_semi")
-            .agg(F.max_by("snap_timestamp", "snap_id").alias("snap_timestamp"),
-                 F.max("snap_id").alias("snap_id"))
-            .where(F.col("snap_id").isNotNull()))
+    top = capture_log.join(ids, "snap_id", "left_semi").agg(F.max("snap_id")).scalar()
+    return capture_log.where(F.col("snap_id") == top).select("snap_timestamp", "snap_id")
 
 
 def latest_file_rows(capture_log: DataFrame, file_history: DataFrame) -> DataFrame:
-    """File rows of the latest capture holding file rows, with its ``snap_timestamp``.
-
-    The latest id is fetched first (one value) and applied as an equality
-    filter, so on a store partitioned by capture only its partition is read.
-    """
-    latest = latest_file_capture(capture_log, file_history).first()
-    if latest is None:
-        return file_history.where(F.lit(False)).withColumn("snap_timestamp", F.lit(None).cast("timestamp_ntz"))
-    return (file_history.where(F.col("snap_id") == F.lit(latest.snap_id))
-            .withColumn("snap_timestamp", F.lit(latest.snap_timestamp).cast("timestamp_ntz")))
+    """File rows of the latest capture holding file rows, with its ``snap_timestamp``."""
+    return file_history.join(latest_file_capture(capture_log, file_history), "snap_id")
 
 
 def longest_path_key() -> Column:
