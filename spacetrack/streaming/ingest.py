@@ -11,6 +11,7 @@ never gets a header stay in staging, invisible.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spacetrack.schemas import TABLES
 from spacetrack.sources.store import FACT_TABLES, HistoryStore, path_exists
@@ -39,13 +40,17 @@ def publish_headers(spark: SparkSession, source: str, store: HistoryStore, check
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         headers = batch.select("snap_id", "snap_timestamp").dropDuplicates(["snap_id"])
-        ids = headers.select("snap_id")
+        # The batch's own ids (one per header in this micro-batch) filter the
+        # staging area by partition, so each batch reads only its captures.
+        ids = [r.snap_id for r in headers.select("snap_id").collect()]
+        if not ids:
+            return
         for name in FACT_TABLES:
             staged_path = _staging(store, name)
             if not path_exists(spark, staged_path):
                 continue
             staged = spark.read.schema(TABLES[name]).parquet(staged_path)
-            store.write_facts(name, staged.join(ids, "snap_id", "left_semi"))
+            store.write_facts(name, staged.where(F.col("snap_id").isin(ids)))
         store.publish(headers)
 
     q = (read_stream(spark, source, "capture_log", files_per_trigger).writeStream
