@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spacetrack.llm import fingerprints, mixing, packing, search, shards, warc
+from spacetrack.llm import (fingerprints, learning, mixing, near_duplicates, packing, quality, search,
+                            shards, toxicity, warc)
 from spacetrack.llm.common import saved
 
 
@@ -80,3 +81,30 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     index = saved(search.build_index(vectors, "vec_id", "vector"), "vector_index")
     return search.search(index, vectors.where(F.col("vec_id") % 50 == 0), "vec_id", "vector", 5)
+
+
+def _classified(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic; a third of the ids is held out of the fit."""
+    docs, held_out = table(spark, folder, "documents"), learning.fold("doc_id", 3) == 1
+    seen = table(spark, folder, "labels").where(~held_out)
+    model = toxicity.fit(*learning.labelled_sample(docs, seen, "toxic"))
+    return _classified(toxicity.score_toxicity(docs.select("doc_id", "text"), model), held_out)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being good text; a quarter of the ids is held out of the fit."""
+    docs, held_out = table(spark, folder, "documents"), learning.fold("doc_id", 4) == 2
+    seen = table(spark, folder, "labels").where(~held_out)
+    model = quality.fit(*learning.labelled_sample(docs, seen, "quality"))
+    return _classified(quality.score_quality(docs.select("doc_id", "text"), model), held_out)
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates: shingles of five words, at least 0.8 alike."""
+    classes = near_duplicates.near_duplicates(table(spark, folder, "documents"))
+    return classes.withColumnRenamed("id", "doc_id")
