@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spacetrack.llm import (fingerprints, learning, mixing, near_duplicates, packing, quality, search,
-                            shards, toxicity, warc)
+from spacetrack.llm import (fingerprints, learning, lm_scoring, mixing, near_duplicates, packing, quality,
+                            search, shards, toxicity, warc)
 from spacetrack.llm.common import saved
 
 
@@ -108,3 +108,12 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates: shingles of five words, at least 0.8 alike."""
     classes = near_duplicates.near_duplicates(table(spark, folder, "documents"))
     return classes.withColumnRenamed("id", "doc_id")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document reads like the good, harmless ones rather than like all documents."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    liked = table(spark, folder, "labels").where("quality = 1 AND toxic = 0").select(
+        "doc_id", F.lit(True).alias("liked")).distinct()
+    marked = docs.join(liked, "doc_id", "left")
+    return lm_scoring.score_difference(marked, lm_scoring.fit(marked, "liked"), "liked").drop("text")
