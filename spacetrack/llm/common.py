@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,54 @@ def spread(df: DataFrame, row: str, added: list[str]) -> DataFrame:
     return df.select(*kept, *added)
 
 
+ARROW = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "string": pa.string(),
+         "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+
+
+def fields(schema: str) -> dict[str, pa.DataType]:
+    """Names and Arrow types of a schema such as ``"id long, text string"``."""
+    return {name: ARROW[kind] for name, kind in (field.split() for field in schema.split(", "))}
+
+
+def mapped(df: DataFrame, schema: str, work: Callable[[Iterator[list[list]]], Iterator[list]],
+           rows: int = 1000) -> DataFrame:
+    """Runs ``work`` on every partition: from lists of ``df``'s columns, ``rows`` rows at a time,
+    to lists of the columns that ``schema`` declares."""
+    out = fields(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = ([c.to_pylist() for c in batch.slice(at, rows).columns]
+                 for batch in batches for at in range(0, batch.num_rows, rows))
+        for columns in work(given):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, kind) for c, kind in zip(columns, out.values())], list(out))
+
+    return df.mapInArrow(apply, schema)
+
+
+def computed(df: DataFrame, inputs: dict[str, Column], added: str,
+             start: Callable[[], Callable[..., list]], rows: int = 1000) -> DataFrame:
+    """``df`` with columns computed in Python; its own columns pass through untouched.
+
+    ``start`` runs once per task and returns a function that turns lists of the
+    ``inputs`` into a list of columns, ``rows`` rows at a time.  ``added`` declares them.
+    """
+    out, wanted = fields(added), list(inputs)
+    given = df.select(as_row(df).alias("row"), *[c.alias(name) for name, c in inputs.items()])
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = start()
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                columns = work(*[part.column(name).to_pylist() for name in wanted])
+                made = [pa.array(c, kind) for c, kind in zip(columns, out.values())]
+                yield pa.RecordBatch.from_arrays([part.column("row"), *made], ["row", *out])
+
+    schema = f"row {given.schema['row'].dataType.simpleString()}, {added}"
+    return spread(given.mapInArrow(apply, schema), "row", list(out))
+
+
 def numbered(df: DataFrame, *order: Column, total: str | None = None,
              label: str = "numbered") -> DataFrame:
     """``df`` with ``position``, each row's 0-based place in the global order.

@@ -14,35 +14,28 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spacetrack.llm.common import as_row, spread
+from spacetrack.llm.common import computed, mapped
 
 CACHED_WORDS = 500_000
 
 
-def _texts(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for at in range(0, len(batch), rows):
-            yield batch.iloc[at:at + rows]
-
-
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word, uses`` over all documents; words are lower case and end at white space."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(parts: Iterator[list[list]]) -> Iterator[list]:
         uses: Counter[str] = Counter()
-        for part in _texts(batches):
-            for own in part["text"]:
-                uses.update(own.lower().split())
+        for (own,) in parts:
+            for one in own:
+                uses.update(one.lower().split())
             if len(uses) > CACHED_WORDS:
-                yield pd.DataFrame({"word": uses.keys(), "uses": uses.values()})
+                yield [list(uses.keys()), list(uses.values())]
                 uses.clear()
-        yield pd.DataFrame({"word": list(uses.keys()), "uses": list(uses.values())})
+        yield [list(uses.keys()), list(uses.values())]
 
     texts = docs.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
-    return texts.mapInPandas(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    return mapped(texts, "word string, uses long", count).groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
 class Vocabulary:
@@ -79,10 +72,10 @@ def pair_counts(docs: DataFrame, vocabulary: Vocabulary, target: str, text: str
     """
     size = vocabulary.size
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(parts: Iterator[list[list]]) -> Iterator[list]:
         uses = np.zeros((2, size * size), np.int64)
-        for part in _texts(batches):
-            for own, wanted in zip(part["text"], part["target"]):
+        for part in parts:
+            for own, wanted in zip(*part):
                 pairs, times = vocabulary.pairs(own)
                 uses[0, pairs] += times
                 if wanted:
@@ -90,11 +83,10 @@ def pair_counts(docs: DataFrame, vocabulary: Vocabulary, target: str, text: str
         seen = np.flatnonzero(uses[0])
         for at in range(0, len(seen), 200_000):
             own = seen[at:at + 200_000]
-            yield pd.DataFrame({"pair": own, "uses": uses[0, own], "target_uses": uses[1, own]})
+            yield [own, uses[0, own], uses[1, own]]
 
     texts = docs.select(F.col(text).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("target"))
-    return texts.where("text <> ''").mapInPandas(
-        count, "pair long, uses long, target_uses long").groupBy("pair").agg(
+    return mapped(texts.where("text <> ''"), "pair long, uses long, target_uses long", count).groupBy("pair").agg(
         F.sum("uses").alias("uses"), F.sum("target_uses").alias("target_uses"))
 
 
@@ -166,16 +158,11 @@ def score_difference(docs: DataFrame, models: Models, target: str, text: str = "
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _texts(batches):
-            found = pd.DataFrame(list(shared.value.losses(part["text"], part["target"])),
-                                 columns=["tokens", "target_loss", "background_loss"])
-            found.insert(0, "row", part["row"].reset_index(drop=True))
-            yield found.assign(score=found["target_loss"] - found["background_loss"])
-
-    rows = docs.select(as_row(docs).alias("row"), F.col(text).alias("text"),
-                       F.coalesce(F.col(target), F.lit(False)).alias("target"))
-    added = ["tokens", "target_loss", "background_loss", "score"]
-    schema = (f"row {rows.schema['row'].dataType.simpleString()}, tokens long, target_loss double, "
-              "background_loss double, score double")
-    return spread(rows.mapInPandas(apply, schema), "row", added)
+    def start():
+        def score(texts: list[str | None], wanted: list[bool]) -> list:
+            tokens, ours, theirs = zip(*shared.value.losses(texts, wanted))
+            return [tokens, ours, theirs, np.subtract(ours, theirs)]
+        return score
+
+    inputs = {"text": F.col(text), "target": F.coalesce(F.col(target), F.lit(False))}
+    return computed(docs, inputs, "tokens long, target_loss double, background_loss double, score double", start)

@@ -17,11 +17,10 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spacetrack.llm.common import saved
+from spacetrack.llm.common import mapped, saved
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -147,32 +146,32 @@ def components(links: DataFrame) -> DataFrame:
 
 def signed(docs: DataFrame, key: str, text: str, width: int, bands: int, rows: int) -> DataFrame:
     """``id``, two hashes of the text and its ``bands`` keys, empty for texts without words."""
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def sign(parts: Iterator[list[list]]) -> Iterator[list]:
+        for ids, h1, h2, texts in parts:
             keys = []
-            for own in batch["text"]:
+            for own in texts:
                 shingles, counts = shingle_counts(own, width)
-                keys.append(band_keys(signature(shingles, counts, bands * rows), bands) if len(counts)
-                            else np.zeros(0, np.int64))
-            yield pd.DataFrame({"id": batch["id"], "h1": batch["h1"], "h2": batch["h2"], "keys": keys})
+                keys.append(band_keys(signature(shingles, counts, bands * rows), bands) if len(counts) else [])
+            yield [ids, h1, h2, keys]
 
     full = F.coalesce(F.col(text), F.lit(""))
-    return docs.where(F.col(key).isNotNull()).select(
+    texts = docs.where(F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("id"), F.xxhash64(full).alias("h1"), F.xxhash64(F.lit(1), full).alias("h2"),
-        full.alias("text")).mapInPandas(sign, "id long, h1 long, h2 long, keys array<long>")
+        full.alias("text"))
+    return mapped(texts, "id long, h1 long, h2 long, keys array<long>", sign)
 
 
 def verified(pairs: DataFrame, texts: DataFrame, width: int, least: float) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are at least ``least`` alike."""
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def check(parts: Iterator[list[list]]) -> Iterator[list]:
         bag = lru_cache(maxsize=256)(lambda t: shingle_counts(t, width))
-        for batch in batches:
-            alike = [similarity(bag(a), bag(b)) >= least for a, b in zip(batch["text_a"], batch["text_b"])]
-            yield batch.loc[alike, ["a", "b"]]
+        for part in parts:
+            alike = [(a, b) for a, b, one, other in zip(*part) if similarity(bag(one), bag(other)) >= least]
+            yield [[a for a, _ in alike], [b for _, b in alike]]
 
     both = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    return both.select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
+    return mapped(both.select("a", "b", "text_a", "text_b"), "a long, b long", check)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8,

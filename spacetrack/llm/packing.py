@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spacetrack.llm.common import as_row, saved, spread
+from spacetrack.llm.common import as_row, mapped, saved, spread
 
 CACHED_WORDS = 400_000
 
@@ -60,22 +60,20 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int,
     """
     end = end_id.to_bytes(4, "little")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(parts: Iterator[list[list]]) -> Iterator[list]:
         encoder = WordEncoder(definition)
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
-                rows = []
-                for k, ids in zip(part["key"], encoder.encode(part["text"])):
-                    ids += end
-                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        own = ids[start:start + 4 * capacity]
-                        rows.append((k, piece, start // 4, len(own) // 4, own))
-                yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids"])
+        for keys, texts in parts:
+            rows = []
+            for own, ids in zip(keys, encoder.encode(texts)):
+                ids += end
+                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                    tokens = ids[start:start + 4 * capacity]
+                    rows.append((own, piece, start // 4, len(tokens) // 4, tokens))
+            yield list(zip(*rows))
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
-    pieces = rows.mapInPandas(cut, "key string, piece int, start long, length long, ids binary")
+    pieces = mapped(rows, "key string, piece int, start long, length long, ids binary", cut)
     return pieces.withColumn("key", F.col("key").cast(kind)).withColumnRenamed("key", key)
 
 
@@ -145,11 +143,11 @@ def packed(pieces: DataFrame, capacity: int, length: str = "length",
     groups = -(-rows.count() // rows_per_task) or 1
     dealt = rows.withColumn("team", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
 
-    def pack(batch: pd.DataFrame) -> pd.DataFrame:
-        sequences, offsets = best_fit(batch["length"].tolist(), capacity)
-        team = int(batch["team"].iloc[0]) << 32
-        return pd.DataFrame({"row": batch["row"], "sequence_id": [team + s for s in sequences],
-                             "offset": offsets})
+    def pack(part: pa.Table) -> pa.Table:
+        sequences, offsets = best_fit(part["length"].to_pylist(), capacity)
+        team = part["team"][0].as_py() << 32
+        return pa.table({"row": part["row"], "sequence_id": pa.array([team + s for s in sequences], pa.int64()),
+                         "offset": pa.array(offsets, pa.int64())})
 
     schema = f"row {rows.schema['row'].dataType.simpleString()}, sequence_id long, offset long"
-    return spread(dealt.groupBy("team").applyInPandas(pack, schema), "row", ["sequence_id", "offset"])
+    return spread(dealt.groupBy("team").applyInArrow(pack, schema), "row", ["sequence_id", "offset"])

@@ -7,16 +7,15 @@ divided by their sum, becomes a probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spacetrack.llm.common import as_row, spread
+from spacetrack.llm.common import computed
 from spacetrack.llm.learning import calibration, probability
 
 PIECE = 1024        # bytes compressed at a time, so that the dictionary counts throughout a text
@@ -89,11 +88,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     NULL and empty texts compress alike with both dictionaries and score accordingly.
     Repeated rows are kept.  An input column named ``score`` is replaced.
     """
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         sizes = Sizes(model.good, model.bad)
-        for batch in batches:
-            yield pd.DataFrame({"row": batch["row"], "score": model.scores(sizes, batch["text"])})
+        return lambda texts: [model.scores(sizes, texts)]
 
-    rows = docs.select(as_row(docs).alias("row"), F.col(text).alias("text"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, score double"
-    return spread(rows.mapInPandas(apply, schema), "row", ["score"])
+    return computed(docs, {"text": F.col(text)}, "score double", start)

@@ -11,15 +11,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spacetrack.llm.common import as_row, spread
+from spacetrack.llm.common import computed
 from spacetrack.llm.learning import calibration, linear_svm, probability
 
 DECAY = 0.8          # weight of each position that a common triple spans
@@ -196,13 +195,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     NULL and empty texts score like a text without words.  Repeated rows are kept.  An
     input column named ``score`` is replaced.
     """
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         matcher = Matcher(model.landmarks)
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at:at + 1000]
-                yield pd.DataFrame({"row": part["row"], "score": model.scores(matcher, part["text"])})
-
-    rows = docs.select(as_row(docs).alias("row"), F.col(text).alias("text"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, score double"
-    return spread(rows.mapInPandas(apply, schema), "row", ["score"])
+        return lambda texts: [model.scores(matcher, texts)]
+
+    return computed(docs, {"text": F.col(text)}, "score double", start)

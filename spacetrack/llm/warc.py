@@ -16,10 +16,11 @@ import re
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spacetrack.llm.common import mapped
+
 RECORD = ("record_id string, record_type string, refers_to string, target_uri string, "
           "date string, content_type string, headers string, block binary")
 UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
@@ -81,6 +82,10 @@ def decoded(body: bytes, content_type: str) -> str:
         return body.decode("utf-8", errors="replace")
 
 
+def _keyed(records: DataFrame, key: str, kind: str) -> DataFrame:
+    return records.withColumn("key", F.col("key").cast(kind)).withColumnRenamed("key", key)
+
+
 def response_records(pages: DataFrame, url: str = "url", page: str = "html", key: str = "page_id",
                      date: str | Column = "1970-01-01T00:00:00Z") -> DataFrame:
     """Stored pages as WARC response records, one per row, with ``key`` in front.
@@ -90,13 +95,13 @@ def response_records(pages: DataFrame, url: str = "url", page: str = "html", key
     """
     when = F.lit(date) if isinstance(date, str) else date
     kind = pages.schema[key].dataType.simpleString()
-    rows = pages.select(F.col(key).alias("key"), F.col(url).cast("string").alias("url"),
+    rows = pages.select(F.col(key).cast("string").alias("key"), F.col(url).cast("string").alias("url"),
                         F.coalesce(F.col(page).cast("string"), F.lit("")).alias("page"), when.alias("date"))
 
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def build(parts: Iterator[list[list]]) -> Iterator[list]:
+        for part in parts:
             out = []
-            for own, target, text, at in batch.itertuples(index=False):
+            for own, target, text, at in zip(*part):
                 body = text.encode("utf-8", errors="replace")
                 block = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
                          b"Content-Length: %d\r\n\r\n" % len(body)) + body
@@ -106,9 +111,9 @@ def response_records(pages: DataFrame, url: str = "url", page: str = "html", key
                     "WARC-Payload-Digest": digest(body), "WARC-Block-Digest": digest(block),
                     "Content-Type": kind_of, "Content-Length": str(len(block))})
                 out.append((own, name, "response", None, target, at, kind_of, headers, block))
-            yield pd.DataFrame(out, columns=["key", *[f.split()[0] for f in RECORD.split(", ")]])
+            yield list(zip(*out))
 
-    return rows.mapInPandas(build, f"key {kind}, {RECORD}").withColumnRenamed("key", key)
+    return _keyed(mapped(rows, f"key string, {RECORD}", build), key, kind)
 
 
 def derivatives(responses: DataFrame, key: str) -> DataFrame:
@@ -124,34 +129,32 @@ def derivatives(responses: DataFrame, key: str) -> DataFrame:
     """
     kind = responses.schema[key].dataType.simpleString()
     rows = responses.where(F.col("record_type") == "response").select(
-        F.col(key).alias("key"), "record_id", "target_uri", "date", "block")
-    names = ["key", *[f.split()[0] for f in RECORD.split(", ")]]
-
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                out = []
-                for own, source, target, date, block in batch.iloc[at:at + 500].itertuples(index=False):
-                    status, fields, body = split_response(bytes(block or b""))
-                    page = decoded(body, fields.get("content-type", ""))
-                    text = visible_text(page).encode("utf-8", errors="replace")
-                    converted = record_id("conversion", source)
-                    title = TITLE.search(page)
-                    links = [html.unescape(next(filter(None, m), "")) for m in LINK.findall(page)]
-                    facts = [("source-status", status), *((f"source-{n}", v) for n, v in fields.items()),
-                             ("source-payload-digest", digest(body)), ("conversion", converted),
-                             ("title", html.unescape(title[1]) if title else ""),
-                             *(("outlink", link) for link in links)]
-                    notes = "".join(f"{n}: {' '.join(v.split())}\r\n" for n, v in facts if v).encode(
-                        "utf-8", errors="replace")
-                    for sort, name, content, data in (
-                            ("metadata", record_id("metadata", source), "application/warc-fields", notes),
-                            ("conversion", converted, "text/plain; charset=utf-8", text)):
-                        headers = header_block({
-                            "WARC-Type": sort, "WARC-Record-ID": name, "WARC-Refers-To": source,
-                            "WARC-Target-URI": target, "WARC-Date": date, "WARC-Block-Digest": digest(data),
-                            "Content-Type": content, "Content-Length": str(len(data))})
-                        out.append((own, name, sort, source, target, date, content, headers, data))
-                yield pd.DataFrame(out, columns=names)
-
-    return rows.mapInPandas(build, f"key {kind}, {RECORD}").withColumnRenamed("key", key)
+        F.col(key).cast("string").alias("key"), "record_id", "target_uri", "date", "block")
+
+    def build(parts: Iterator[list[list]]) -> Iterator[list]:
+        for part in parts:
+            out = []
+            for own, source, target, date, block in zip(*part):
+                status, fields, body = split_response(bytes(block or b""))
+                page = decoded(body, fields.get("content-type", ""))
+                text = visible_text(page).encode("utf-8", errors="replace")
+                converted = record_id("conversion", source)
+                title = TITLE.search(page)
+                links = [html.unescape(next(filter(None, m), "")) for m in LINK.findall(page)]
+                facts = [("source-status", status), *((f"source-{n}", v) for n, v in fields.items()),
+                         ("source-payload-digest", digest(body)), ("conversion", converted),
+                         ("title", html.unescape(title[1]) if title else ""),
+                         *(("outlink", link) for link in links)]
+                notes = "".join(f"{n}: {' '.join(v.split())}\r\n" for n, v in facts if v).encode(
+                    "utf-8", errors="replace")
+                for sort, name, content, data in (
+                        ("metadata", record_id("metadata", source), "application/warc-fields", notes),
+                        ("conversion", converted, "text/plain; charset=utf-8", text)):
+                    headers = header_block({
+                        "WARC-Type": sort, "WARC-Record-ID": name, "WARC-Refers-To": source,
+                        "WARC-Target-URI": target, "WARC-Date": date, "WARC-Block-Digest": digest(data),
+                        "Content-Type": content, "Content-Length": str(len(data))})
+                    out.append((own, name, sort, source, target, date, content, headers, data))
+            yield list(zip(*out))
+
+    return _keyed(mapped(rows, f"key string, {RECORD}", build), key, kind)
