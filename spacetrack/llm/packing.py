@@ -6,8 +6,11 @@ segment tree over the free lengths finds that sequence in logarithmic time.
 
 from __future__ import annotations
 
+import json
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,44 +18,68 @@ from pyspark.sql import functions as F
 
 from spacetrack.llm.common import as_row, mapped, saved, spread
 
-CACHED_WORDS = 400_000
-
-
-@lru_cache(maxsize=4)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
-    return Tokenizer.from_str(definition)
+CACHED_WORDS = 1_000_000
+MARKS = ".,!?;:*%$&#|()[]\"'-"
 
 
 class WordEncoder:
-    """Encodes texts whose tokenizer never joins text across white space.
+    """Encodes texts whose tokenizer lowers case and never joins text across white space.
 
     Each different word is encoded once and kept as bytes (little-endian 32-bit
     ids); a text is the bytes of its words in a row.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = _tokenizer(definition)
+        from tokenizers import Tokenizer
+        self.full = Tokenizer.from_str(definition)
+        # For words that need no normalising and no splitting any more.
+        plain = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        self.plain = Tokenizer.from_str(json.dumps(
+            json.loads(definition) | {"normalizer": None, "pre_tokenizer": plain, "added_tokens": []}))
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def parts(word: str) -> tuple[str, ...]:
+        """A word as lower-case letters and the marks after them, or none if that may change its ids."""
+        lower = word.lower()
+        letters = lower.rstrip(MARKS)
+        plain = letters.isalpha() and (word.isascii() or (
+            len(lower) == len(word) and "\u03a3" not in word and is_normalized("NFC", word)))
+        return (letters, lower[len(letters):]) if plain else ()
+
+    def learn(self, words: set[str]) -> None:
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}
+        new = {w: self.parts(w) for w in words.difference(self.known)}
+        plain = {p for own in new.values() for p in own}
+        for tokenizer, some in ((self.plain, plain.difference(self.known)),
+                                (self.full, {w for w, own in new.items() if not own})):
+            some = list(some)
+            for word, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = struct.pack(f"<{len(e)}I", *e.ids)
+        for word, own in new.items():
+            if own:
+                self.known[word] = self.known[own[0]] + self.known[own[1]]
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        for text in texts:
-            words = (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-            new = list({w for w in words if w not in self.known})
-            if new:
-                if len(self.known) > CACHED_WORDS:
-                    self.known, new = {}, list(set(words))
-                encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                for word, e in zip(new, encoded):
-                    self.known[word] = b"".join(i.to_bytes(4, "little") for i in e.ids)
+        split = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        self.learn(set().union(*split))
+        for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=2)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that words stay known."""
+    return WordEncoder(definition)
+
+
 def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document as token pieces of at most ``capacity``: ``key, piece, start, length, ids``.
 
-    ``definition`` is the JSON of a tokenizer that splits at white space.
+    ``definition`` is the JSON of a tokenizer that lowers case and splits at white space and
+    between letters and marks.
     ``end_id`` follows the last token of every document, so an empty or NULL text
     is one piece of one token.  Only documents longer than ``capacity`` are cut;
     ``start`` counts the ids before the piece, ``ids`` are little-endian unsigned
@@ -61,7 +88,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int,
     end = end_id.to_bytes(4, "little")
 
     def cut(parts: Iterator[list[list]]) -> Iterator[list]:
-        encoder = WordEncoder(definition)
+        encoder = word_encoder(definition)
         for keys, texts in parts:
             rows = []
             for own, ids in zip(keys, encoder.encode(texts)):
