@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from spacetrack.llm.common import mapped, saved
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+LEADERS = 8  # texts of a bucket that the others are compared with, in every round after the first
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -126,22 +127,19 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = saved(links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root"))
                   .where("id <> root").distinct(), "links")
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("id", "root") % (1 << 31))).first()
-        if now == state or not now[0]:
-            return edges
-        state = now
+    # Done when every id has one root and no root has a root of its own.
+    while not edges.unionByName(edges.select(F.col("root").alias("id"), F.lit(None).cast("long").alias("root"))
+                                .distinct()).groupBy("id").count().where("count > 1").isEmpty():
         around = edges.unionByName(edges.select(F.col("root").alias("id"), F.col("id").alias("root")))
         least = around.groupBy(F.col("id").alias("own")).agg(F.min("root").alias("least"))
         large = around.join(least, F.col("id") == F.col("own")).where("root > id").select(
             F.col("root").alias("id"), F.least("least", "id").alias("root")).distinct()
-        large = saved(large, "links")
         least = large.groupBy(F.col("id").alias("own")).agg(F.min("root").alias("least"))
-        small = large.join(least, F.col("id") == F.col("own"))
-        edges = saved(small.select("id", F.col("least").alias("root")).unionByName(
-            small.where("root <> least").select(F.col("root").alias("id"), F.col("least").alias("root")))
-            .distinct(), "links")
+        small = large.join(least, F.col("id") == F.col("own")).select(
+            F.explode(F.array(F.struct("id", F.col("least").alias("root")),
+                              F.struct(F.col("root").alias("id"), F.col("least").alias("root")))).alias("edge"))
+        edges = saved(small.select("edge.*").where("id <> root").distinct(), "links")
+    return edges
 
 
 def signed(docs: DataFrame, key: str, text: str, width: int, bands: int, rows: int) -> DataFrame:
@@ -183,8 +181,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     are exactly 0.8 alike meet in a bucket with probability 0.99997.
 
     Copies are folded first, so a text is compared once however often it occurs.  A
-    bucket's texts are compared with one leader, not with each other; buckets whose
-    texts are not all in one class then get another leader, until a round finds no
+    bucket's texts are compared with a few leaders, not with each other; buckets whose
+    texts are not all in one class then get other leaders, until a round finds no
     new link.
 
     NULL texts count as empty, and all texts without words form classes by equal text
@@ -204,24 +202,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     texts = saved(docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
                   .join(wanted, "id", "left_semi").dropDuplicates(["id"]), "bucket_texts")
 
-    links, roots = None, buckets.select("id", F.col("id").alias("root")).distinct()
-    leaders = [F.min("id"), F.max("id")]
-    turn = 0
+    links, turn = None, 0
+    roots = wanted.withColumn("root", F.col("id"))
     while True:
-        placed = buckets.join(roots, "id")
-        pick = leaders[turn] if turn < 2 else F.min_by("id", F.xxhash64(F.lit(turn), "id"))
-        # The roots in a bucket tell whether it still holds texts of different classes.
-        lead = placed.groupBy("band", "bucket").agg(
-            pick.alias("a"), F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
-        lead = lead.join(roots.select(F.col("id").alias("a"), F.col("root").alias("a_root")), "a")
-        pairs = placed.join(lead, ["band", "bucket"]).where("root <> a_root").select(
-            "a", F.col("id").alias("b")).distinct()
+        member = F.struct("id", "root")
+        slot = F.pmod(F.xxhash64(F.lit(turn), "id"), F.lit(LEADERS))
+        leaders = [F.min(member), F.max(member)] if not turn else [
+            F.min(F.when(slot == i, member)) for i in range(LEADERS)]
+        # The classes in a bucket tell whether there is still anything to compare.
+        buckets = buckets.drop("root").join(roots, "id")
+        lead = buckets.groupBy("band", "bucket").agg(
+            F.array_compact(F.array(*leaders)).alias("leaders"), F.min("root").alias("least"),
+            F.max("root").alias("most")).where("least <> most")
+        pairs = buckets.join(lead, ["band", "bucket"]).select(
+            "id", "root", F.explode("leaders").alias("leader")).where("root <> leader.root").select(
+            F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
         found = saved(verified(pairs, texts, width, least), "near_pairs")
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
-        linked = components(links)
-        roots = saved(wanted.join(linked, "id", "left").select(
+        roots = saved(wanted.join(components(links), "id", "left").select(
             "id", F.coalesce("root", "id").alias("root")), "roots")
         turn += 1
     return copies.join(roots.select(F.col("id").alias("copy_of"), "root"), "copy_of", "left").select(
