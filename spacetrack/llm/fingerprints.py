@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spacetrack.llm.common import numbered
+from spacetrack.llm.common import numbered, saved
 
 MODULUS = (1 << 60) - 1
 LANE = (1 << 30) - 1
@@ -93,18 +93,22 @@ def spliced(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     beginning is the next text of the id above.  A single text is followed by
     itself.  Other columns are not read.
     """
-    rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.withColumn("print", fingerprint("text"))
-    order = next_ids(docs, key)
+    lowest = F.lit(-(1 << 63))
+    own = F.coalesce(F.col(key).cast("long"), lowest)
+    full = F.coalesce(F.col(text), F.lit(""))
     third = F.floor(F.char_length("text") / 3).cast("int")
-    # Only as much of the next text travels to a document as its edit can use.
-    need = rows.groupBy("id").agg(F.max(third).alias("need"))
-    wanted = need.join(order, need["id"].eqNullSafe(order["id"])).select(
-        need["id"].alias("for"), "next_id", "need")
-    begins = rows.join(wanted, rows["id"].eqNullSafe(wanted["next_id"])).groupBy("for").agg(
+    order = next_ids(docs.select(own.alias("id")), "id")
+    need = docs.select(own.alias("id"), full.alias("text")).groupBy("id").agg(F.max(third).alias("need"))
+    wanted = saved(need.join(order, "id").select(F.col("id").alias("for"), "next_id", "need"), "next_texts")
+    # Both joins below read the same columns by the same key, so the texts are shuffled once.  Only as
+    # much of the next text travels on to a document as its edit can use.
+    rows = docs.select(own.alias("id"), full.alias("text"), fingerprint(full).alias("print"))
+    begins = rows.join(wanted, F.col("id") == F.col("next_id")).groupBy("for").agg(
         F.min(F.struct(F.expr("left(text, need)").alias("begin"), F.col("print").alias("next_print")))
         .alias("next"))
-    edited = F.concat(F.expr("left(text, char_length(text) - third)"), F.expr("left(next.begin, third)"))
-    return rows.withColumn("third", third).join(begins, rows["id"].eqNullSafe(begins["for"])).select(
-        F.col("id").alias(key), F.col("text").alias(text), edited.alias("edited"), "print",
-        F.col("next.next_print").alias("next_print"))
+    cut = F.expr("cast(floor(char_length(text) / 3) as int)")
+    edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - cut),
+                      F.substring("next.begin", F.lit(1), cut))
+    return rows.join(begins, F.col("id") == F.col("for")).select(
+        F.when(F.col("id") != lowest, F.col("id")).alias(key), F.col("text").alias(text),
+        edited.alias("edited"), "print", F.col("next.next_print").alias("next_print"))
