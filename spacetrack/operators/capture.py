@@ -55,9 +55,9 @@ def capture_snapshot(store: HistoryStore, dg_current: DataFrame, dg_aliases: Dat
     _require_rows(dg_aliases, "dg_aliases")
     store.create_missing()
     n = store.next_snapshot_id()
-    store.write_facts("dg_history", capture_group_rows(dg_current, n))
+    store.replace_capture("dg_history", capture_group_rows(dg_current, n), n)
     paths = resolve_paths(dg_aliases, dg_current)
-    store.write_facts("file_history", file_rows(dg_aliases, dg_current, dg_files, n, paths))
+    store.replace_capture("file_history", file_rows(dg_aliases, dg_current, dg_files, n, paths), n)
     header = store.spark.createDataFrame([(n, at)], "snap_id bigint, snap_timestamp timestamp_ntz")
     store.publish(header)
     return store.read("capture_log").where(F.col("snap_id") == n)

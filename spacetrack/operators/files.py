@@ -243,8 +243,7 @@ def approx_file_size_quantiles(capture_log: DataFrame, file_history: DataFrame,
                                accuracy: int = 10000) -> DataFrame:
     """Median and upper percentiles of file sizes per type at the latest capture."""
     rows = identified(latest_file_rows(capture_log, file_history))
-    per_id = rows.groupBy(*ID).agg(F.max("bytes").alias("bytes"),
-                                   F.max_by("file_type", "bytes").alias("file_type"))
+    per_id = rows.groupBy(*ID).agg(F.max(F.struct("bytes", "file_type")).alias("f")).select("f.*")
     q = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)
     out = per_id.groupBy("file_type").agg(F.count(F.lit(1)).alias("files"), q.alias("q"))
     return out.select("file_type", "files", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),

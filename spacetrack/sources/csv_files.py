@@ -20,6 +20,7 @@ def write_csv_table(spark: SparkSession, df: DataFrame, out_dir: str, schema: T.
                     header: bool = True) -> DataFrame:
     """Write ``df`` as CSV part files with a header and read it back with ``schema``."""
     (df.write.mode("error").option("header", header)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", TS_FORMAT).csv(out_dir))
     return (spark.read.schema(schema).option("header", header)
             .option("timestampNTZFormat", TS_FORMAT).csv(out_dir))
@@ -29,10 +30,10 @@ def write_text_file(lines: DataFrame, order: Sequence[Column | str], out_dir: st
                     header: str | None = None, single_file: bool = True) -> None:
     """Write the ``line`` column of ``lines`` sorted by ``order``.
 
-    The sort is a range-partitioned Spark sort.  With ``single_file`` the
-    sorted partitions are concatenated in order by one writer, since a report
-    is one file; without it every task writes its range as a part file, and
-    the part names sort in line order (for exports too large for one writer).
+    With ``single_file`` one task sorts and writes all lines, since a report is
+    one file.  Without it the lines are range-sorted in parallel and every task
+    writes its range as a part file; the part names sort in line order (for
+    exports too large for one writer).
     ``header``, when given, becomes the first line.
     """
     key_names = [n for n in dict.fromkeys(_names(order)) if n != "line"]
@@ -42,10 +43,9 @@ def write_text_file(lines: DataFrame, order: Sequence[Column | str], out_dir: st
         blanks = [F.lit(None).cast(data.schema[n].dataType).alias(n) for n in key_names]
         data = head.select(F.lit(0).alias("_part"), *blanks, "line").unionByName(data)
     keys = [F.col("_part")] + [_sort_col(o) for o in order]
-    out = data.orderBy(*keys).select("line")
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("error").option("compression", "none").text(out_dir)
+    # Coalescing may take sorted partitions in any order, so the one writer sorts (and spills) itself.
+    ordered = data.coalesce(1).sortWithinPartitions(*keys) if single_file else data.orderBy(*keys)
+    ordered.select("line").write.mode("error").option("compression", "none").text(out_dir)
 
 
 def _names(order):

@@ -53,6 +53,11 @@ class HistoryStore:
          .option("partitionOverwriteMode", "dynamic").partitionBy("snap_id")
          .parquet(self.path(name)))
 
+    def replace_capture(self, name: str, rows: DataFrame, snap_id: int) -> None:
+        """Replace all rows of one capture, also when there are no new ones."""
+        columns = [c for c in TABLES[name].fieldNames() if c != "snap_id"]
+        rows.select(*columns).write.mode("overwrite").parquet(f"{self.path(name)}/snap_id={snap_id}")
+
     def publish(self, headers: DataFrame) -> None:
         """Append capture_log rows whose id is not published yet."""
         new = headers.select("snap_id", "snap_timestamp").join(

@@ -2,59 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from spacetrack.operators.history import published
 from spacetrack.sources.tables import read_stream, read_table
-from spacetrack.streaming.common import drain, published_stream
-
-ALERT_SCHEMA = ("name string, snap_id bigint, snap_timestamp timestamp_ntz, total_mb bigint, "
-                "usable_file_mb bigint")
-STATE_SCHEMA = "last_snap_id long, last_low boolean"
-
-
-def _episodes(threshold_pct: float):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_id, last_low = state.get if state.exists else (None, False)
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values("snap_id", kind="stable")
-        if last_id is not None:
-            rows = rows[rows["snap_id"] > last_id]  # replayed or already-passed captures
-        if rows.empty:
-            return
-        low = (rows["usable_file_mb"] * 100 < threshold_pct * rows["total_mb"]).to_numpy()
-        before = np.concatenate([[bool(last_low)], low[:-1]])
-        state.update((int(rows["snap_id"].iloc[-1]), bool(low[-1])))
-        yield rows[low & ~before][["name", "snap_id", "snap_timestamp", "total_mb", "usable_file_mb"]]
-    return step
+from spacetrack.streaming.common import landed
 
 
 def low_space_alerts_stream(spark: SparkSession, source: str, out_dir: str,
                             threshold_pct: float = 10, files_per_trigger: int | None = None) -> DataFrame:
     """One alert when a group's usable space first drops below ``threshold_pct`` of capacity.
 
-    Per group the state holds the last capture id seen and whether it was
-    low, so a run of low captures alerts once and a recovery re-arms it.
-    Rows with no capacity (dismounted) are ignored.  Alerts go to a file sink,
-    which with the checkpointed state delivers each alert once across restarts.
+    Each group's captures are kept as they land and judged in the order of their ids,
+    so a run of low captures alerts once, a recovery re-arms it, and captures may
+    arrive late or before their header.  Rows with no capacity (dismounted) are
+    ignored.  Returns all alerts that hold after this run.
     """
-    history = read_stream(spark, source, "dg_history", files_per_trigger)
-    rows = published_stream(history, read_table(spark, source, "capture_log")) \
-        .where(F.col("total_mb") != 0) \
-        .select("name", "snap_id", "snap_timestamp", "total_mb", "usable_file_mb")
-    alerts = rows.groupBy("name").applyInPandasWithState(
-        _episodes(threshold_pct), ALERT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    sink = f"{out_dir}/low_space_alerts"
-    q = (alerts.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{out_dir}/_checkpoints/low_space_alerts")
-         .trigger(availableNow=True).start(sink))
-    drain(q)
-    return spark.read.schema(ALERT_SCHEMA).parquet(sink)
+    history = read_stream(spark, source, "dg_history", files_per_trigger).where("total_mb <> 0").select(
+        "name", "snap_id", "total_mb", "usable_file_mb")
+    kept = landed(history, out_dir, "group_space").distinct()
+    rows = published(kept, read_table(spark, source, "capture_log"))
+    low = F.col("usable_file_mb") * 100 < threshold_pct * F.col("total_mb")
+    before = F.lag("low", 1, False).over(Window.partitionBy("name").orderBy("snap_id"))
+    return rows.withColumn("low", low).withColumn("before", before).where("low AND NOT before").select(
+        "name", "snap_id", "snap_timestamp", "total_mb", "usable_file_mb")

@@ -27,6 +27,13 @@ def drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def published_stream(facts: DataFrame, capture_log: DataFrame) -> DataFrame:
-    """Stream rows whose capture is published, with its time (stream-static join)."""
-    return facts.join(capture_log.select("snap_id", "snap_timestamp"), "snap_id")
+def landed(stream: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Drain ``stream`` into a table under ``out_dir``; returns all rows landed so far.
+
+    The file sink commits every micro-batch exactly once.  Rows land whether or not
+    their capture is published yet, so a header may arrive before or after its facts.
+    """
+    spark, folder = stream.sparkSession, f"{out_dir}/landed/{name}"
+    drain(stream.writeStream.format("parquet").option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
+          .trigger(availableNow=True).start(folder))
+    return spark.read.schema(stream.schema).parquet(folder)

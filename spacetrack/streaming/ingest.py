@@ -4,14 +4,14 @@ Fact rows stream into a staging area through the file sink, which commits
 each micro-batch exactly once.  The capture_log stream then publishes: for
 the ids of each header batch it copies the staged facts into the store
 (replacing those ids' partitions, so a replayed batch rewrites the same
-rows) and appends the headers that are not published yet.  Facts whose id
-never gets a header stay in staging, invisible.
+rows) and appends the headers that are not published yet.  Facts that arrive
+after their header are added by the next run.  Facts whose id never gets a
+header stay in staging, invisible.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spacetrack.schemas import TABLES
 from spacetrack.sources.store import FACT_TABLES, HistoryStore, path_exists
@@ -33,25 +33,41 @@ def stage_facts(spark: SparkSession, source: str, store: HistoryStore, checkpoin
         drain(q)
 
 
+def _copy_staged(store: HistoryStore, ids: DataFrame) -> None:
+    """Replace the store's fact rows of ``ids`` by everything staged for them."""
+    for name in FACT_TABLES:
+        if path_exists(store.spark, _staging(store, name)):
+            staged = store.spark.read.schema(TABLES[name]).parquet(_staging(store, name))
+            store.write_facts(name, staged.join(ids.select("snap_id"), "snap_id", "left_semi"))
+
+
+def add_late_facts(spark: SparkSession, store: HistoryStore, checkpoints: str) -> None:
+    """Copy facts that were staged after their capture had been published.
+
+    Follows the staging area as a stream, so only captures with new rows are rewritten.
+    """
+    for name in FACT_TABLES:
+        def refresh(batch: DataFrame, batch_id: int) -> None:
+            touched = batch.select("snap_id").distinct()
+            late = touched.join(store.read("capture_log"), "snap_id", "left_semi").persist()
+            if not late.isEmpty():
+                _copy_staged(store, late)
+            late.unpersist()
+
+        if path_exists(spark, _staging(store, name)):
+            drain(spark.readStream.schema(TABLES[name]).parquet(_staging(store, name)).select("snap_id")
+                  .writeStream.foreachBatch(refresh).option("checkpointLocation", f"{checkpoints}/late_{name}")
+                  .trigger(availableNow=True).start())
+
+
 def publish_headers(spark: SparkSession, source: str, store: HistoryStore, checkpoints: str,
                     files_per_trigger: int | None = None) -> None:
     """Drain the capture_log stream, publishing each capture facts-first."""
-    store.create_missing()
-
     def publish(batch: DataFrame, batch_id: int) -> None:
         headers = batch.select("snap_id", "snap_timestamp").dropDuplicates(["snap_id"])
-        # The batch's own ids (one per header in this micro-batch) filter the
-        # staging area by partition, so each batch reads only its captures.
-        ids = [r.snap_id for r in headers.select("snap_id").collect()]
-        if not ids:
-            return
-        for name in FACT_TABLES:
-            staged_path = _staging(store, name)
-            if not path_exists(spark, staged_path):
-                continue
-            staged = spark.read.schema(TABLES[name]).parquet(staged_path)
-            store.write_facts(name, staged.where(F.col("snap_id").isin(ids)))
-        store.publish(headers)
+        if not headers.isEmpty():
+            _copy_staged(store, headers)
+            store.publish(headers)
 
     q = (read_stream(spark, source, "capture_log", files_per_trigger).writeStream
          .foreachBatch(publish).option("checkpointLocation", f"{checkpoints}/capture_log")
@@ -68,7 +84,9 @@ def ingest_snapshots(spark: SparkSession, source: str, store_root: str,
     """
     store = HistoryStore(spark, store_root)
     checkpoints = f"{store.root}/_checkpoints"
+    store.create_missing()
     stage_facts(spark, source, store, checkpoints, files_per_trigger)
+    add_late_facts(spark, store, checkpoints)
     publish_headers(spark, source, store, checkpoints, files_per_trigger)
     return store.read("capture_log").orderBy("snap_id")
 

@@ -5,45 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spacetrack.operators.history import identified, longest_path_key
+from spacetrack.operators.history import identified, longest_path_key, published
 from spacetrack.schemas import FILE_ID
-from spacetrack.sources.store import path_exists
 from spacetrack.sources.tables import read_stream, read_table
-from spacetrack.streaming.common import drain, published_stream
-
-FIRST_SCHEMA = ("group_number bigint, file_number bigint, incarnation bigint, "
-                "first struct<snap_timestamp: timestamp_ntz, k: struct<neg_len: int, path: string>, "
-                "file_type: string, bytes: bigint>")
+from spacetrack.streaming.common import landed
 
 
 def new_files_daily_stream(spark: SparkSession, source: str, out_dir: str,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Files counted on the day they first appear, by file type.
 
-    The stream keeps, per file identity, its earliest row (time, then longest
-    path, then smallest path) in Spark's state store; each micro-batch writes
-    the identities it improved to its own folder, so a replayed batch rewrites
-    the same folder.  The report takes the earliest row per identity over all
-    batches and counts per day and file type.
+    Rows land on disk exactly once, so no state is held in memory and a file counts
+    as soon as a capture with it is published, in whatever order both arrive.  The
+    report takes every file's earliest row (time, then longest path, then smallest
+    path) and counts per day and file type.
     """
-    rows = identified(published_stream(read_stream(spark, source, "file_history", files_per_trigger),
-                                       read_table(spark, source, "capture_log")))
-    first = rows.groupBy(*FILE_ID).agg(
-        F.min(F.struct("snap_timestamp", longest_path_key().alias("k"), "file_type", "bytes"))
-        .alias("first"))
-    updates = f"{out_dir}/first_seen"
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
-
-    q = (first.writeStream.outputMode("update").foreachBatch(save)
-         .option("checkpointLocation", f"{out_dir}/_checkpoints/new_files")
-         .trigger(availableNow=True).start())
-    drain(q)
-    if not path_exists(spark, updates):
-        return spark.createDataFrame([], "day date, file_type string, new_files bigint, new_bytes bigint")
-    seen = spark.read.schema(FIRST_SCHEMA).parquet(updates) \
-        .groupBy(*FILE_ID).agg(F.min("first").alias("first"))
+    rows = identified(read_stream(spark, source, "file_history", files_per_trigger)).select(
+        *FILE_ID, "snap_id", "full_path", "file_type", "bytes")
+    known = published(landed(rows, out_dir, "files"), read_table(spark, source, "capture_log"))
+    seen = known.groupBy(*FILE_ID).agg(
+        F.min(F.struct("snap_timestamp", longest_path_key().alias("k"), "file_type", "bytes")).alias("first"))
     return (seen.groupBy(F.to_date("first.snap_timestamp").alias("day"),
                          F.col("first.file_type").alias("file_type"))
             .agg(F.count(F.lit(1)).alias("new_files"), F.sum("first.bytes").alias("new_bytes")))

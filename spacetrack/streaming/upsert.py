@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spacetrack.operators.history import published
 from spacetrack.sources.tables import read_stream, read_table
 from spacetrack.sources.versioned import VersionedTable
-from spacetrack.streaming.common import drain, published_stream
+from spacetrack.streaming.common import landed
 
 STATE_COLUMNS = ("group_number", "name", "snap_id", "snap_timestamp", "type", "total_mb",
                  "free_mb", "required_mirror_free_mb", "usable_file_mb")
@@ -29,21 +30,20 @@ def merge_latest(current: DataFrame, rows: DataFrame) -> DataFrame:
 
 def latest_group_state_upsert(spark: SparkSession, source: str, out_dir: str,
                               files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert each micro-batch of published group rows into the current-state table.
+    """Upsert newly published group rows into the current-state table.
 
-    A row with a lower capture id never replaces a higher one and a replayed
-    batch rewrites the same table version, so replays change nothing; dropped
-    groups keep their last row.  The table has one row per group.
+    Rows land exactly once and wait for their capture's header.  Only rows newer than
+    their group's current one are merged, so late and replayed rows change nothing,
+    and a run without news writes no version.  Dropped groups keep their last row.  The
+    table has one row per group.
     """
-    rows = published_stream(read_stream(spark, source, "dg_history", files_per_trigger),
-                            read_table(spark, source, "capture_log"))
+    rows = read_stream(spark, source, "dg_history", files_per_trigger).drop(
+        "sector_size", "block_size", "allocation_unit_size")
+    known = published(landed(rows, out_dir, "groups"), read_table(spark, source, "capture_log"))
     table = VersionedTable(spark, f"{out_dir}/group_state", GROUP_STATE)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.commit(merge_latest(table.read(), batch), version=batch_id + 1)
-
-    q = (rows.writeStream.foreachBatch(upsert)
-         .option("checkpointLocation", f"{out_dir}/_checkpoints/group_state")
-         .trigger(availableNow=True).start())
-    drain(q)
+    current = table.read()
+    held = current.select("group_number", F.col("snap_id").alias("held"))
+    news = known.join(held, "group_number", "left").where("held IS NULL OR snap_id > held")
+    if not news.isEmpty():
+        table.commit(merge_latest(current, news))
     return table.read()

@@ -36,11 +36,14 @@ def _rank_ok(values, v, q):
 def test_file_size_percentiles_within_rank_band(spark, scale):
     t = Tables(spark, data_dir(scale))
     latest = hist.latest_file_capture(t.capture_log, t.file_history).first().snap_id
+    files = {}  # each file's largest size, and the type that goes with it
+    for r in hist.identified(t.file_history.where(F.col("snap_id") == latest)).collect():
+        own = (r.bytes is not None, r.bytes or 0, r.file_type is not None, r.file_type or "")
+        key = (r.group_number, r.file_number, r.incarnation)
+        files[key] = max(files.get(key, own), own)
     sizes = {}
-    for r in (hist.identified(t.file_history.where(F.col("snap_id") == latest))
-              .groupBy("group_number", "file_number", "incarnation")
-              .agg(F.max("bytes").alias("b"), F.max_by("file_type", "bytes").alias("t")).collect()):
-        sizes.setdefault(r.t, []).append(r.b)
+    for sized, size, typed, kind in files.values():
+        sizes.setdefault(kind if typed else None, []).append(size if sized else None)
     for r in fl.approx_file_size_quantiles(t.capture_log, t.file_history).collect():
         assert r.files == len(sizes[r.file_type])
         vals = sorted(v for v in sizes[r.file_type] if v is not None)  # NULL sizes have no rank

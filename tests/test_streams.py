@@ -103,3 +103,39 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, scratch):
     finally:
         spark.conf.set(key, before)
     assert results[0] == results[1]
+
+
+def test_headers_and_facts_may_arrive_in_any_order(spark, scratch):
+    """Made-up captures: facts first, header first, ids out of order, then a replay."""
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    usable = {1: 50, 2: 5, 3: 50, 4: 5}
+    groups = {i: (1, "DATA", 512, i, 4096, 1, "EXTERN", 100, u, 0, u) for i, u in usable.items()}
+    files = {i: (1, 250 + i, 1, i, "db", f"+DATA/db/f{i}", 8192, 1, i, 1, "DATAFILE") for i in usable}
+    times = {i: D(2024, 1, i) for i in usable}
+
+    def arrive(facts=(), headers=()):
+        if facts:
+            _arrive(spark.createDataFrame([groups[i] for i in facts], DG_HISTORY), src, "dg_history")
+            _arrive(spark.createDataFrame([files[i] for i in facts], FILE_HISTORY), src, "file_history")
+        if headers:
+            _arrive(spark.createDataFrame([(i, times[i]) for i in headers], CAPTURE_LOG), src, "capture_log")
+
+    def answers():
+        log = ingest.ingest_snapshots(spark, src, f"{out}/store")
+        store = HistoryStore(spark, f"{out}/store")
+        ids = {r.snap_id for r in log.collect()}
+        facts = [{r.snap_id for r in hist.published(store.read(t), log).collect()}
+                 for t in ("dg_history", "file_history")]
+        state = upsert.latest_group_state_upsert(spark, src, f"{out}/state").collect()
+        new = new_files.new_files_daily_stream(spark, src, f"{out}/new").collect()
+        low = alerts.low_space_alerts_stream(spark, src, f"{out}/low").collect()
+        return ids, facts, [r.snap_id for r in state], sorted(r.day.day for r in new), sorted(
+            r.snap_id for r in low)
+
+    arrive(facts=[1], headers=[1, 4])                     # the header of 4 comes before its facts
+    assert answers() == ({1, 4}, [{1}, {1}], [1], [1], [])
+    arrive(facts=[4, 2])                                  # the facts of 2 come before its header
+    assert answers() == ({1, 4}, [{1, 4}, {1, 4}], [4], [1, 4], [4])
+    arrive(facts=[3], headers=[2, 3])                     # lower ids come after a higher one
+    for _ in range(2):
+        assert answers() == ({1, 2, 3, 4}, [{1, 2, 3, 4}] * 2, [4], [1, 2, 3, 4], [2, 4])
