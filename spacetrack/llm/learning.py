@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int = 6_000,
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int = 3_000,
                     most_chars: int = 50_000, key: str = "doc_id", text: str = "text",
                     seed: int = 0) -> tuple[list[str], np.ndarray]:
     """Texts and 0/1 labels to fit a model on, from ``most_rows`` labelled rows at most.

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from spacetrack.llm.common import computed
 from spacetrack.llm.learning import calibration, linear_svm, probability
 
-DECAY = 0.8          # weight of each position that a common triple spans
-MATCH = 0.55         # least kernel value, relative to the landmark's own, that counts
+DECAY = 0.9          # weight of each position that a common triple spans
+MATCH = 0.6          # least kernel value, relative to the landmark's own, that counts
 WIDTH = 32           # words longer than this are read in overlapping windows
 LENGTHS = range(4, 10)
 CACHED_WORDS = 500_000
@@ -128,13 +128,15 @@ def find_landmarks(texts: list[str], y: np.ndarray, most: int = 48, cover: int =
         return {word[i:i + n] for n in LENGTHS for i in range(len(word) - n + 1)}
 
     split = [{w for w in words(t) if len(w) <= 2 * WIDTH} for t in texts]
-    toxic = [set().union(*map(parts, own)) for own, label in zip(split, y) if label]
-    counts = Counter(p for own in toxic for p in own)
-    least = max(2, len(toxic) // 100)
-    candidates = {p for p, n in counts.items() if n >= least}
+    ours = [own for own, label in zip(split, y) if label]
+    counts = Counter(p for own in ours for p in set().union(*map(parts, own)))
+    least = max(2, len(ours) // 100)
+    counts = {p: n for p, n in counts.items() if n >= least}
+    candidates = set(counts)
+    toxic = [set().union(*map(parts, own)) & candidates for own in ours]
     others = [own for own, label in zip(split, y) if not label]
-    known = {w: parts(w) & candidates for w in set().union(*others)}
-    clean = Counter(p for own in others for p in set().union(*map(known.__getitem__, own)))
+    known = {w: found for w in set().union(*others) if (found := parts(w) & candidates)}
+    clean = Counter(p for own in others for p in set().union(*(known.get(w, ()) for w in own)))
     expected = {p: clean[p] * len(toxic) / max(1, len(y) - len(toxic)) for p in candidates}
     rare = [p for p in candidates if counts[p] > 3 * expected[p]]
     best = sorted(rare, key=lambda p: (expected[p] - counts[p], -len(p), p))[:4000]
