@@ -251,17 +251,20 @@ def approx_file_size_quantiles(capture_log: DataFrame, file_history: DataFrame,
 
 
 def repeated_file_identities(file_history: DataFrame) -> DataFrame:
-    """File identities held by more than one row within one capture."""
+    """File identities held by more than one row within one capture.
+
+    Repeated keys are found from the key columns alone; whole rows are compared for those only.
+    """
     keys = ["snap_id", *ID]
     rows = file_history.where(F.col("snap_id").isNotNull() & _all_id_present())
-    whole = rows.groupBy(*file_history.columns).agg(F.count(F.lit(1)).alias("n"))
+    repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*keys)
+    whole = rows.join(repeated, keys, "left_semi").groupBy(*file_history.columns).agg(F.count(F.lit(1)).alias("n"))
     per_path = whole.groupBy(*keys, "full_path").agg(F.sum("n").alias("n"),
                                                     F.count(F.lit(1)).alias("distinct_rows"))
     out = per_path.groupBy(*keys).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("paths"),
                                       F.sum("distinct_rows").alias("distinct_rows"))
-    return (out.where(F.col("rows") > 1)
-            .select(*keys, F.col("rows").cast("long"), F.col("paths").cast("long"),
-                    (F.col("rows") - F.col("distinct_rows")).cast("long").alias("exact_repeats")))
+    return out.select(*keys, F.col("rows").cast("long"), F.col("paths").cast("long"),
+                      (F.col("rows") - F.col("distinct_rows")).cast("long").alias("exact_repeats"))
 
 
 def group_growth_by_database(capture_log: DataFrame, file_history: DataFrame) -> DataFrame:

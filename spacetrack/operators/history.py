@@ -60,13 +60,19 @@ def daily_rows(facts: DataFrame, capture_log: DataFrame) -> DataFrame:
 def latest_file_capture(capture_log: DataFrame, file_history: DataFrame) -> DataFrame:
     """One row: the highest published id that holds at least one file row.
 
-    The id is a scalar subquery and the row is picked by an equality filter on
-    it, so joining file rows to this row lets Spark prune a capture-partitioned
-    history to that one partition.
+    Published ids are looked up in the history from the newest down, in blocks
+    that grow while nothing is found, so usually one capture's partition is
+    opened and never the whole history.  The row is picked by an equality
+    filter on the found id, which Spark carries over to file rows joined to it.
     """
-    ids = file_history.select("snap_id").distinct()
-    top = capture_log.join(ids, "snap_id", "left_semi").agg(F.max("snap_id")).scalar()
-    return capture_log.where(F.col("snap_id") == top).select("snap_timestamp", "snap_id")
+    ids, block, top = capture_log.select("snap_id").where("snap_id IS NOT NULL").distinct(), 1, None
+    while top is None:
+        newest = [row.snap_id for row in ids.orderBy(F.desc("snap_id")).limit(block).collect()]
+        if not newest:
+            break
+        top = file_history.where(F.col("snap_id").isin(newest)).agg(F.max("snap_id")).first()[0]
+        ids, block = ids.where(F.col("snap_id") < newest[-1]), min(8 * block, 512)
+    return capture_log.where(F.col("snap_id") == F.lit(top)).select("snap_timestamp", "snap_id")
 
 
 def latest_file_rows(capture_log: DataFrame, file_history: DataFrame) -> DataFrame:

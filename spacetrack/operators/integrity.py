@@ -112,16 +112,16 @@ def integrity_violations(capture_log: DataFrame, dg_history: DataFrame,
 
 def orphan_fact_captures(capture_log: DataFrame, dg_history: DataFrame,
                          file_history: DataFrame) -> DataFrame:
-    """Capture ids with history rows but no capture_log row."""
-    g = dg_history.where(F.col("snap_id").isNotNull()).groupBy("snap_id").agg(
-        F.count(F.lit(1)).alias("group_rows"))
-    f = file_history.where(F.col("snap_id").isNotNull()).groupBy("snap_id").agg(
-        F.count(F.lit(1)).alias("file_rows"))
-    members = (dg_history.select("snap_id", "group_number")
-               .unionAll(file_history.select("snap_id", "group_number"))
-               .where(F.col("snap_id").isNotNull() & F.col("group_number").isNotNull())
-               .distinct().groupBy("snap_id").agg(F.count(F.lit(1)).alias("groups")))
-    ids = g.join(f, "snap_id", "full").join(capture_log.select("snap_id"), "snap_id", "left_anti")
-    out = ids.join(members, "snap_id", "left")
-    return out.select("snap_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                   for c in ("group_rows", "file_rows", "groups")])
+    """Capture ids with history rows but no capture_log row.
+
+    Published rows are dropped before anything is counted, so normally nothing is shuffled.
+    """
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    facts = dg_history.select("snap_id", "group_number", one.alias("g"), none.alias("f")).unionAll(
+        file_history.select("snap_id", "group_number", none.alias("g"), one.alias("f")))
+    per_group = (facts.where(F.col("snap_id").isNotNull())
+                 .join(capture_log.select("snap_id"), "snap_id", "left_anti")
+                 .groupBy("snap_id", "group_number").agg(F.sum("g").alias("g"), F.sum("f").alias("f")))
+    return per_group.groupBy("snap_id").agg(
+        F.sum("g").alias("group_rows"), F.sum("f").alias("file_rows"),
+        F.count("group_number").alias("groups"))

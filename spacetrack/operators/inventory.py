@@ -21,10 +21,9 @@ from spacetrack.functions.paths import database_of, group_name_of
 from spacetrack.session import work_area
 
 ROOT_SPAN = 1 << 24
-# Largest number of rows (paths of directories) sent to every task by a
-# broadcast join; the walk counts each level exactly, so larger levels fall
-# back to a shuffle join.
-BROADCAST_ROWS = 200_000
+# Most bytes of directory paths sent to every task by a broadcast join; the walk
+# measures each level, and larger levels are joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
 ALIAS_COLUMNS = ("group_number", "name", "parent_index", "reference_index", "alias_directory",
                  "file_number", "file_incarnation")
 
@@ -46,11 +45,11 @@ def _tree_nodes(aliases: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _directory_routes(nodes: DataFrame) -> tuple[DataFrame, int]:
     """Every route to every reachable internal alias (reference_index, rel, depth),
-    and the number of routes.
+    and the size of all routes in bytes.
 
     ``rel`` is the path below the group, names joined by ``/``.  Each level is
     one join of the previous level with the internal aliases.  A level is
-    computed and counted once (persisted for that), then checkpointed to the
+    computed and measured once (persisted for that), then checkpointed to the
     session's shared folder, so the next level's plan starts from a scan of
     it: the plan, and the time per level, stay constant however deep the tree.
     """
@@ -65,20 +64,22 @@ def _directory_routes(nodes: DataFrame) -> tuple[DataFrame, int]:
     frontier = (internal.where(is_root())
                 .select("reference_index", F.col("name").alias("rel"), F.lit(1).alias("depth"),
                         F.array("reference_index").alias("seen"), F.lit(False).alias("loop")))
+    # Text and ancestors of a row, and 64 bytes for its fixed part.
+    row_bytes = F.coalesce(F.octet_length("rel"), F.lit(0)) + 8 * F.size("seen") + 64
     levels = []
     while True:
         frontier = frontier.persist(keep)
         try:
-            n, loops = frontier.agg(F.count(F.lit(1)), F.count_if("loop")).first()
+            size, loops = frontier.agg(F.sum(row_bytes), F.count_if("loop")).first()
             if loops:
                 raise AliasCycleError("a cycle in the alias tree is reachable from a root")
-            written = frontier.checkpoint() if n else None
+            written = frontier.checkpoint() if size else None
         finally:
             frontier.unpersist()
-        if not n:
+        if not size:
             break
-        levels.append((n, written.drop("seen", "loop")))
-        parent = F.broadcast(written) if n <= BROADCAST_ROWS else written
+        levels.append((size, written.drop("seen", "loop")))
+        parent = F.broadcast(written) if size <= BROADCAST_BYTES else written
         frontier = (internal.alias("c")
                     .join(parent.alias("p"), F.col("c.parent_index") == F.col("p.reference_index"))
                     .select(F.col("c.reference_index").alias("reference_index"),
@@ -91,7 +92,7 @@ def _directory_routes(nodes: DataFrame) -> tuple[DataFrame, int]:
                              F.lit(1).alias("depth")).limit(0)
     for _, lvl in levels:
         routes = routes.unionByName(lvl)
-    return routes, sum(n for n, _ in levels)
+    return routes, sum(size for size, _ in levels)
 
 
 def resolve_paths(aliases: DataFrame, groups: DataFrame) -> DataFrame:
@@ -101,8 +102,8 @@ def resolve_paths(aliases: DataFrame, groups: DataFrame) -> DataFrame:
     through them) are left out.  A reachable cycle raises ``AliasCycleError``.
     """
     nodes = _tree_nodes(aliases, groups)
-    dirs, n_dirs = _directory_routes(nodes)
-    dirs = F.broadcast(dirs) if n_dirs <= BROADCAST_ROWS else dirs
+    dirs, size = _directory_routes(nodes)
+    dirs = F.broadcast(dirs) if size <= BROADCAST_BYTES else dirs
     roots = nodes.where(is_root()).select(
         *ALIAS_COLUMNS, "group_name", "system_created",
         F.lit(1).alias("depth"), F.col("name").alias("rel"))
@@ -298,16 +299,14 @@ def directory_usage_rollup(aliases: DataFrame, groups: DataFrame, files: DataFra
                            lambda i: F.array_join(F.slice(parts, 1, i), "/"))
     below = leaves.select(F.explode(prefixes).alias("node"), "f_group_number", "f_file_number",
                           "f_incarnation", "f_bytes", "f_space")
-    matched = (below.where(F.col("f_group_number").isNotNull())
-               .groupBy("node", "f_group_number", "f_file_number", "f_incarnation")
-               .agg(F.max("f_bytes").alias("b"), F.max("f_space").alias("s"))
-               .groupBy("node")
-               .agg(F.count(F.lit(1)).alias("files"), F.sum("b").alias("bytes"),
-                    F.sum("s").alias("space_allocated")))
-    unmatched = (below.where(F.col("f_group_number").isNull())
-                 .groupBy("node").agg(F.count(F.lit(1)).alias("unmatched")))
-    out = (nodes.join(matched, nodes.full_path == matched.node, "left").drop("node")
-           .join(unmatched, nodes.full_path == unmatched.node, "left").drop("node"))
+    # Names without a file have a NULL identity, so they form one group per node.
+    held = (below.groupBy("node", "f_group_number", "f_file_number", "f_incarnation")
+            .agg(F.count(F.lit(1)).alias("names"), F.max("f_bytes").alias("b"), F.max("f_space").alias("s"))
+            .groupBy("node")
+            .agg(F.count("f_group_number").alias("files"), F.sum("b").alias("bytes"),
+                 F.sum("s").alias("space_allocated"),
+                 F.sum(F.when(F.col("f_group_number").isNull(), F.col("names"))).alias("unmatched")))
+    out = nodes.join(held, nodes.full_path == held.node, "left").drop("node")
     return out.select("full_path", "depth",
                       F.coalesce("files", F.lit(0)).cast("long").alias("files"),
                       F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"),
