@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spacetrack.llm.common import as_row, mapped, saved, spread
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000  # about 100 MB in every worker process
 MARKS = ".,!?;:*%$&#|()[]\"'-"
 
 
