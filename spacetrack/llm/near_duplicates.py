@@ -6,9 +6,11 @@ weight, and counts if the shingle occurs more often than that weight.  A
 register keeps its earliest point, so two texts agree in a register with a
 probability equal to their weighted Jaccard similarity.
 
-Registers are banded into buckets.  Texts of a bucket are compared with the
-bucket's leader, pairs are verified on their whole shingle multisets, and linked
-texts form classes.
+Registers are banded into buckets.  Texts of a bucket are compared with two
+leaders first, which links most of a large group in a few comparisons.  Where a
+bucket still holds several classes, all its pairs from different classes are
+compared.  Every comparison takes the whole shingle multisets, and linked texts
+form classes.
 """
 
 from __future__ import annotations
@@ -17,13 +19,14 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spacetrack.llm.common import mapped, saved
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-LEADERS = 8  # texts of a bucket that the others are compared with, in every round after the first
+BLOCK = 250  # texts of a crowded bucket that are compared with as many others in one step
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -118,6 +121,40 @@ def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.n
     return shared / union if union else 1.0
 
 
+def linked(texts: list[str], roots: list[int], width: int, least: float) -> list[tuple[int, int]]:
+    """Places of texts that are at least ``least`` alike, enough of them to join all classes that such pairs join.
+
+    ``roots`` are the classes so far; pairs within one are skipped.
+    """
+    bags = [shingle_counts(t, width) for t in texts]
+    sizes = np.array([int(counts.sum()) for _, counts in bags])
+    # With a number for each repeat of a shingle, the multisets become sets and their overlaps a matrix product.
+    uses = np.concatenate([counts for _, counts in bags])
+    repeat = np.arange(uses.sum()) - np.repeat(np.cumsum(uses) - uses, uses)
+    elements = mix(np.repeat(np.concatenate([shingles for shingles, _ in bags]), uses) + repeat.astype(np.uint64))
+    _, column, owners = np.unique(elements, return_inverse=True, return_counts=True)
+    common = owners[column] > 1
+    column = (np.cumsum(owners > 1) - 1)[column[common]]
+    order = np.argsort(column)
+    column, owner = column[order], np.repeat(np.arange(len(texts)), sizes)[common][order]
+    shared = np.zeros((len(texts), len(texts)))
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, [at, at + 4096]))
+        block = np.zeros((len(texts), 4096), np.float32)
+        block[owner[part], column[part] - at] = 1
+        shared += block @ block.T
+    alike = shared >= least * (sizes[:, None] + sizes - shared)
+    alike &= np.not_equal.outer(roots, roots)
+    found, label = [], np.unique(roots, return_inverse=True)[1]
+    for a in range(len(texts)):
+        others = np.flatnonzero(alike[a] & (label != label[a]))
+        while len(others):
+            found.append((a, int(others[0])))
+            label[label == label[others[0]]] = label[a]
+            others = others[label[others] != label[a]]
+    return found
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, root`` for every id in ``links(a, b)``: the smallest id that links lead to.
 
@@ -142,6 +179,12 @@ def components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def rooted(ids: DataFrame, links: DataFrame) -> DataFrame:
+    """``id, root`` for all ``ids``; those without a link are their own root."""
+    return saved(ids.join(components(links), "id", "left").select(
+        "id", F.coalesce("root", "id").alias("root")), "roots")
+
+
 def signed(docs: DataFrame, key: str, text: str, width: int, bands: int, rows: int) -> DataFrame:
     """``id``, two hashes of the text and its ``bands`` keys, empty for texts without words."""
     def sign(parts: Iterator[list[list]]) -> Iterator[list]:
@@ -172,6 +215,36 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, least: float) -> Da
     return mapped(both.select("a", "b", "text_a", "text_b"), "a long, b long", check)
 
 
+def crowded_links(buckets: DataFrame, texts: DataFrame, width: int, least: float) -> DataFrame:
+    """Links ``a, b`` between the classes in each of the ``buckets(band, bucket, id, root)``.
+
+    All pairs from different classes are compared.  A bucket's largest class and its
+    other texts are dealt into blocks, and a task takes two blocks at a time, never two
+    of the largest class: the work grows with the texts outside that class.
+    """
+    def compare(group: pa.Table) -> pa.Table:
+        ids, own, roots = (group.column(c).to_pylist() for c in ("id", "text", "root"))
+        found = linked(own, roots, width, least)
+        return pa.table({"a": pa.array([min(ids[i], ids[j]) for i, j in found], pa.int64()),
+                         "b": pa.array([max(ids[i], ids[j]) for i, j in found], pa.int64())})
+
+    main = buckets.groupBy("band", "bucket", "root").agg(F.count("*").alias("size")).groupBy("band", "bucket").agg(
+        F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"))
+    # The two leaders have met every other text of a bucket of three.
+    main = main.where("size > main.size AND size > 3").select(
+        "band", "bucket", F.col("main.root").alias("main"),
+        F.ceil((F.col("size") - F.col("main.size")) / BLOCK).cast("int").alias("others"),
+        F.ceil(F.col("main.size") / BLOCK).cast("int").alias("mains"))
+    placed = buckets.join(main, ["band", "bucket"]).withColumn("block", F.when(
+        F.col("root") == F.col("main"), F.col("others") + F.pmod(F.xxhash64("id"), "mains")).otherwise(
+        F.pmod(F.xxhash64("id"), "others")).cast("int"))
+    last = F.when(F.col("block") < F.col("others"), F.col("others") + F.col("mains")).otherwise(F.col("others")) - 1
+    tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0), last))).where("other <> block").select(
+        "band", "bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+        "id", "root")
+    return tiles.join(texts, "id").groupBy("band", "bucket", "one", "two").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8,
                     width: int = 5, bands: int = 26, rows: int = 5) -> DataFrame:
     """``id, copy_of, class_id`` for every document.
@@ -181,9 +254,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     are exactly 0.8 alike meet in a bucket with probability 0.99997.
 
     Copies are folded first, so a text is compared once however often it occurs.  A
-    bucket's texts are compared with a few leaders, not with each other; buckets whose
-    texts are not all in one class then get other leaders, until a round finds no
-    new link.
+    bucket's leaders are the texts that share buckets with the most and the fewest
+    others: the original of many edited versions meets more of them than any version.
+    Then all pairs that share a bucket but no class are compared.
 
     NULL texts count as empty, and all texts without words form classes by equal text
     only.  Rows without an id are left out; of rows that repeat an id one counts.
@@ -197,32 +270,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     entries = signs.dropDuplicates(["id"]).join(first, "id", "left_semi").select(
         "id", F.posexplode("keys").alias("band", "bucket"))
     shared = entries.groupBy("band", "bucket").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = saved(entries.join(shared, ["band", "bucket"]).select("band", "bucket", "id"), "buckets")
-    wanted = buckets.select("id").distinct()
+    buckets = saved(entries.join(shared, ["band", "bucket"]), "buckets")
+    wanted = saved(buckets.groupBy("id").agg(F.sum("size").alias("met")), "bucket_ids")
     texts = saved(docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
                   .join(wanted, "id", "left_semi").dropDuplicates(["id"]), "bucket_texts")
 
-    links, turn = None, 0
-    roots = wanted.withColumn("root", F.col("id"))
-    while True:
-        member = F.struct("id", "root")
-        slot = F.pmod(F.xxhash64(F.lit(turn), "id"), F.lit(LEADERS))
-        leaders = [F.min(member), F.max(member)] if not turn else [
-            F.min(F.when(slot == i, member)) for i in range(LEADERS)]
-        # The classes in a bucket tell whether there is still anything to compare.
-        buckets = buckets.drop("root").join(roots, "id")
-        lead = buckets.groupBy("band", "bucket").agg(
-            F.array_compact(F.array(*leaders)).alias("leaders"), F.min("root").alias("least"),
-            F.max("root").alias("most")).where("least <> most")
-        pairs = buckets.join(lead, ["band", "bucket"]).select(
-            "id", "root", F.explode("leaders").alias("leader")).where("root <> leader.root").select(
-            F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
-        found = saved(verified(pairs, texts, width, least), "near_pairs")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        roots = saved(wanted.join(components(links), "id", "left").select(
-            "id", F.coalesce("root", "id").alias("root")), "roots")
-        turn += 1
+    member = F.struct("met", "id")
+    lead = buckets.join(wanted, "id").groupBy("band", "bucket").agg(
+        F.array(F.max(member), F.min(member)).alias("leaders"))
+    pairs = buckets.join(lead, ["band", "bucket"]).select("id", F.explode("leaders.id").alias("leader")).where(
+        "id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    links = saved(verified(pairs, texts, width, least), "near_pairs")
+    roots = rooted(wanted, links)
+    more = saved(crowded_links(buckets.join(roots, "id"), texts, width, least), "crowded_pairs")
+    if not more.isEmpty():
+        roots = rooted(wanted, links.unionByName(more))
     return copies.join(roots.select(F.col("id").alias("copy_of"), "root"), "copy_of", "left").select(
         "id", "copy_of", F.coalesce("root", "copy_of").alias("class_id"))

@@ -120,6 +120,36 @@ def test_near_duplicates_form_classes(spark):
     assert empty.count() == 0
 
 
+def _versions(words, count, edits, rng):
+    """Made-up versions of a text, each with ``edits`` words of its own."""
+    for i in range(count):
+        own = list(words)
+        for at in rng.sample(range(5, len(words) - 5, 6), edits):
+            own[at] = f"edit{i}x{at}"
+        yield " ".join(own)
+
+
+def test_an_original_links_all_its_versions(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(250)]
+    texts = list(_versions(words, 600, 4, rng))  # 0.85 like the original, mostly 0.72 like each other
+    texts.insert(300, " ".join(words))
+    rows = near_duplicates.near_duplicates(_docs(spark, texts)).collect()
+    assert {r.class_id for r in rows} == {0}
+
+
+def test_pairs_in_crowded_buckets_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    rng = random.Random(6)
+    # Versions of a text that is not there itself are too unlike to link; each has one close copy.
+    base = list(_versions([f"w{i}" for i in range(250)], 150, 5, rng))
+    texts = base + [t + " end" for t in base]
+    bags = [near_duplicates.shingle_counts(t, 5) for t in base]
+    assert max(near_duplicates.similarity(a, b) for i, a in enumerate(bags) for b in bags[:i]) < 0.79
+    rows = near_duplicates.near_duplicates(_docs(spark, texts)).collect()
+    assert all(r.class_id == r.id % 150 for r in rows)
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     found, true = [], []
