@@ -4,148 +4,137 @@ Two bigram models, one of a target corpus and one of all documents, share one
 vocabulary and one smoothing.  A document's score is its loss per token under
 the target model minus that under the background model: the lower, the more
 it reads like the target.
+
+Every word and every pair of neighbours has its own count, in a table that grows
+with the corpus.  Documents meet it in blocks: a block asks once for each of its
+words and pairs, so a frequent one is looked up once a block, not once a use.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
-from collections.abc import Iterable, Iterator
+import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spacetrack.llm.common import computed, mapped
-
-CACHED_WORDS = 500_000
-
+from spacetrack.llm.common import as_row, mapped, saved, spread
+from spacetrack.llm.near_duplicates import GOLDEN, mix
 
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``word, uses`` over all documents; words are lower case and end at white space."""
-    def count(parts: Iterator[list[list]]) -> Iterator[list]:
-        uses: Counter[str] = Counter()
-        for (own,) in parts:
-            for one in own:
-                uses.update(one.lower().split())
-            if len(uses) > CACHED_WORDS:
-                yield [list(uses.keys()), list(uses.values())]
-                uses.clear()
-        yield [list(uses.keys()), list(uses.values())]
+CACHED_WORDS = 300_000
+BLOCK_BITS = 11  # a block has up to 2 ** 11 documents
+PAIR, FIRST, SECOND = (np.uint64(i) for i in range(3))
 
-    texts = docs.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
-    return mapped(texts, "word string, uses long", count).groupBy("word").agg(F.sum("uses").alias("uses"))
 
+def keys(hashes: np.ndarray, kind: np.uint64) -> np.ndarray:
+    """Keys of the count table; the lowest two bits tell pairs, first words and second words apart."""
+    return (hashes & ~np.uint64(3) | kind).view(np.int64)
 
-class Vocabulary:
-    """Numbers for words: 0 marks the start of a text, then frequent words, then classes.
 
-    Every other word belongs to one of ``classes`` by its last three letters.
-    """
+class Words:
+    """64-bit hashes of words; words are lower case and end at white space."""
 
-    def __init__(self, frequent: list[str], classes: int = 256):
-        self.frequent, self.classes = frequent, classes
-        self.size = 1 + len(frequent) + classes
+    def __init__(self):
         self.known: dict[str, int] = {}
 
-    def numbers(self, text: str | None) -> np.ndarray:
+    def neighbours(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Every word of a text, and the word before it: 0 at the start."""
         words = (text or "").lower().split()
-        if not self.known or len(self.known) > CACHED_WORDS:
-            self.known = {word: i + 1 for i, word in enumerate(self.frequent)}
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}
         for word in set(words).difference(self.known):
-            ending = zlib.crc32(word[-3:].encode("utf-8", errors="replace"))
-            self.known[word] = 1 + len(self.frequent) + ending % self.classes
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-
-    def pairs(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct pairs of neighbours in a text, and how often each occurs."""
-        after = self.numbers(text)
-        before = np.append(0, after[:-1])[:len(after)]
-        return np.unique(before * self.size + after, return_counts=True)
+            digest = hashlib.blake2b(word.encode("utf-8", errors="replace"), digest_size=8).digest()
+            self.known[word] = int.from_bytes(digest, "little")
+        after = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
+        return np.append(np.zeros(1, np.uint64), after[:-1])[:len(after)], after
 
 
-def pair_counts(docs: DataFrame, vocabulary: Vocabulary, target: str, text: str = "text") -> DataFrame:
-    """``pair, uses, target_uses``: how often two numbers follow each other, overall and in the target.
+def joined(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One hash for each pair of neighbours."""
+    return mix(before * GOLDEN + after)
 
-    ``pair`` is the first number times the vocabulary's size plus the second.
-    """
-    size = vocabulary.size
-
-    def count(parts: Iterator[list[list]]) -> Iterator[list]:
-        uses = np.zeros((2, size * size), np.int64)
-        for part in parts:
-            for own, wanted in zip(*part):
-                pairs, times = vocabulary.pairs(own)
-                uses[0, pairs] += times
-                if wanted:
-                    uses[1, pairs] += times
-        seen = np.flatnonzero(uses[0])
-        for at in range(0, len(seen), 200_000):
-            own = seen[at:at + 200_000]
-            yield [own, uses[0, own], uses[1, own]]
-
-    texts = docs.select(F.col(text).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("target"))
-    return mapped(texts.where("text <> ''"), "pair long, uses long, target_uses long", count).groupBy("pair").agg(
-        F.sum("uses").alias("uses"), F.sum("target_uses").alias("target_uses"))
 
-
-class BigramModel:
-    """Chances of a number after another, from a table of pair counts.
-
-    The counts are scaled to ``tokens`` in all, so that models of corpora of different
-    sizes are smoothed alike: every first number gets ``strength`` extra uses, spread
-    like the second numbers overall.
-    """
-
-    def __init__(self, counts: np.ndarray, tokens: float, strength: float = 50.0):
-        self.strength = strength
-        self.scale = tokens / max(1.0, counts.sum())
-        self.counts, self.firsts = counts.astype(np.float32).ravel(), counts.sum(1)
-        self.single = (counts.sum(0) * self.scale + 0.5) / (tokens + 0.5 * len(counts))
-
-    def loss(self, pairs: np.ndarray, times: np.ndarray, own: bool) -> float:
-        """Mean loss of a text's distinct pairs; ``own`` texts are first taken out of the counts."""
-        first, second = np.divmod(pairs, len(self.single))
-        uses, firsts = self.counts[pairs].astype(np.float64), self.firsts[first]
-        if own:
-            uses = np.maximum(uses - times, 0)
-            firsts = np.maximum(firsts - np.bincount(first, times)[first], uses)
-        chance = (uses * self.scale + self.strength * self.single[second]) / (
-            firsts * self.scale + self.strength)
-        return float(-(np.log(chance) * times).sum() / times.sum())
+def counted(words: Words, texts: list[str | None], wanted: list[bool]) -> list[np.ndarray]:
+    """The distinct keys of some texts, their uses, their uses in the ``wanted`` texts, and
+    whether one text (1) or several (2) have them."""
+    pairs = [words.neighbours(text) for text in texts]
+    owner = np.repeat(np.arange(len(texts)), [len(after) for _, after in pairs])
+    own = np.array(wanted, bool)[owner]
+    before, after = (np.concatenate(x) for x in zip(*pairs))
+    found = []
+    for hashes, kind in ((joined(before, after), PAIR), (before, FIRST), (after, SECOND)):
+        distinct, first, place, uses = np.unique(keys(hashes, kind), True, True, True)
+        several = np.bincount(place[owner != owner[first][place]], minlength=len(distinct)) > 0
+        found.append((distinct, uses, np.bincount(place[own], minlength=len(distinct)), 1 + several))
+    return [np.concatenate(x) for x in zip(*found)]
 
 
 @dataclass
 class Models:
-    vocabulary: Vocabulary
-    target: BigramModel
-    background: BigramModel
-
-    def losses(self, texts: Iterable[str | None], wanted: Iterable[bool]) -> Iterator[tuple[int, float, float]]:
-        """Number of tokens, and the mean loss per token under both models; 0 for no tokens."""
-        for text, own in zip(texts, wanted):
-            pairs, times = self.vocabulary.pairs(text)
-            yield (int(times.sum()), self.target.loss(pairs, times, own), self.background.loss(pairs, times, True)
-                   ) if len(pairs) else (0, 0.0, 0.0)
+    """Both models: ``counts(gram, uses, target_uses)``, and the sums over all words."""
+    counts: DataFrame
+    tokens: int
+    target_tokens: int
+    words: int
+    strength: float = 50.0
 
 
-def fit(docs: DataFrame, target: str, text: str = "text", words: int = 1_791) -> Models:
+def fit(docs: DataFrame, target: str, text: str = "text") -> Models:
     """Both models: the background is all of ``docs``, the target those where ``target`` is true.
 
-    ``words`` bounds the shared vocabulary, and so the tables that reach the driver and
-    the executors, to (words + 257) squared numbers.  All documents are counted.
+    All words and pairs of all documents are counted.  Pairs that only one document has
+    are then left out: it is scored without its own uses, so they count as unseen anyway.
     Without any target text the target model knows nothing and finds every word alike.
     """
-    frequent = [r["word"] for r in word_counts(docs, text).orderBy(F.desc("uses"), "word").limit(words).collect()]
-    vocabulary = Vocabulary(frequent)
-    counted = pair_counts(docs, vocabulary, target, text).toArrow()
-    tables = np.zeros((2, vocabulary.size ** 2))
-    for table, name in zip(tables, ("target_uses", "uses")):
-        table[counted["pair"].to_numpy()] = counted[name].to_numpy()
-    tokens = float(tables[0].sum())
-    vocabulary.known = {}
-    return Models(vocabulary, *(BigramModel(t.reshape(vocabulary.size, -1), tokens) for t in tables))
+    def count(parts: Iterator[list[list]]) -> Iterator[list]:
+        words = Words()
+        for texts, wanted in parts:
+            yield counted(words, texts, wanted)
+
+    texts = docs.select(F.col(text).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("target"))
+    counts = saved(mapped(texts.where("text <> ''"), "gram long, uses long, target_uses long, texts long",
+                          count, 5000)
+                   .groupBy("gram").agg(F.sum("uses").alias("uses"), F.sum("target_uses").alias("target_uses"),
+                                        F.sum("texts").alias("texts"))
+                   .where((F.col("texts") > 1) | (F.col("gram").bitwiseAND(3) != int(PAIR))).drop("texts"),
+                   "gram_counts")
+    sums = counts.where(F.col("gram").bitwiseAND(3) == int(SECOND)).agg(
+        F.coalesce(F.sum("uses"), F.lit(0)), F.coalesce(F.sum("target_uses"), F.lit(0)), F.count("*")).first()
+    return Models(counts, *sums)
+
+
+def losses(words: Words, text: str | None, own: bool, grams: np.ndarray, uses: np.ndarray,
+           sums: tuple[int, int], vocabulary: int, strength: float) -> tuple[int, float, float]:
+    """Number of tokens, and the mean loss per token under the target and the background model.
+
+    ``uses`` has a row for each model and a column for each of the sorted ``grams``, and one
+    of zeros at the end for all others.  The
+    counts are scaled to the target's size, so that both models are smoothed alike: every
+    first word gets ``strength`` extra uses, spread like the second words overall.  A text
+    is first taken out of the counts that it is part of.
+    """
+    before, after = words.neighbours(text)
+    if not len(after):
+        return 0, 0.0, 0.0
+    pairs, at, times = np.unique(joined(before, after), return_index=True, return_counts=True)
+    _, place = np.unique(before[at], return_inverse=True)
+    firsts_here = np.bincount(place, times)[place]
+    wanted = [keys(pairs, PAIR), keys(before[at], FIRST), keys(after[at], SECOND)]
+    places = [np.searchsorted(grams, x) for x in wanted]
+    pair, first, second = (uses[:, np.where(np.append(grams, 0)[i] == x, i, len(grams))]
+                           for i, x in zip(places, wanted))
+    found = []
+    for model, (total, taken) in enumerate(zip(sums, (own, True))):
+        scale = sums[0] / max(1, total)
+        single = (second[model] * scale + 0.5) / (sums[0] + 0.5 * (vocabulary + 1))
+        seen = np.maximum(pair[model] - times * taken, 0)
+        firsts = np.maximum(first[model] - firsts_here * taken, seen)
+        chance = (seen * scale + strength * single) / (firsts * scale + strength)
+        found.append(float(-(np.log(chance) * times).sum() / len(after)))
+    return len(after), *found
 
 
 def score_difference(docs: DataFrame, models: Models, target: str, text: str = "text") -> DataFrame:
@@ -156,13 +145,33 @@ def score_difference(docs: DataFrame, models: Models, target: str, text: str = "
     NULL and empty texts have no tokens and score 0.  Repeated rows are kept.  Input columns
     with the names of the added ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def start():
-        def score(texts: list[str | None], wanted: list[bool]) -> list:
-            tokens, ours, theirs = zip(*shared.value.losses(texts, wanted))
-            return [tokens, ours, theirs, np.subtract(ours, theirs)]
-        return score
-
-    inputs = {"text": F.col(text), "target": F.coalesce(F.col(target), F.lit(False))}
-    return computed(docs, inputs, "tokens long, target_loss double, background_loss double, score double", start)
+    blocks = saved(docs.select(as_row(docs).alias("row"), F.shiftright(
+        F.monotonically_increasing_id(), BLOCK_BITS).alias("block")), "scored_blocks")
+    sums, vocabulary, strength = (models.target_tokens, models.tokens), models.words, models.strength
+
+    def ask(parts: Iterator[list[list]]) -> Iterator[list]:
+        words = Words()
+        for texts, own in parts:
+            numbers = np.array(own)
+            for block in np.unique(numbers):
+                grams, *_ = counted(words, [t for t, b in zip(texts, own) if b == block],
+                                    [False] * int((numbers == block).sum()))
+                yield [grams, np.full(len(grams), block)]
+
+    def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        words, row = Words(), rows.column("row").combine_chunks()
+        grams, first = np.unique(counts.column("gram").to_numpy(), return_index=True)
+        uses = np.stack([np.append(counts.column(c).to_numpy()[first], 0) for c in ("target_uses", "uses")])
+        tokens, ours, theirs = zip(*(
+            losses(words, t, bool(own), grams, uses, sums, vocabulary, strength)
+            for t, own in zip(row.field(text).to_pylist(), row.field(target).to_pylist())))
+        return pa.table({"row": row, "tokens": pa.array(tokens, pa.int64()), "target_loss": ours,
+                         "background_loss": theirs, "score": np.subtract(ours, theirs)})
+
+    asked = mapped(blocks.select(F.col("row").getField(text).alias("text"), "block").where("text <> ''"),
+                   "gram long, block long", ask, 10_000)
+    known = asked.join(models.counts, "gram").select("block", "gram", "uses", "target_uses")
+    added = "tokens long, target_loss double, background_loss double, score double"
+    scored = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        score, f"row {blocks.schema['row'].dataType.simpleString()}, {added}")
+    return spread(scored, "row", ["tokens", "target_loss", "background_loss", "score"])

@@ -197,6 +197,34 @@ def test_target_like_documents_score_lower(spark):
     assert next(r for r in rows if r.text is None)["tokens"] == 0
 
 
+def test_rare_words_tell_documents_apart(spark):
+    # Made-up texts: 3,000 frequent words come first, and the rare ones share their endings.
+    common = [" ".join(f"c{i}" for i in range(3000))] * 12
+    rare = [" ".join(f"{kind}{i % 10}ing" for i in range(40)) for kind in ("garden", "engine") * 5]
+    docs = _docs(spark, common + rare).withColumn("liked", F.col("doc_id").isin(12, 14, 16, 18))
+    rows = lm_scoring.score_difference(docs, lm_scoring.fit(docs, "liked"), "liked").collect()
+    like, unlike = ([r.score for r in rows if r.doc_id >= 12 and r.doc_id % 2 == c] for c in (0, 1))
+    assert max(like) < min(unlike) - 1
+
+
+def test_losses_equal_counting_by_hand(spark):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 12))) for _ in range(30)]
+    docs = _docs(spark, texts).withColumn("liked", F.col("doc_id") % 3 == 0)
+    rows = lm_scoring.score_difference(docs, lm_scoring.fit(docs, "liked"), "liked").collect()
+    pairs = [list(zip([""] + t.split(), t.split())) for t in texts]
+    liked = [p for i, own in enumerate(pairs) if i % 3 == 0 for p in own]
+    vocabulary = len({b for own in pairs for _, b in own}) + 1
+    for r in rows:
+        own = pairs[r.doc_id]
+        for seen, taken, loss in ((liked, r.liked, r.target_loss), (sum(pairs, []), True, r.background_loss)):
+            scale, less = len(liked) / len(seen), own if taken else []
+            chances = [((seen.count((a, b)) - less.count((a, b))) * scale + 50 * (
+                sum(y == b for _, y in seen) * scale + 0.5) / (len(liked) + 0.5 * vocabulary)) / (
+                (sum(x == a for x, _ in seen) - sum(x == a for x, _ in less)) * scale + 50) for a, b in own]
+            assert loss == pytest.approx(-np.log(chances).mean())
+
+
 def test_warc_derivatives_refer_to_their_response(spark):
     page = "<title>A &amp; B</title><script>no()</script><p>One</p><a href='/x'>Two</a>"
     pages = spark.createDataFrame([(1, "http://e.org/", page), (2, None, None)], "page_id long, url string, html string")
