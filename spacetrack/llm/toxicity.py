@@ -92,8 +92,10 @@ class Matcher:
         codes, found = _codes(pieces, WIDTH, 0), np.zeros((len(new), len(self.landmarks)))
         letters, owner = _letters(codes), np.array(owner)
         for j, need in enumerate(self.letters):
-            # Gaps and insertions keep all letters of a landmark; other words can't match.
-            rows = np.flatnonzero((letters & need) == need)
+            # One letter may be masked or inflected away.  Without two, the rest of a landmark
+            # stays below MATCH, unless a word repeats the other letters.
+            missing = need & ~letters
+            rows = np.flatnonzero((missing & (missing - np.uint64(1))) == 0)
             if len(rows):
                 own = np.broadcast_to(self.codes[j], (len(rows), self.codes.shape[1]))
                 np.maximum.at(found[:, j], owner[rows], kernel(codes[rows], own) / self.own[j])

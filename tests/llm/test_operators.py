@@ -187,6 +187,14 @@ def test_toxicity_sees_through_inserted_characters():
     assert min(plain, gapped, spaced) > 0.5 > max(fine, none)
 
 
+def test_a_masked_letter_still_matches():
+    # Made-up insults of seven to nine different letters.
+    for insult in ("blorpyd", "blorpyda", "blorpydax"):
+        matcher = toxicity.Matcher([insult])
+        masked, ended, other = matcher.features([insult[:-1] + "*", insult[:-1], "kind"])[:, 0]
+        assert min(masked, ended) > 0 == other
+
+
 def test_target_like_documents_score_lower(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choice(w) for _ in range(60)) for w in (["red", "green", "blue"], ["one", "two", "six"]) * 20]
