@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spacetrack.llm import (fingerprints, learning, lm_scoring, mixing, near_duplicates, packing, quality,
-                            search, shards, toxicity, warc)
+from spacetrack.llm import (fingerprints, learning, lm_scoring, mixing, near_duplicates, packing, personal_data,
+                            quality, search, shards, toxicity, warc)
 from spacetrack.llm.common import saved
 
 
@@ -117,3 +117,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.lit(True).alias("liked")).distinct()
     marked = docs.join(liked, "doc_id", "left")
     return lm_scoring.score_difference(marked, lm_scoring.fit(marked, "liked"), "liked").drop("text")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts, all spans and a digest of those that need no context."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("personal_data", lambda s: s["rank"] < len(personal_data.BASE_KINDS))
+    kinds = F.transform("personal_data", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, lambda k: k == kind.name)).cast("long").alias(f"n_{kind.name}")
+              for kind in personal_data.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.as_text(base), 256).alias("base_sha256"),
+                        personal_data.as_text(F.col("personal_data")).alias("spans"))
