@@ -73,9 +73,3 @@ def dedupe_file_history(file_history: DataFrame, capture_log: DataFrame) -> Data
     """
     rows = file_history.join(capture_log.select("snap_id").distinct(), "snap_id", "left_semi")
     return rows.repartitionByRange("snap_id", "full_path").distinct()
-
-
-def rewrite_file_history(file_history: DataFrame, capture_log: DataFrame, out_path: str) -> None:
-    """Write the cleaned file history, partitioned by capture, to ``out_path``."""
-    (dedupe_file_history(file_history, capture_log).write.mode("error")
-     .partitionBy("snap_id").parquet(out_path))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spacetrack.functions.dates import (
@@ -22,6 +22,7 @@ from spacetrack.functions.numeric import truncate_rounded
 from spacetrack.operators.history import top_k
 
 HORIZONS = (3, 6, 12)
+MILLENNIUM = 946_684_800  # 2000-01-01 in epoch seconds; times are counted from here where squares are summed
 
 
 def _xy(history: DataFrame) -> DataFrame:
@@ -61,6 +62,50 @@ def project_one_year(history: DataFrame) -> DataFrame:
         (F.col("m") * epoch_seconds(year) + F.col("b")).alias("forecasted_space"))
 
 
+def backtest(history: DataFrame, horizon_months: int = 3) -> DataFrame:
+    """Forecasts from the captures before each month's start, beside what was observed later.
+
+    One row per group and ``cutoff`` (the first of a month) with captures at two times before
+    it and one ``horizon_months`` after it or later.  The least-squares line of the
+    earlier captures is read at the time of the earliest such capture (of equals, the highest id).
+
+    History is summed up once per group and month.  A line over all earlier months comes
+    from running sums, so no capture is read once for every cutoff.  The sums are exact
+    integers, which keeps small slopes over large times precise.
+    """
+    x = (epoch_seconds("snap_timestamp") - MILLENNIUM).cast("decimal(20,0)")
+    y, whole = F.col("space_used").cast("decimal(18,0)"), "decimal(38,0)"
+    sums = {"n": F.lit(1), "sx": x, "sy": y, "sxx": x * x, "sxy": x * y}
+    months = history.groupBy("name", F.trunc("snap_timestamp", "month").alias("month")).agg(
+        *[F.sum(c).cast(whole).alias(k) for k, c in sums.items()], F.min(x).alias("low"), F.max(x).alias("high"),
+        F.min(F.struct("snap_timestamp", (-F.col("snap_id")).alias("newest"), x.alias("x"), "space_used")).alias("first"))
+    by_time = Window.partitionBy("name").orderBy("month")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
+
+    def month_starts(after: Column, until: Column) -> Column:
+        return F.explode(F.sequence(F.add_months(after, 1), until, F.expr("INTERVAL 1 MONTH")))
+
+    # A cutoff sees all months before it, up to the next month with captures ...
+    seen = months.select(
+        "name", "month", F.lead("month").over(by_time).alias("next"), *[F.sum(k).over(so_far).cast(whole).alias(k) for k in sums],
+        (F.min("low").over(so_far) < F.max("high").over(so_far)).alias("has_line")).where("has_line AND next IS NOT NULL")
+    seen = seen.withColumn("cutoff", month_starts(F.col("month"), F.col("next")))
+    # ... and a target is the first capture of the first month that has any.
+    targets = months.select(
+        "name", "month", F.lag("month").over(by_time).alias("before"), F.col("first.snap_timestamp").alias("observed_at"),
+        F.col("first.x").alias("x"), F.col("first.space_used").alias("actual_space")).where("before IS NOT NULL").withColumn(
+        "due", month_starts(F.col("before"), F.col("month"))).drop("month", "before")
+    rows = seen.withColumn("due", F.add_months("cutoff", horizon_months)).join(targets, ["name", "due"])
+    n, sx, sy, sxx, sxy = (F.col(k) for k in sums)
+    slope = (n * sxy - sx * sy).cast("double") / (n * sxx - sx * sx).cast("double")
+    value = (sy.cast("double") + slope * (n * F.col("x") - sx).cast("double")) / n.cast("double")
+    return rows.select(
+        "name", "cutoff", n.cast("long").alias("trained_on"), "observed_at",
+        truncate_rounded(value).alias("forecast_space"), "actual_space").withColumn(
+        "error_mb", F.col("forecast_space") - F.col("actual_space")).withColumn(
+        "error_pct", F.when(F.col("actual_space") != 0, 100 * F.abs("error_mb") / F.abs("actual_space")))
+
+
 def _endpoint(cond, order) -> list:
     """max_by picks over rows matching ``cond``; other rows order as NULL and are skipped."""
     row = F.struct("snap_timestamp", "total_mb", "usable_file_mb", "space_used")

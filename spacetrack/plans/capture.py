@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spacetrack.operators import capture as cp
-from spacetrack.schemas import FILE_HISTORY
+from spacetrack.operators import upkeep
+from spacetrack.operators.file_versions import FileVersionStore
 from spacetrack.session import fresh_dir
 from spacetrack.sources.store import HistoryStore
 from spacetrack.sources.tables import Tables
@@ -44,17 +45,40 @@ def capture_into(spark: SparkSession, current_folder: str, store_root: str,
                                t.dg_files, at)
 
 
-def file_history_dedupe(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the file history without exact repeats and unpublished captures.
+def file_history_dedupe(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """The file history of ``folder`` without exact repeats and unpublished captures.
 
-    The cleaned copy goes to a new folder, partitioned by capture; the source
-    table is not touched, so the swap to the new copy happens only once it is
-    complete (see ``HistoryStore.replace_file_history``).
+    The cleaned table becomes the file history of the store at ``store_root`` (a new one by
+    default; ``folder`` itself cleans it in place), which switches to it once it is complete.
     """
     t = Tables(spark, folder)
-    out = f"{out_dir or fresh_dir(spark, 'file_history_dedupe')}/file_history.parquet"
-    cp.rewrite_file_history(t.file_history, t.capture_log, out)
-    return spark.read.schema(FILE_HISTORY).parquet(out).select(*FILE_HISTORY.fieldNames())
+    store = HistoryStore(spark, store_root or fresh_dir(spark, "file_history_dedupe"))
+    return upkeep.dedupe(store, t.capture_log, t.file_history)
+
+
+def rebuild_history_store(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Reset the store at ``store_root`` to the valid rows of ``folder``'s history; row counts by outcome."""
+    t = Tables(spark, folder)
+    store = HistoryStore(spark, store_root or fresh_dir(spark, "rebuilt_store"))
+    return upkeep.rebuild(store, t.capture_log, t.dg_history, t.file_history)
+
+
+def file_history_versions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The file history as stretches of captures with unchanged rows, written as a table that can grow."""
+    t = Tables(spark, folder)
+    versions = FileVersionStore(spark, out_dir or fresh_dir(spark, "file_versions"))
+    versions.load(t.file_history, t.capture_log)
+    return versions.read()
+
+
+def thin_history(spark: SparkSession, store_root: str, keep_days: int = 30) -> DataFrame:
+    """Keep one capture a day of those older than ``keep_days``; the captures that stay."""
+    return upkeep.thin(HistoryStore(spark, store_root), keep_days)
+
+
+def compact_history(spark: SparkSession, store_root: str) -> DataFrame:
+    """Merge the store's captures into few files a month; rows and captures per table and month."""
+    return upkeep.compact(HistoryStore(spark, store_root))
 
 
 # DuckDB statements over the tables stating what each job returns.
@@ -73,6 +97,32 @@ FILE_HISTORY_DEDUPE_SQL = """
 SELECT DISTINCT * FROM file_history WHERE snap_id IN (SELECT snap_id FROM capture_log)
 """
 
+REBUILD_HISTORY_STORE_SQL = """
+WITH g AS (SELECT *, count(*) OVER (PARTITION BY group_number, snap_id) AS same_number,
+                  count(*) OVER (PARTITION BY name, snap_id) AS same_name FROM dg_history),
+go AS (SELECT *, CASE WHEN snap_id IS NULL OR snap_id NOT IN (SELECT snap_id FROM capture_log) THEN 'no_capture'
+                      WHEN same_number > 1 OR same_name > 1 THEN 'repeated_key' ELSE 'loaded' END AS outcome FROM g),
+fo AS (SELECT CASE WHEN snap_id NOT IN (SELECT snap_id FROM capture_log) THEN 'no_capture'
+                   WHEN group_number IS NOT NULL AND NOT EXISTS (
+                        SELECT 1 FROM go WHERE outcome = 'loaded' AND go.group_number = f.group_number
+                                               AND go.snap_id = f.snap_id) THEN 'no_group'
+                   ELSE 'loaded' END AS outcome FROM file_history f)
+SELECT 'capture_log' AS table_name, 'loaded' AS outcome, count(*) AS rows FROM capture_log
+UNION ALL SELECT 'dg_history', outcome, count(*) FROM go GROUP BY outcome
+UNION ALL SELECT 'file_history', outcome, count(*) FROM fo GROUP BY outcome
+"""
+
+FILE_HISTORY_VERSIONS_SQL = """
+WITH n AS (SELECT snap_id, row_number() OVER (ORDER BY snap_id) AS number FROM capture_log),
+d AS (SELECT DISTINCT f.*, number FROM file_history f JOIN n ON f.snap_id = n.snap_id),
+r AS (SELECT *, number - row_number() OVER (PARTITION BY group_number, file_number, incarnation, db_name, full_path,
+                 block_size, blocks, bytes, space_allocated, file_type ORDER BY number) AS run FROM d)
+SELECT group_number, file_number, incarnation, db_name, full_path, block_size, blocks, bytes, space_allocated,
+       file_type, min(snap_id) AS first_snap_id, max(snap_id) AS last_snap_id, count(*) AS captures
+FROM r GROUP BY group_number, file_number, incarnation, db_name, full_path, block_size, blocks, bytes, space_allocated,
+         file_type, run
+"""
+
 
 def _capture_file_rows_sql() -> str:
     from spacetrack.plans.tree import _INV, _WALK

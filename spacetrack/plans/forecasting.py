@@ -55,6 +55,11 @@ def fastest_growing_groups(spark: SparkSession, folder: str, k: int = 10) -> Dat
     return fc.fastest_growing_groups(_history(spark, folder), k)
 
 
+def forecast_backtest(spark: SparkSession, folder: str, horizon_months: int = 3) -> DataFrame:
+    """Forecasts from each month's earlier captures, compared with what was observed later."""
+    return fc.backtest(_history(spark, folder), horizon_months)
+
+
 def group_fill_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """Endpoint and trend fill dates per group side by side, soonest first."""
     return fc.fill_outlook(_history(spark, folder)).orderBy(
@@ -221,3 +226,20 @@ SELECT DISTINCT name, strftime(ts, '%Y-%m-%d') AS s_timestamp, strftime(lo, '%Y-
        y AS space_used, strftime(filled_date, '%Y-%m-%d') AS filled_date
 FROM kept CROSS JOIN bounds
 """
+
+FORECAST_BACKTEST_SQL = """
+WITH h AS (SELECT g.name, g.snap_id, c.snap_timestamp AS ts, epoch(c.snap_timestamp)::BIGINT AS x,
+                  g.total_mb - g.usable_file_mb AS y
+           FROM dg_history g JOIN capture_log c ON g.snap_id = c.snap_id),
+cutoffs AS (SELECT unnest(generate_series(date_trunc('month', min(ts)), max(ts), INTERVAL 1 MONTH)) AS cutoff FROM h),
+fits AS (SELECT name, cutoff, count(*) AS trained_on, regr_slope(y, x) AS m, avg(y) AS ybar, avg(x) AS xbar
+         FROM h JOIN cutoffs ON ts < cutoff GROUP BY name, cutoff HAVING count(DISTINCT x) > 1),
+targets AS (SELECT h.name, cutoff, arg_min(h, (ts, -snap_id)) AS r
+            FROM h JOIN cutoffs ON ts >= cutoff + INTERVAL 3 MONTH GROUP BY h.name, cutoff),
+f AS (SELECT name, CAST(cutoff AS DATE) AS cutoff, trained_on, r.ts AS observed_at,
+             CAST(trunc(round(ybar + m * (r.x - xbar), 4)) AS BIGINT) AS forecast_space, r.y AS actual_space
+      FROM fits JOIN targets USING (name, cutoff))
+SELECT *, forecast_space - actual_space AS error_mb,
+       100.0 * abs(forecast_space - actual_space) / nullif(abs(actual_space), 0) AS error_pct
+FROM f
+"""

@@ -4,35 +4,47 @@ Fact tables are partitioned by ``snap_id``.  A capture is written facts first
 and header last; readers join facts to ``capture_log``, so a capture that
 stopped midway stays invisible, and rewriting its id replaces the partial
 partitions (dynamic partition overwrite) instead of adding to them.
+
+Jobs that rewrite history write new folders and then publish a version that names
+them, so all three tables switch at once (see :mod:`spacetrack.sources.manifest`).
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spacetrack.schemas import TABLES
-from spacetrack.sources.tables import read_table, table_path
+from spacetrack.sources import manifest
+from spacetrack.sources.tables import read_table
 
 FACT_TABLES = ("dg_history", "file_history")
+SPREAD = {"dg_history": "name", "file_history": "full_path"}  # splits a large capture over several files
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    hadoop_path, fs = manifest.file_system(spark, path)
+    return fs.exists(hadoop_path)
 
 
 class HistoryStore:
-    """A folder holding the three history tables."""
+    """A folder holding the three history tables.
+
+    An object reads and appends to one version; others may publish newer ones meanwhile.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.version = manifest.latest(spark, self.root)
+        self._made: set[str] = set()
 
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        """The folder that captures are appended to."""
+        return f"{self.root}/{self.version.live[name]}"
 
     def create_missing(self) -> None:
         """Create any of the three tables that does not exist yet, empty."""
@@ -45,7 +57,7 @@ class HistoryStore:
                 writer.parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.root, name, self.version)
 
     def write_facts(self, name: str, rows: DataFrame) -> None:
         """Replace the partitions of the ids present in ``rows``; others stay."""
@@ -60,6 +72,8 @@ class HistoryStore:
 
     def publish(self, headers: DataFrame) -> None:
         """Append capture_log rows whose id is not published yet."""
+        if manifest.latest(self.spark, self.root).number != self.version.number:
+            raise manifest.StoreChangedError(f"{self.root} was rewritten while captures were being written")
         new = headers.select("snap_id", "snap_timestamp").join(
             self.read("capture_log").select("snap_id"), "snap_id", "left_anti")
         new.write.mode("append").parquet(self.path("capture_log"))
@@ -68,26 +82,54 @@ class HistoryStore:
         top = self.read("capture_log").agg(F.max("snap_id")).first()[0]
         return (top or 0) + 1
 
-
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    jvm = spark.sparkContext._jvm
-    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
-
-
-def replace_file_history(store: HistoryStore, cleaned: DataFrame, tag: str) -> str:
-    """Swap the store's file_history for ``cleaned`` once the new copy is complete.
-
-    The new copy is written beside the table first; only then is the old table
-    moved aside (kept as ``file_history.replaced-<tag>``) and the copy moved in.
-    Returns the path of the old table.
-    """
-    spark = store.spark
-    staged = f"{store.root}/file_history.staged-{tag}"
-    cleaned.write.mode("error").partitionBy("snap_id").parquet(staged)
-    old = f"{store.root}/file_history.replaced-{tag}"
-    _rename(spark, store.path("file_history"), old)
-    _rename(spark, staged, store.path("file_history"))
-    return old
+    def new_folder(self, name: str) -> str:
+        """An unused folder for a table, relative to the store; invisible until published."""
+        folder = f"versions/{self.version.number + 1}-{uuid.uuid4().hex[:12]}/{name}.parquet"
+        self._made.add(folder)
+        return folder
+
+    def write_live(self, name: str, rows: DataFrame, arranged: bool = False) -> str:
+        """Write ``rows`` as a table's next live folder, facts by capture; returns the folder.
+
+        Facts are sorted into few files a capture, unless they are ``arranged`` that way already.
+        """
+        folder, rows = self.new_folder(name), rows.select(*TABLES[name].fieldNames())
+        if name in FACT_TABLES:
+            rows = rows if arranged else rows.repartitionByRange("snap_id", SPREAD[name])
+            rows.write.partitionBy("snap_id").parquet(f"{self.root}/{folder}")
+        else:
+            rows.write.parquet(f"{self.root}/{folder}")
+        return folder
+
+    def switch(self, live: dict[str, str], settled: dict[str, dict[str, str]] | None = None) -> None:
+        """Publish new folders for some or all tables together.
+
+        A table with a new live folder loses its settled months unless ``settled`` names them.
+        """
+        kept = {name: months for name, months in self.version.settled.items() if name not in live}
+        version = replace(self.version, number=self.version.number + 1, live=self.version.live | live,
+                          settled=kept | (settled or {}))
+        manifest.publish(self.spark, self.root, version)
+        self.version = version
+
+    def remove_replaced(self) -> int:
+        """Delete folders that this object wrote and that the current version no longer names.
+
+        Call it when no reader uses an older version.  Folders of earlier runs are left to
+        the storage's own clean-up; :meth:`replaced_folders` lists them.
+        """
+        unused = {f for f in self._made if not any(used.startswith(f) for used in self.version.folders())}
+        for folder in unused:
+            path, fs = manifest.file_system(self.spark, f"{self.root}/{folder}")
+            fs.delete(path, True)
+        self._made -= unused
+        return len(unused)
+
+    def replaced_folders(self) -> list[str]:
+        """Table folders in the store that the current version doesn't name, relative to it."""
+        found = []
+        for pattern in ("*.parquet", "versions/*/*.parquet"):
+            path, fs = manifest.file_system(self.spark, f"{self.root}/{pattern}")
+            depth = pattern.count("/") + 1
+            found += ["/".join(s.getPath().toString().split("/")[-depth:]) for s in fs.globStatus(path)]
+        return sorted(f for f in found if not any(used.startswith(f) for used in self.version.folders()))

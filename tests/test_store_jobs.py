@@ -10,10 +10,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from spacetrack.operators import capture as cp
+from spacetrack.operators import upkeep
 from spacetrack.plans import loading, reports
-from spacetrack.schemas import FILE_HISTORY, MERGED_USAGE_HISTORY, REPORT_LINES, USAGE_HISTORY
+from spacetrack.schemas import MERGED_USAGE_HISTORY, REPORT_LINES, USAGE_HISTORY
 from spacetrack.sources.report_files import read_source
-from spacetrack.sources.store import HistoryStore, replace_file_history
+from spacetrack.sources.store import HistoryStore
 from spacetrack.sources.tables import Tables
 from spacetrack.sources.versioned import VersionedTable
 from tests.conftest import data_dir
@@ -26,10 +27,11 @@ def test_dedupe_is_idempotent_and_swaps_in_last(spark, scratch):
     assert once.count() == twice.count() == once.distinct().count()
     assert once.join(t.capture_log, "snap_id", "left_anti").count() == 0
     store = HistoryStore(spark, f"{scratch}/store")
-    t.file_history.write.partitionBy("snap_id").parquet(store.path("file_history"))
-    old = replace_file_history(store, once, "t1")
-    assert store.read("file_history").count() == once.count()
-    assert spark.read.schema(FILE_HISTORY).parquet(old).count() == t.file_history.count()
+    t.file_history.limit(5).write.partitionBy("snap_id").parquet(store.path("file_history"))
+    reader = HistoryStore(spark, store.root)
+    upkeep.dedupe(store, t.capture_log, t.file_history)
+    assert Tables(spark, store.root).file_history.count() == once.count()
+    assert reader.read("file_history").count() == 5
 
 
 def test_merge_gives_one_table_whatever_the_run_order(spark, scratch):
