@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -119,29 +120,36 @@ class Matcher:
         return np.log1p(out)
 
 
-def find_landmarks(texts: list[str], y: np.ndarray, most: int = 48, cover: int = 3) -> list[str]:
+def find_landmarks(texts: list[str], y: np.ndarray, most: int = 48, cover: int = 3,
+                   most_candidates: int = 4_000) -> list[str]:
     """Letter strings that tell toxic texts from clean ones.
 
     Strings within words are candidates if they occur in several toxic texts and far
     more rarely in clean ones.  They are picked greedily until every toxic text
-    that can be is covered ``cover`` times.
+    that can be is covered ``cover`` times; the choice is among the ``most_candidates`` strings that
+    most exceed their share of clean texts.  Strings of one length are counted at a time, and
+    clean texts one by one, so the memory follows the candidates and not the texts.
     """
-    def parts(word: str) -> set[str]:
-        return {word[i:i + n] for n in LENGTHS for i in range(len(word) - n + 1)}
+    def parts(own: Iterable[str], lengths: Iterable[int]) -> set[str]:
+        return {w[i:i + n] for w in own for n in lengths for i in range(len(w) - n + 1)}
 
-    split = [{w for w in words(t) if len(w) <= 2 * WIDTH} for t in texts]
-    ours = [own for own, label in zip(split, y) if label]
-    counts = Counter(p for own in ours for p in set().union(*map(parts, own)))
+    ours = [set(words(t)) for t, label in zip(texts, y) if label]
     least = max(2, len(ours) // 100)
-    counts = {p: n for p, n in counts.items() if n >= least}
-    candidates = set(counts)
-    toxic = [set().union(*map(parts, own)) & candidates for own in ours]
-    others = [own for own, label in zip(split, y) if not label]
-    known = {w: found for w in set().union(*others) if (found := parts(w) & candidates)}
-    clean = Counter(p for own in others for p in set().union(*(known.get(w, ()) for w in own)))
+    counts: dict[str, int] = {}
+    for n in LENGTHS:
+        found = Counter(p for own in ours for p in parts(own, [n]))
+        counts.update((p, times) for p, times in found.items() if times >= least)
+    candidates = counts.keys()
+    toxic = [parts(own, LENGTHS) & candidates for own in ours]
+
+    @lru_cache(maxsize=50_000)
+    def known(word: str) -> frozenset[str]:
+        return frozenset(parts([word], LENGTHS) & candidates)
+
+    clean = Counter(p for t, label in zip(texts, y) if not label for p in set().union(*map(known, set(words(t)))))
     expected = {p: clean[p] * len(toxic) / max(1, len(y) - len(toxic)) for p in candidates}
     rare = [p for p in candidates if counts[p] > 3 * expected[p]]
-    best = sorted(rare, key=lambda p: (expected[p] - counts[p], -len(p), p))[:4000]
+    best = sorted(rare, key=lambda p: (expected[p] - counts[p], -len(p), p))[:most_candidates]
     has = np.array([[p in own for own in toxic] for p in best], bool).reshape(len(best), len(toxic))
     cost = np.array([expected[p] for p in best])
     chosen: list[str] = []
@@ -187,7 +195,7 @@ def fit(texts: list[str], y: np.ndarray, cost: float = 10.0) -> ToxicityModel:
         mapping = np.zeros((0, 0))
     model = ToxicityModel(landmarks, mapping, np.zeros(count + 2), (0.0, 0.0))
     if 0 < y.sum() < len(y):
-        mapped = model._mapped(matcher.features(texts))
+        mapped = model._mapped(np.vstack([matcher.features(texts[i:i + 100]) for i in range(0, len(texts), 100)]))
         model.weights = linear_svm(mapped[:, :-1], y, cost)
         model.curve = calibration(mapped @ model.weights, y)
     return model
