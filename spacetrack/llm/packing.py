@@ -6,12 +6,14 @@ segment tree over the free lengths finds that sequence in logarithmic time.
 
 from __future__ import annotations
 
+import gc
 import json
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,34 +38,59 @@ class WordEncoder:
         plain = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
         self.plain = Tokenizer.from_str(json.dumps(
             json.loads(definition) | {"normalizer": None, "pre_tokenizer": plain, "added_tokens": []}))
-        self.known: dict[str, bytes] = {}
+        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        self.is_end = np.zeros(self.plain.get_vocab_size(), bool)
+        self.is_end[[i for token, i in self.plain.get_vocab().items() if token.endswith(suffix)]] = True
+        self.known: dict[str, bytes] = {"": b""}
+        self.earlier: dict[str, bytes] = {}
 
     @staticmethod
-    def parts(word: str) -> tuple[str, ...]:
-        """A word as lower-case letters and the marks after them, or none if that may change its ids."""
+    def parts(word: str) -> tuple[str | None, str | None]:
+        """A word as lower-case letters and the marks after them, or nothing if that may change its ids."""
         lower = word.lower()
         letters = lower.rstrip(MARKS)
         plain = letters.isalpha() and (word.isascii() or (
             len(lower) == len(word) and "\u03a3" not in word and is_normalized("NFC", word)))
-        return (letters, lower[len(letters):]) if plain else ()
+        return (letters, lower[len(letters):]) if plain else (None, None)
 
     def learn(self, words: set[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = {w: self.parts(w) for w in words.difference(self.known)}
-        plain = {p for own in new.values() for p in own}
-        for tokenizer, some in ((self.plain, plain.difference(self.known)),
-                                (self.full, {w for w, own in new.items() if not own})):
-            some = list(some)
-            for word, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = struct.pack(f"<{len(e)}I", *e.ids)
-        for word, own in new.items():
-            if own:
-                self.known[word] = self.known[own[0]] + self.known[own[1]]
+        """Make all ``words`` known.
+
+        When the words of this generation fill half the room, they become the earlier one.
+        Words that come up again are taken over from there, and only rare ones are forgotten.
+        """
+        if len(self.known) > CACHED_WORDS // 2:
+            self.known, self.earlier = {"": b""}, self.known
+        new = words.difference(self.known)
+        again = new & self.earlier.keys()
+        self.known.update((w, self.earlier[w]) for w in again)
+        whole = list(new - again)
+        letters, marks = zip(*map(self.parts, whole)) if whole else ((), ())
+        plain = {*letters, *marks}.difference(self.known, (None,))
+        again = plain & self.earlier.keys()
+        self.known.update((p, self.earlier[p]) for p in again)
+        self.encode_plain(list(plain - again))
+        rest = [w for w, own in zip(whole, letters) if own is None]
+        for word, e in zip(rest, self.full.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[word] = struct.pack(f"<{len(e)}I", *e.ids)
+        self.known.update((w, self.known[a] + self.known[b]) for w, a, b in zip(whole, letters, marks) if a is not None)
+
+    def encode_plain(self, words: list[str]) -> None:
+        """Encode words that need no splitting in one call; the last id of each word is a word end."""
+        if words:
+            e, = self.plain.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(e.ids, "<u4")
+            stops = (4 * (np.flatnonzero(self.is_end[ids]) + 1)).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(words, (data[a:b] for a, b in zip([0, *stops], stops)), strict=True))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        split = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        self.learn(set().union(*split))
+        gc.disable()  # many small objects and no cycles: without this, a third of the time goes into looking for some
+        try:
+            split = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+            self.learn(set().union(*split))
+        finally:
+            gc.enable()
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
@@ -79,7 +106,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int,
     """Every document as token pieces of at most ``capacity``: ``key, piece, start, length, ids``.
 
     ``definition`` is the JSON of a tokenizer that lowers case and splits at white space and
-    between letters and marks.
+    between letters and marks, and that marks the ends of words.
     ``end_id`` follows the last token of every document, so an empty or NULL text
     is one piece of one token.  Only documents longer than ``capacity`` are cut;
     ``start`` counts the ids before the piece, ``ids`` are little-endian unsigned
@@ -100,7 +127,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int,
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
-    pieces = mapped(rows, "key string, piece int, start long, length long, ids binary", cut)
+    pieces = mapped(rows, "key string, piece int, start long, length long, ids binary", cut, 3_500)
     return pieces.withColumn("key", F.col("key").cast(kind)).withColumnRenamed("key", key)
 
 
