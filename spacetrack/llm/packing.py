@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spacetrack.llm.common import as_row, mapped, saved, spread
 
-CACHED_WORDS = 300_000  # about 100 MB in every worker process
+CACHED_WORDS = 200_000  # about 60 MB in every worker process
 MARKS = ".,!?;:*%$&#|()[]\"'-"
 
 
@@ -127,7 +127,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int,
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
-    pieces = mapped(rows, "key string, piece int, start long, length long, ids binary", cut, 3_500)
+    pieces = mapped(rows, "key string, piece int, start long, length long, ids binary", cut, 2_500)
     return pieces.withColumn("key", F.col("key").cast(kind)).withColumnRenamed("key", key)
 
 

@@ -26,7 +26,8 @@ DECAY = 0.9          # weight of each position that a common triple spans
 MATCH = 0.6          # least kernel value, relative to the landmark's own, that counts
 WIDTH = 32           # words longer than this are read in overlapping windows
 LENGTHS = range(4, 10)
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
+WORDS_AT_ONCE = 15_000  # bounds the tables that the kernel fills
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 
 
@@ -109,9 +110,9 @@ class Matcher:
         split = [words(t or "") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known, self.hits = set(), {}
-        new = set().union(*split) - self.known
-        if new and self.landmarks:
-            self.learn(list(new))
+        new = list(set().union(*split) - self.known) if self.landmarks else []
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[at:at + WORDS_AT_ONCE])
         out = np.zeros((len(split), len(self.landmarks) + 1))
         for i, own in enumerate(split):
             for word in filter(self.hits.__contains__, own):
