@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spacetrack.llm import learning, mixing, near_duplicates, packing, quality, toxicity
-from spacetrack.llm.common import saved
+from spacetrack.llm.common import as_row, saved
 from spacetrack.llm.queries import table, word_tokenizer
 
 
@@ -28,9 +28,16 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every class of near duplicates."""
-    others = near_duplicates.near_duplicates(docs).where("id <> class_id").select(F.col("id").alias("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The first document of every class of near duplicates.
+
+    Rows are told apart by numbers of their own, written before they are compared, so with
+    missing or repeated ids no copy stays and no text is lost.
+    """
+    rows = saved(docs.select(as_row(docs).alias("row"), F.monotonically_increasing_id().alias("number")),
+                 "numbered_documents")
+    classes = near_duplicates.near_duplicates(rows.select("number", F.col("row.text").alias("text")), "number")
+    others = classes.where("id <> class_id").select(F.col("id").alias("number"))
+    return rows.join(others, "number", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
