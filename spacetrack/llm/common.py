@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from spacetrack.session import fresh_dir
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, **options: str) -> DataFrame:
     """``df`` written to the shared work area and read back.
 
     Cuts the lineage: later steps read files that every executor sees, so a
-    lost executor costs only its own tasks.
+    lost executor costs only its own tasks.  ``options`` are those of the Parquet writer.
     """
     folder = fresh_dir(df.sparkSession, label)
-    df.write.parquet(folder)
+    df.write.options(**options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

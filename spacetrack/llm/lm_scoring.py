@@ -5,33 +5,35 @@ vocabulary and one smoothing.  A document's score is its loss per token under
 the target model minus that under the background model: the lower, the more
 it reads like the target.
 
-Every word and every pair of neighbours has its own count, in a table that grows
-with the corpus.  Documents meet it in blocks: a block asks once for each of its
-words and pairs, so a frequent one is looked up once a block, not once a use.
+Every word and every pair of neighbours is counted.  Documents are counted in
+blocks of bounded size.  A block sends its distinct words and pairs, sorted and
+packed, to the bins of their hashes; a bin adds up what all blocks sent and answers
+each with the totals in the order of its question.  So counts travel once each way,
+and an answer needs no keys.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spacetrack.llm.common import as_row, mapped, saved, spread
+from spacetrack.llm.common import as_row, computed, mapped, saved, spread
 from spacetrack.llm.near_duplicates import GOLDEN, mix
 
 CACHED_WORDS = 300_000
-BLOCK_BITS = 11  # a block has up to 2 ** 11 documents
 PAIR, FIRST, SECOND = (np.uint64(i) for i in range(3))
 
 
 def keys(hashes: np.ndarray, kind: np.uint64) -> np.ndarray:
-    """Keys of the count table; the lowest two bits tell pairs, first words and second words apart."""
-    return (hashes & ~np.uint64(3) | kind).view(np.int64)
+    """Keys to count by; the lowest two bits tell pairs, first words and second words apart."""
+    return hashes & ~np.uint64(3) | kind
 
 
 class Words:
@@ -57,121 +59,170 @@ def joined(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return mix(before * GOLDEN + after)
 
 
-def counted(words: Words, texts: list[str | None], wanted: list[bool]) -> list[np.ndarray]:
-    """The distinct keys of some texts, their uses, their uses in the ``wanted`` texts, and
-    whether one text (1) or several (2) have them."""
-    pairs = [words.neighbours(text) for text in texts]
-    owner = np.repeat(np.arange(len(texts)), [len(after) for _, after in pairs])
-    own = np.array(wanted, bool)[owner]
-    before, after = (np.concatenate(x) for x in zip(*pairs))
-    found = []
-    for hashes, kind in ((joined(before, after), PAIR), (before, FIRST), (after, SECOND)):
-        distinct, first, place, uses = np.unique(keys(hashes, kind), True, True, True)
-        several = np.bincount(place[owner != owner[first][place]], minlength=len(distinct)) > 0
-        found.append((distinct, uses, np.bincount(place[own], minlength=len(distinct)), 1 + several))
-    return [np.concatenate(x) for x in zip(*found)]
+def distinct_keys(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of some neighbours, and how often each occurs."""
+    found = [np.unique(keys(hashes, kind), return_counts=True)
+             for hashes, kind in ((joined(before, after), PAIR), (before, FIRST), (after, SECOND))]
+    grams, uses = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(grams, kind="stable")
+    return grams[order], uses[order]
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte: first the lowest byte of each, then the next."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
-@dataclass
-class Models:
-    """Both models: ``counts(gram, uses, target_uses)``, and the sums over all words."""
-    counts: DataFrame
-    tokens: int
-    target_tokens: int
-    words: int
-    strength: float = 50.0
+def in_blocks(most_chars: int) -> Callable[[list[int], list[int]], list[list[int]]]:
+    """Numbers blocks by their first row; a new one starts after ``most_chars`` characters."""
+    block, used = -1, most_chars
 
+    def assign(places: list[int], sizes: list[int]) -> list[list[int]]:
+        nonlocal block, used
+        out = []
+        for place, size in zip(places, sizes):
+            if used >= most_chars:
+                block, used = place, 0
+            used += size + 1
+            out.append(block)
+        return [out]
 
-def fit(docs: DataFrame, target: str, text: str = "text") -> Models:
-    """Both models: the background is all of ``docs``, the target those where ``target`` is true.
+    return assign
 
-    All words and pairs of all documents are counted.  Pairs that only one document has
-    are then left out: it is scored without its own uses, so they count as unseen anyway.
-    Without any target text the target model knows nothing and finds every word alike.
+
+def questions(parts: Iterator[list[list]], shift: int) -> Iterator[list]:
+    """For each block and bin the distinct keys, their uses and their uses in target texts.
+
+    A block that Spark reads in two tasks asks twice; ``first`` and ``last`` tell for which rows.
+    """
+    words = Words()
+    rows = (row for part in parts for row in zip(*part))
+    for block, own in groupby(rows, key=lambda row: row[0]):
+        places, pairs, wanted = [], [], []
+        for _, place, text, target in own:
+            places.append(place)
+            pairs.append(words.neighbours(text))
+            wanted.append(target)
+        grams, uses = distinct_keys(*(np.concatenate(x) for x in zip(*pairs)))
+        ours = np.zeros(len(grams), np.int64)
+        liked = [pair for pair, target in zip(pairs, wanted) if target]
+        if liked:
+            some, times = distinct_keys(*(np.concatenate(x) for x in zip(*liked)))
+            ours[np.searchsorted(grams, some)] = times
+        bins, starts = np.unique(grams >> np.uint64(shift), return_index=True)
+        for number, at, end in zip(bins.tolist(), starts, np.append(starts[1:], len(grams))):
+            steps = np.diff(grams[at:end], prepend=np.uint64(0))
+            yield [[number], [block], [min(places)], [max(places)], [packed(steps)], [packed(uses[at:end])],
+                   [packed(ours[at:end])]]
+
+
+def answers(asked: pa.Table) -> pa.Table:
+    """The totals of one bin for every question, in its own order of keys.
+
+    The first answer also holds the bin's number of different words and the uses of all its words.
     """
-    def count(parts: Iterator[list[list]]) -> Iterator[list]:
-        words = Words()
-        for texts, wanted in parts:
-            yield counted(words, texts, wanted)
-
-    texts = docs.select(F.col(text).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("target"))
-    counts = saved(mapped(texts.where("text <> ''"), "gram long, uses long, target_uses long, texts long",
-                          count, 5000)
-                   .groupBy("gram").agg(F.sum("uses").alias("uses"), F.sum("target_uses").alias("target_uses"),
-                                        F.sum("texts").alias("texts"))
-                   .where((F.col("texts") > 1) | (F.col("gram").bitwiseAND(3) != int(PAIR))).drop("texts"),
-                   "gram_counts")
-    sums = counts.where(F.col("gram").bitwiseAND(3) == int(SECOND)).agg(
-        F.coalesce(F.sum("uses"), F.lit(0)), F.coalesce(F.sum("target_uses"), F.lit(0)), F.count("*")).first()
-    return Models(counts, *sums)
-
-
-def losses(words: Words, text: str | None, own: bool, grams: np.ndarray, uses: np.ndarray,
+    grams = [np.cumsum(unpacked(x), dtype=np.uint64) for x in asked.column("grams").to_pylist()]
+    distinct, place = np.unique(np.concatenate(grams), return_inverse=True)
+    totals = [np.bincount(place, np.concatenate([unpacked(x) for x in asked.column(name).to_pylist()]),
+                          len(distinct)).astype(np.int64) for name in ("uses", "target_uses")]
+    is_word = distinct & np.uint64(3) == SECOND
+    sums = [int(is_word.sum()), *(int(total[is_word].sum()) for total in totals)]
+    parts = np.split(place, np.cumsum([len(g) for g in grams])[:-1])
+    out = asked.select(["bin", "block", "first", "last"])
+    for name, total in zip(("uses", "target_uses"), totals):
+        out = out.append_column(name, pa.array([packed(total[part]) for part in parts], pa.binary()))
+    for name, value in zip(("words", "tokens", "target_tokens"), sums):
+        out = out.append_column(name, pa.array([value] + [0] * (len(asked) - 1), pa.int64()))
+    return out
+
+
+def losses(before: np.ndarray, after: np.ndarray, own: bool, grams: np.ndarray, uses: np.ndarray,
            sums: tuple[int, int], vocabulary: int, strength: float) -> tuple[int, float, float]:
     """Number of tokens, and the mean loss per token under the target and the background model.
 
-    ``uses`` has a row for each model and a column for each of the sorted ``grams``, and one
-    of zeros at the end for all others.  The
+    ``uses`` has a row for each model and a column for each of the sorted ``grams``.  The
     counts are scaled to the target's size, so that both models are smoothed alike: every
     first word gets ``strength`` extra uses, spread like the second words overall.  A text
     is first taken out of the counts that it is part of.
     """
-    before, after = words.neighbours(text)
     if not len(after):
         return 0, 0.0, 0.0
     pairs, at, times = np.unique(joined(before, after), return_index=True, return_counts=True)
     _, place = np.unique(before[at], return_inverse=True)
     firsts_here = np.bincount(place, times)[place]
-    wanted = [keys(pairs, PAIR), keys(before[at], FIRST), keys(after[at], SECOND)]
-    places = [np.searchsorted(grams, x) for x in wanted]
-    pair, first, second = (uses[:, np.where(np.append(grams, 0)[i] == x, i, len(grams))]
-                           for i, x in zip(places, wanted))
+    pair, first, second = (uses[:, np.searchsorted(grams, keys(hashes, kind))] for hashes, kind in (
+        (pairs, PAIR), (before[at], FIRST), (after[at], SECOND)))
     found = []
     for model, (total, taken) in enumerate(zip(sums, (own, True))):
         scale = sums[0] / max(1, total)
         single = (second[model] * scale + 0.5) / (sums[0] + 0.5 * (vocabulary + 1))
-        seen = np.maximum(pair[model] - times * taken, 0)
-        firsts = np.maximum(first[model] - firsts_here * taken, seen)
+        seen = pair[model] - times * taken
+        firsts = first[model] - firsts_here * taken
         chance = (seen * scale + strength * single) / (firsts * scale + strength)
         found.append(float(-(np.log(chance) * times).sum() / len(after)))
     return len(after), *found
 
 
-def score_difference(docs: DataFrame, models: Models, target: str, text: str = "text") -> DataFrame:
+def score_difference(docs: DataFrame, target: str, text: str = "text", strength: float = 50.0,
+                     block_chars: int = 12_000_000, bin_chars: int = 1 << 24) -> DataFrame:
     """``docs`` with ``tokens``, ``target_loss``, ``background_loss`` and their difference ``score``.
 
-    ``docs`` are the documents that the models were fitted on.  Each is scored as if it had
-    been left out of the counts, so that no document is likely just because it was seen.
+    The background model is fitted on all of ``docs``, the target model on those where
+    ``target`` is true.  Each document is scored as if it had been left out of the counts,
+    so that none is likely just because it was seen.  Without any target text the target
+    model knows nothing and finds every word alike.
+
+    A block ends with the document that passes ``block_chars``; there is about one bin of
+    hashes for every ``bin_chars`` of the corpus.  Both bound a task's memory and change no score.
+
     NULL and empty texts have no tokens and score 0.  Repeated rows are kept.  Input columns
     with the names of the added ones are replaced.
     """
-    blocks = saved(docs.select(as_row(docs).alias("row"), F.shiftright(
-        F.monotonically_increasing_id(), BLOCK_BITS).alias("block")), "scored_blocks")
-    sums, vocabulary, strength = (models.target_tokens, models.tokens), models.words, models.strength
-
-    def ask(parts: Iterator[list[list]]) -> Iterator[list]:
-        words = Words()
-        for texts, own in parts:
-            numbers = np.array(own)
-            for block in np.unique(numbers):
-                grams, *_ = counted(words, [t for t, b in zip(texts, own) if b == block],
-                                    [False] * int((numbers == block).sum()))
-                yield [grams, np.full(len(grams), block)]
+    rows = docs.select(as_row(docs).alias("row"), F.monotonically_increasing_id().alias("place"))
+    content = F.col("row").getField(text)
+    size = F.coalesce(F.length(content), F.lit(0))
+    blocks = saved(computed(rows, {"place": F.col("place"), "size": size}, "block long",
+                            lambda: in_blocks(block_chars)),
+                   "scored_blocks", compression="zstd")
+    chars = blocks.agg(F.sum(size)).first()[0] or 0
+    shift = 64 - max(1, (chars // bin_chars).bit_length())
+
+    asked = mapped(blocks.select("block", "place", content.alias("text"), F.coalesce(
+        F.col("row").getField(target), F.lit(False)).alias("target")).where("text <> ''"),
+        "bin long, block long, first long, last long, grams binary, uses binary, target_uses binary",
+        lambda parts: questions(parts, shift))
+    counts = saved(asked.groupBy("bin").applyInArrow(
+        answers, "bin long, block long, first long, last long, uses binary, target_uses binary, "
+                 "words long, tokens long, target_tokens long"), "gram_counts")
+    vocabulary, tokens, target_tokens = (x or 0 for x in counts.agg(
+        F.sum("words"), F.sum("tokens"), F.sum("target_tokens")).first())
 
     def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
         words, row = Words(), rows.column("row").combine_chunks()
-        grams, first = np.unique(counts.column("gram").to_numpy(), return_index=True)
-        uses = np.stack([np.append(counts.column(c).to_numpy()[first], 0) for c in ("target_uses", "uses")])
-        tokens, ours, theirs = zip(*(
-            losses(words, t, bool(own), grams, uses, sums, vocabulary, strength)
-            for t, own in zip(row.field(text).to_pylist(), row.field(target).to_pylist())))
-        return pa.table({"row": row, "tokens": pa.array(tokens, pa.int64()), "target_loss": ours,
+        texts, own = row.field(text), row.field(target)
+        places = rows.column("place").to_numpy()
+        found = [(0, 0.0, 0.0)] * len(places)
+        told = sorted(counts.to_pylist(), key=lambda answer: (answer["first"], answer["bin"]))
+        for (first, last), part in groupby(told, key=lambda answer: (answer["first"], answer["last"])):
+            uses = np.stack([np.concatenate(x) for x in zip(*(
+                (unpacked(answer["target_uses"]), unpacked(answer["uses"])) for answer in part))]).astype(np.int64)
+            these = np.flatnonzero((places >= first) & (places <= last)).tolist()
+            pairs = [words.neighbours(texts[i].as_py()) for i in these]
+            grams, _ = distinct_keys(*(np.concatenate(x) for x in zip(*pairs)))
+            for i, (before, after) in zip(these, pairs):
+                found[i] = losses(before, after, bool(own[i].as_py()), grams, uses, (target_tokens, tokens),
+                                  vocabulary, strength)
+        lengths, ours, theirs = zip(*found)
+        return pa.table({"row": row, "tokens": pa.array(lengths, pa.int64()), "target_loss": ours,
                          "background_loss": theirs, "score": np.subtract(ours, theirs)})
 
-    asked = mapped(blocks.select(F.col("row").getField(text).alias("text"), "block").where("text <> ''"),
-                   "gram long, block long", ask, 10_000)
-    known = asked.join(models.counts, "gram").select("block", "gram", "uses", "target_uses")
     added = "tokens long, target_loss double, background_loss double, score double"
-    scored = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+    scored = blocks.groupBy("block").cogroup(
+        counts.select("block", "first", "last", "bin", "uses", "target_uses").groupBy("block")).applyInArrow(
         score, f"row {blocks.schema['row'].dataType.simpleString()}, {added}")
     return spread(scored, "row", ["tokens", "target_loss", "background_loss", "score"])

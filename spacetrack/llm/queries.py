@@ -116,7 +116,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     liked = table(spark, folder, "labels").where("quality = 1 AND toxic = 0").select(
         "doc_id", F.lit(True).alias("liked")).distinct()
     marked = docs.join(liked, "doc_id", "left")
-    return lm_scoring.score_difference(marked, lm_scoring.fit(marked, "liked"), "liked").drop("text")
+    return lm_scoring.score_difference(marked, "liked").drop("text")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
