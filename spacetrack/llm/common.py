@@ -11,17 +11,29 @@ from pyspark.sql import functions as F
 from spacetrack.session import fresh_dir
 
 
-def saved(df: DataFrame, label: str, **options: str) -> DataFrame:
+def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared work area and read back.
 
     Cuts the lineage: later steps read files that every executor sees, so a
-    lost executor costs only its own tasks.  ``options`` are those of the Parquet writer.
+    lost executor costs only its own tasks.
     """
     folder = fresh_dir(df.sparkSession, label)
-    df.write.options(**options).parquet(folder)
+    df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def bucketed(df: DataFrame, key: str, label: str) -> DataFrame:
+    """``df`` written to the shared work area in buckets of ``key`` and read back.
+
+    Later groupings by ``key`` read their bucket instead of shuffling the rows.
+    """
+    spark, folder = df.sparkSession, fresh_dir(df.sparkSession, label)
+    name = folder.rsplit("/", 1)[1].replace("-", "_")
+    df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).option("path", folder).option(
+        "compression", "zstd").format("parquet").saveAsTable(name)
+    return spark.table(name)
+
+
 def as_row(df: DataFrame) -> Column:
     """All columns of ``df`` as one struct, so added columns can't clash with them."""
     return F.struct(*[df[f"`{c}`"] for c in df.columns])

@@ -15,8 +15,7 @@ and an answer needs no keys.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
-from itertools import groupby
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spacetrack.llm.common import as_row, computed, mapped, saved, spread
+from spacetrack.llm.common import as_row, bucketed, computed, saved, spread
 from spacetrack.llm.near_duplicates import GOLDEN, mix
 
 CACHED_WORDS = 300_000
@@ -95,30 +94,27 @@ def in_blocks(most_chars: int) -> Callable[[list[int], list[int]], list[list[int
     return assign
 
 
-def questions(parts: Iterator[list[list]], shift: int) -> Iterator[list]:
-    """For each block and bin the distinct keys, their uses and their uses in target texts.
+def questions(places: np.ndarray, texts: list[str | None], target: list[int], shift: int) -> pa.Table:
+    """A block's distinct keys by bin, with their uses and their uses in the target's texts.
 
-    A block that Spark reads in two tasks asks twice; ``first`` and ``last`` tell for which rows.
+    The first row also lists the places of those texts.
     """
     words = Words()
-    rows = (row for part in parts for row in zip(*part))
-    for block, own in groupby(rows, key=lambda row: row[0]):
-        places, pairs, wanted = [], [], []
-        for _, place, text, target in own:
-            places.append(place)
-            pairs.append(words.neighbours(text))
-            wanted.append(target)
-        grams, uses = distinct_keys(*(np.concatenate(x) for x in zip(*pairs)))
-        ours = np.zeros(len(grams), np.int64)
-        liked = [pair for pair, target in zip(pairs, wanted) if target]
-        if liked:
-            some, times = distinct_keys(*(np.concatenate(x) for x in zip(*liked)))
-            ours[np.searchsorted(grams, some)] = times
-        bins, starts = np.unique(grams >> np.uint64(shift), return_index=True)
-        for number, at, end in zip(bins.tolist(), starts, np.append(starts[1:], len(grams))):
-            steps = np.diff(grams[at:end], prepend=np.uint64(0))
-            yield [[number], [block], [min(places)], [max(places)], [packed(steps)], [packed(uses[at:end])],
-                   [packed(ours[at:end])]]
+    pairs = [words.neighbours(text) for text in texts]
+    grams, uses = distinct_keys(*(np.concatenate(x) for x in zip(*pairs)))
+    ours = np.zeros(len(grams), np.int64)
+    liked = [pairs[i] for i in np.flatnonzero(np.isin(places, target))]
+    if liked:
+        some, times = distinct_keys(*(np.concatenate(x) for x in zip(*liked)))
+        ours[np.searchsorted(grams, some)] = times
+    bins, starts = np.unique(grams >> np.uint64(shift), return_index=True)
+    parts = [slice(*ends) for ends in zip(starts, np.append(starts[1:], len(grams)))]
+    return pa.table({
+        "bin": pa.array(bins.astype(np.int64)),
+        "grams": pa.array([packed(np.diff(grams[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+        "uses": pa.array([packed(uses[p]) for p in parts], pa.binary()),
+        "target_uses": pa.array([packed(ours[p]) for p in parts], pa.binary()),
+        "target": pa.array(([target] + [[]] * len(parts))[:len(parts)], pa.list_(pa.int64()))})
 
 
 def answers(asked: pa.Table) -> pa.Table:
@@ -133,7 +129,7 @@ def answers(asked: pa.Table) -> pa.Table:
     is_word = distinct & np.uint64(3) == SECOND
     sums = [int(is_word.sum()), *(int(total[is_word].sum()) for total in totals)]
     parts = np.split(place, np.cumsum([len(g) for g in grams])[:-1])
-    out = asked.select(["bin", "block", "first", "last"])
+    out = asked.select(["bin", "block", "target"])
     for name, total in zip(("uses", "target_uses"), totals):
         out = out.append_column(name, pa.array([packed(total[part]) for part in parts], pa.binary()))
     for name, value in zip(("words", "tokens", "target_tokens"), sums):
@@ -168,61 +164,64 @@ def losses(before: np.ndarray, after: np.ndarray, own: bool, grams: np.ndarray,
     return len(after), *found
 
 
-def score_difference(docs: DataFrame, target: str, text: str = "text", strength: float = 50.0,
-                     block_chars: int = 12_000_000, bin_chars: int = 1 << 24) -> DataFrame:
+def score_difference(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text",
+                     strength: float = 50.0, block_chars: int = 12_000_000,
+                     bin_chars: int = 1 << 24) -> DataFrame:
     """``docs`` with ``tokens``, ``target_loss``, ``background_loss`` and their difference ``score``.
 
-    The background model is fitted on all of ``docs``, the target model on those where
-    ``target`` is true.  Each document is scored as if it had been left out of the counts,
-    so that none is likely just because it was seen.  Without any target text the target
-    model knows nothing and finds every word alike.
+    The background model is fitted on all of ``docs``, the target model on those whose
+    ``key`` is in the table ``target``.  Each document is scored as if it had been left out
+    of the counts, so that none is likely just because it was seen.  Without any target
+    text the target model knows nothing and finds every word alike.
 
     A block ends with the document that passes ``block_chars``; there is about one bin of
-    hashes for every ``bin_chars`` of the corpus.  Both bound a task's memory and change no score.
+    hashes for every ``bin_chars`` of the corpus.  Both bound a task's memory and change no
+    score.  Blocks are stored in buckets, so texts are never shuffled.
 
-    NULL and empty texts have no tokens and score 0.  Repeated rows are kept.  Input columns
-    with the names of the added ones are replaced.
+    NULL and empty texts have no tokens and score 0.  A NULL key is never in the target.
+    Repeated rows are kept.  Input columns with the names of the added ones are replaced.
     """
     rows = docs.select(as_row(docs).alias("row"), F.monotonically_increasing_id().alias("place"))
     content = F.col("row").getField(text)
     size = F.coalesce(F.length(content), F.lit(0))
-    blocks = saved(computed(rows, {"place": F.col("place"), "size": size}, "block long",
-                            lambda: in_blocks(block_chars)),
-                   "scored_blocks", compression="zstd")
+    blocks = bucketed(computed(rows, {"place": F.col("place"), "size": size}, "block long",
+                               lambda: in_blocks(block_chars)), "block", "scored_blocks")
     chars = blocks.agg(F.sum(size)).first()[0] or 0
     shift = 64 - max(1, (chars // bin_chars).bit_length())
 
-    asked = mapped(blocks.select("block", "place", content.alias("text"), F.coalesce(
-        F.col("row").getField(target), F.lit(False)).alias("target")).where("text <> ''"),
-        "bin long, block long, first long, last long, grams binary, uses binary, target_uses binary",
-        lambda parts: questions(parts, shift))
+    def ask(rows: pa.Table, liked: pa.Table) -> pa.Table:
+        asked = questions(rows.column("place").to_numpy(), rows.column("text").to_pylist(),
+                          liked.column("own_place").to_pylist(), shift)
+        return asked.append_column("block", pa.array([rows.column("block")[0].as_py()] * len(asked), pa.int64()))
+
+    liked = blocks.select("block", "place", F.col("row").getField(key).alias("key")).join(
+        target.select(F.col(key).alias("key")), "key", "left_semi").select(
+        F.col("block").alias("own_block"), F.col("place").alias("own_place"))
+    asked = blocks.select("block", "place", content.alias("text")).groupBy("block").cogroup(
+        liked.groupBy("own_block")).applyInArrow(ask, "bin long, grams binary, uses binary, target_uses binary, "
+                                                  "target array<long>, block long")
     counts = saved(asked.groupBy("bin").applyInArrow(
-        answers, "bin long, block long, first long, last long, uses binary, target_uses binary, "
+        answers, "bin long, block long, target array<long>, uses binary, target_uses binary, "
                  "words long, tokens long, target_tokens long"), "gram_counts")
     vocabulary, tokens, target_tokens = (x or 0 for x in counts.agg(
         F.sum("words"), F.sum("tokens"), F.sum("target_tokens")).first())
 
     def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
         words, row = Words(), rows.column("row").combine_chunks()
-        texts, own = row.field(text), row.field(target)
-        places = rows.column("place").to_numpy()
-        found = [(0, 0.0, 0.0)] * len(places)
-        told = sorted(counts.to_pylist(), key=lambda answer: (answer["first"], answer["bin"]))
-        for (first, last), part in groupby(told, key=lambda answer: (answer["first"], answer["last"])):
-            uses = np.stack([np.concatenate(x) for x in zip(*(
-                (unpacked(answer["target_uses"]), unpacked(answer["uses"])) for answer in part))]).astype(np.int64)
-            these = np.flatnonzero((places >= first) & (places <= last)).tolist()
-            pairs = [words.neighbours(texts[i].as_py()) for i in these]
-            grams, _ = distinct_keys(*(np.concatenate(x) for x in zip(*pairs)))
-            for i, (before, after) in zip(these, pairs):
-                found[i] = losses(before, after, bool(own[i].as_py()), grams, uses, (target_tokens, tokens),
-                                  vocabulary, strength)
-        lengths, ours, theirs = zip(*found)
+        pairs = [words.neighbours(x) for x in row.field(text).to_pylist()]
+        grams, _ = distinct_keys(*(np.concatenate(x) for x in zip(*pairs)))
+        told = counts.sort_by("bin")
+        uses = np.stack([np.concatenate([np.zeros(0, np.int64), *(
+            unpacked(x).astype(np.int64) for x in told.column(name).to_pylist())]) for name in ("target_uses", "uses")])
+        own = np.isin(rows.column("place").to_numpy(), sum(told.column("target").to_pylist(), []))
+        lengths, ours, theirs = zip(*(
+            losses(before, after, mine, grams, uses, (target_tokens, tokens), vocabulary, strength)
+            for (before, after), mine in zip(pairs, own.tolist())))
         return pa.table({"row": row, "tokens": pa.array(lengths, pa.int64()), "target_loss": ours,
                          "background_loss": theirs, "score": np.subtract(ours, theirs)})
 
     added = "tokens long, target_loss double, background_loss double, score double"
     scored = blocks.groupBy("block").cogroup(
-        counts.select("block", "first", "last", "bin", "uses", "target_uses").groupBy("block")).applyInArrow(
+        counts.select("block", "bin", "target", "uses", "target_uses").groupBy("block")).applyInArrow(
         score, f"row {blocks.schema['row'].dataType.simpleString()}, {added}")
     return spread(scored, "row", ["tokens", "target_loss", "background_loss", "score"])

@@ -112,11 +112,9 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document reads like the good, harmless ones rather than like all documents."""
-    docs = table(spark, folder, "documents").select("doc_id", "text")
-    liked = table(spark, folder, "labels").where("quality = 1 AND toxic = 0").select(
-        "doc_id", F.lit(True).alias("liked")).distinct()
-    marked = docs.join(liked, "doc_id", "left")
-    return lm_scoring.score_difference(marked, "liked").drop("text")
+    liked = table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
+    return lm_scoring.score_difference(
+        table(spark, folder, "documents").select("doc_id", "text"), liked).drop("text")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

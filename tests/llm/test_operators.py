@@ -199,7 +199,7 @@ def test_target_like_documents_score_lower(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choice(w) for _ in range(60)) for w in (["red", "green", "blue"], ["one", "two", "six"]) * 20]
     docs = _docs(spark, texts + [None]).withColumn("liked", (F.col("doc_id") % 2 == 0) & (F.col("doc_id") < 20))
-    rows = lm_scoring.score_difference(docs, "liked").collect()
+    rows = lm_scoring.score_difference(docs, docs.where("liked")).collect()
     like, unlike = ([r.score for r in rows if r.doc_id % 2 == c and r.tokens] for c in (0, 1))
     assert max(like) < min(unlike)
     assert next(r for r in rows if r.text is None)["tokens"] == 0
@@ -210,7 +210,7 @@ def test_rare_words_tell_documents_apart(spark):
     common = [" ".join(f"c{i}" for i in range(3000))] * 12
     rare = [" ".join(f"{kind}{i % 10}ing" for i in range(40)) for kind in ("garden", "engine") * 5]
     docs = _docs(spark, common + rare).withColumn("liked", F.col("doc_id").isin(12, 14, 16, 18))
-    rows = lm_scoring.score_difference(docs, "liked").collect()
+    rows = lm_scoring.score_difference(docs, docs.where("liked")).collect()
     like, unlike = ([r.score for r in rows if r.doc_id >= 12 and r.doc_id % 2 == c] for c in (0, 1))
     assert max(like) < min(unlike) - 1
 
@@ -220,7 +220,7 @@ def test_losses_equal_counting_by_hand(spark, sizes):
     rng = random.Random(7)
     texts = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 12))) for _ in range(30)]
     docs = _docs(spark, texts).withColumn("liked", F.col("doc_id") % 3 == 0)
-    rows = lm_scoring.score_difference(docs, "liked", **sizes).collect()
+    rows = lm_scoring.score_difference(docs, docs.where("liked"), **sizes).collect()
     pairs = [list(zip([""] + t.split(), t.split())) for t in texts]
     liked = [p for i, own in enumerate(pairs) if i % 3 == 0 for p in own]
     vocabulary = len({b for own in pairs for _, b in own}) + 1
@@ -235,10 +235,10 @@ def test_losses_equal_counting_by_hand(spark, sizes):
 
 
 def test_language_models_without_texts(spark):
-    odd = _docs(spark, [None, "", " \n "]).withColumn("liked", F.lit(None).cast("boolean"))
-    rows = lm_scoring.score_difference(odd, "liked").collect()
+    odd = _docs(spark, [None, "", " \n "])
+    rows = lm_scoring.score_difference(odd, odd).collect()
     assert [(r["tokens"], r.score, r.source) for r in rows] == [(0, 0.0, "a")] * 3
-    assert lm_scoring.score_difference(odd.limit(0), "liked").count() == 0
+    assert lm_scoring.score_difference(odd.limit(0), odd).count() == 0
 
 
 def test_warc_derivatives_refer_to_their_response(spark):
