@@ -2,20 +2,20 @@
 
 A record is a row: ``record_id``, ``record_type``, ``refers_to``, ``target_uri``,
 ``date``, ``content_type``, ``headers`` (the complete WARC header block) and
-``block`` (its bytes).  Rows can be written as ``.warc.gz`` text by joining
-``record_bytes`` of each.
+``block`` (its bytes).  A record's bytes in a file are its headers, its block and two line ends.
 """
 
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +29,7 @@ BREAK = re.compile(r"</?(?:p|div|br|hr|h[1-6]|li|ul|ol|tr|table|article|section|
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.I | re.S)
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[^\r\n]*\r\n")
 CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 
 
@@ -48,11 +49,6 @@ def header_block(fields: dict[str, str | None]) -> str:
     return "\r\n".join(["WARC/1.1", *lines, "", ""])
 
 
-def record_bytes(headers: str, block: bytes) -> bytes:
-    """One record as it stands in a compressed WARC file: a gzip member of its own."""
-    return gzip.compress(headers.encode() + bytes(block) + b"\r\n\r\n", mtime=0)
-
-
 def visible_text(page: str) -> str:
     """A page's text: one line per block, without markup, scripts, styles and comments."""
     text = TAG.sub("", BREAK.sub("\n", UNSEEN.sub(" ", page)))
@@ -60,6 +56,12 @@ def visible_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def header_fields(lines: str) -> dict[str, str]:
+    """Header lines by lower-case name."""
+    pairs = (line.partition(":") for line in lines.split("\r\n") if ":" in line)
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
 def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
     """Status line, headers (lower-case names) and body of an HTTP response.
 
@@ -68,9 +70,59 @@ def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
     if not block.startswith(b"HTTP/"):
         return "", {}, block
     head, _, body = block.partition(b"\r\n\r\n")
-    status, *lines = head.decode("latin-1").split("\r\n")
-    pairs = (line.partition(":") for line in lines)
-    return status, {name.strip().lower(): value.strip() for name, _, value in pairs}, body
+    status, _, lines = head.decode("latin-1").partition("\r\n")
+    return status, header_fields(lines), body
+
+
+def joined_chunks(body: bytes) -> bytes:
+    """A body without the frames of its chunks; one that has no such frames stays as it is."""
+    out, at = [], 0
+    while size := CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            break
+        out.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(out) if out or size else body
+
+
+def inflated(data: bytes, window: int) -> bytes:
+    """All members of a compressed body, as far as they go."""
+    out = []
+    while data:
+        member = zlib.decompressobj(window)
+        out.append(member.decompress(data))
+        data = member.unused_data.lstrip(b"\0")
+    return b"".join(out)
+
+
+def plain_body(body: bytes, fields: dict[str, str]) -> bytes:
+    """The body without its transfer and content encodings.
+
+    Crawlers often store a decoded body under its old headers, so a body that isn't
+    encoded as they say stays as it is.  A body in an encoding unknown here becomes empty.
+    """
+    if "chunked" in fields.get("transfer-encoding", "").lower():
+        body = joined_chunks(body)
+    for name in reversed(fields.get("content-encoding", "").lower().split(",")):
+        name = name.strip()
+        if name in ("gzip", "x-gzip") and body.startswith(b"\x1f\x8b"):
+            ways = [lambda data: inflated(data, 31)]
+        elif name == "deflate":
+            ways = [lambda data: inflated(data, 15), lambda data: inflated(data, -15)]
+        elif name == "zstd" and body.startswith(b"\x28\xb5\x2f\xfd"):
+            ways = [lambda data: zstandard.ZstdDecompressor().decompressobj().decompress(data)]
+        elif name in ("", "identity", "gzip", "x-gzip", "zstd"):
+            continue
+        else:
+            return b""
+        for way in ways:
+            try:
+                body = way(body)
+                break
+            except (zlib.error, zstandard.ZstdError):
+                continue
+    return body
 
 
 def decoded(body: bytes, content_type: str) -> str:
@@ -120,29 +172,33 @@ def derivatives(responses: DataFrame, key: str) -> DataFrame:
     """Two records for every response: its ``metadata`` and its text as a ``conversion``.
 
     Both refer to the response's identifier and keep its target and date.  The
-    metadata record lists the source's status, its HTTP headers, its payload digest,
-    the page's title and its links; it also names the conversion.  The conversion
-    record holds the visible text and its own digests.
+    metadata record lists the source's status, its HTTP headers, its WARC headers, its
+    payload digest (computed if it has none), the page's title and its links; it also
+    names the conversion.  The conversion record holds the visible text of the decoded
+    body and its own digests.
 
     A NULL or empty block gives an empty text; NULL targets and dates are left out.
     Repeated responses give repeated records.  Other columns are not read.
     """
     kind = responses.schema[key].dataType.simpleString()
     rows = responses.where(F.col("record_type") == "response").select(
-        F.col(key).cast("string").alias("key"), "record_id", "target_uri", "date", "block")
+        F.col(key).cast("string").alias("key"), "record_id", "target_uri", "date", "headers", "block")
 
     def build(parts: Iterator[list[list]]) -> Iterator[list]:
         for part in parts:
             out = []
-            for own, source, target, date, block in zip(*part):
+            for own, source, target, date, given, block in zip(*part):
                 status, fields, body = split_response(bytes(block or b""))
-                page = decoded(body, fields.get("content-type", ""))
+                page = decoded(plain_body(body, fields), fields.get("content-type", ""))
+                kept = {n: v for n, v in header_fields(given or "").items() if n.startswith("warc-")}
+                payload = kept.pop("warc-payload-digest", None) or digest(body)
                 text = visible_text(page).encode("utf-8", errors="replace")
                 converted = record_id("conversion", source)
                 title = TITLE.search(page)
                 links = [html.unescape(next(filter(None, m), "")) for m in LINK.findall(page)]
                 facts = [("source-status", status), *((f"source-{n}", v) for n, v in fields.items()),
-                         ("source-payload-digest", digest(body)), ("conversion", converted),
+                         *((f"source-{n}", v) for n, v in kept.items()),
+                         ("source-payload-digest", payload), ("conversion", converted),
                          ("title", html.unescape(title[1]) if title else ""),
                          *(("outlink", link) for link in links)]
                 notes = "".join(f"{n}: {' '.join(v.split())}\r\n" for n, v in facts if v).encode(

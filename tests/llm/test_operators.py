@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from spacetrack.llm import (fingerprints, learning, lm_scoring, mixing, near_duplicates, packing, quality,
@@ -44,6 +47,19 @@ def test_mix_reaches_targets_without_too_many_copies(spark):
         r.source_size for r in rows if r.source is None)
 
 
+def test_preferred_documents_are_taken_more_often(spark):
+    # A source of 400 equal documents, of which the mix takes half; every second one has 4 times the odds.
+    docs = _docs(spark, ["w"] * 800, ["a"] * 400 + ["b"] * 400).withColumn("size", F.lit(1)).withColumn(
+        "pull", F.when(F.col("doc_id") % 2 == 0, 4))
+    taken = np.zeros(2)
+    for seed in range(5):
+        rows = mixing.mix_sources(docs, weights=(1, 3), preference="pull", seed=seed).where("source = 'a'").collect()
+        assert sum(r.copies for r in rows) == 200
+        taken += [sum(r.copies for r in rows if r.doc_id % 2 == c) for c in (0, 1)]
+    # Odds of 4 x and x that average one half: x = 1/2, so two thirds and one third.
+    assert np.abs(taken / 1000 - [2 / 3, 1 / 3]).max() < 0.05
+
+
 def test_fingerprints_add_and_subtract_and_ignore_order(spark):
     df = spark.createDataFrame([("one.\ntwo.\nthree.", "three.\none.\ntwo.", "two.", "one.\nthree.", None, "")],
                                "a string, b string, part string, rest string, none string, empty string")
@@ -252,3 +268,24 @@ def test_warc_derivatives_refer_to_their_response(spark):
     assert bytes(text.block).decode() == "A & B\nOne\nTwo" and warc.digest(bytes(text.block)) in text.headers
     notes = next(r for r in rows if r.page_id == 1 and r.record_type == "metadata")
     assert "outlink: /x" in bytes(notes.block).decode() and text.record_id in bytes(notes.block).decode()
+
+
+def test_warc_bodies_are_decoded_and_source_headers_kept(spark):
+    # Made-up responses, one for each way a body can be encoded.
+    page = b"<p>One</p><p>Two</p>"
+    raw = zlib.compressobj(wbits=-15)
+    bodies = {
+        "Content-Encoding: gzip": gzip.compress(page), "Content-Encoding: deflate": zlib.compress(page),
+        "content-encoding: Deflate": raw.compress(page) + raw.flush(), "Content-Encoding: GZIP": page,
+        "Content-Encoding: zstd": zstandard.compress(page),
+        "Transfer-Encoding: chunked": b"5;x=y\r\n" + page[:5] + b"\r\nf\r\n" + page[5:] + b"\r\n0\r\n\r\n",
+        "transfer-encoding: chunked": page, "Content-Encoding: br": b"\x0b\x02"}
+    headers = "WARC/1.1\r\nWARC-IP-Address: 192.0.2.1\r\nWARC-Payload-Digest: sha1:GIVEN\r\n\r\n"
+    rows = [(i, f"<{i}>", "response", headers, bytearray(f"HTTP/1.1 200 OK\r\n{line}\r\n\r\n".encode() + body))
+            for i, (line, body) in enumerate(bodies.items())]
+    source = spark.createDataFrame(rows, "id long, record_id string, record_type string, headers string, block binary")
+    found = warc.derivatives(source.withColumns({"target_uri": F.lit(None), "date": F.lit(None)}), "id").collect()
+    texts = {r.id: bytes(r.block) for r in found if r.record_type == "conversion"}
+    assert texts == {i: b"One\nTwo" if i < 7 else b"" for i in range(8)}
+    notes = bytes(next(r.block for r in found if r.record_type == "metadata")).decode()
+    assert "source-warc-ip-address: 192.0.2.1" in notes and "source-payload-digest: sha1:GIVEN" in notes
