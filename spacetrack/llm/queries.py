@@ -39,10 +39,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words a mix with source weights 1, 2, 3 takes of every document."""
+    """How many words a mix with source weights 1, 2, 3 takes of every document.
+
+    Where a source is sampled, a document's inclusion odds grow with the square root of its
+    size, so longer documents are preferred to scraps.
+    """
     docs = saved(table(spark, folder, "documents").select(
         "doc_id", "source", mixing.word_count("text").alias("size")), "sized_documents")
-    return mixing.mix_sources(docs).select(
+    preferred = docs.withColumn("preference", F.sqrt(F.greatest("size", F.lit(1))))
+    return mixing.mix_sources(preferred, preference="preference").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
         "source", "copies")
 
