@@ -43,8 +43,8 @@ def write_text_file(lines: DataFrame, order: Sequence[Column | str], out_dir: st
         blanks = [F.lit(None).cast(data.schema[n].dataType).alias(n) for n in key_names]
         data = head.select(F.lit(0).alias("_part"), *blanks, "line").unionByName(data)
     keys = [F.col("_part")] + [_sort_col(o) for o in order]
-    # Coalescing may take sorted partitions in any order, so the one writer sorts (and spills) itself.
-    ordered = data.coalesce(1).sortWithinPartitions(*keys) if single_file else data.orderBy(*keys)
+    # The one writer sorts (and spills) itself; the shuffle before it keeps reading and joining parallel.
+    ordered = data.repartition(1).sortWithinPartitions(*keys) if single_file else data.orderBy(*keys)
     ordered.select("line").write.mode("error").option("compression", "none").text(out_dir)
 
 
