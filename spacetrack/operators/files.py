@@ -106,8 +106,13 @@ def _micros(ts):
 
 
 def file_lifetimes(capture_log: DataFrame, file_history: DataFrame) -> DataFrame:
-    """Each file's first and last sighting, capture count and size range."""
-    rows = identified(published(file_history, capture_log))
+    """Each file's first and last sighting, capture count and size range.
+
+    Rows are shuffled once, by file, so both aggregates and their sort work on small
+    partitions; aggregating before the shuffle would sort whole input splits and merge
+    hardly any rows, since a capture rarely holds a file twice.
+    """
+    rows = identified(published(file_history, capture_log)).repartition(*ID)
     per_capture = rows.groupBy(*ID, "snap_id").agg(
         F.first("snap_timestamp").alias("ts"), F.min("bytes").alias("min_b"),
         F.max("bytes").alias("max_b"),

@@ -56,3 +56,11 @@ def test_daily_jobs_read_only_daily_partitions(spark, scratch):
         assert "dynamicpruning" in _plan(df).lower()
         flat = job(t.capture_log, t.file_history)
         assert df.exceptAll(flat).count() == 0 and flat.exceptAll(df).count() == 0
+
+
+@pytest.mark.parametrize("name", ["file_lifetimes"])
+def test_file_history_is_shuffled_before_it_is_sorted(spark, name):
+    from spacetrack.plans import files
+    plan = _plan(getattr(files, name)(spark, data_dir("sf0.001")))
+    before_shuffle = plan.split("Exchange hashpartitioning(group_number")
+    assert len(before_shuffle) == 2 and "SortAggregate" not in before_shuffle[1]
