@@ -164,32 +164,38 @@ def backup_retention_overdue(capture_log: DataFrame, file_history: DataFrame, da
 def inventory_diff(capture_log: DataFrame, file_history: DataFrame) -> DataFrame:
     """Files added, removed or resized between consecutive daily captures.
 
-    Each daily capture's rows are tagged with the day pairs they belong to:
-    as the current side of (day, previous day) and as the previous side of
-    (next day, day).  One aggregate per (pair, identity) then picks each
-    side's longest-path row, so the history is scanned and shuffled once and
-    no join between the two sides is needed.
+    Daily captures are numbered in order of day.  The history is scanned and shuffled
+    once, by file; each file's rows (one per capture, that of the longest path) are then
+    compared with its row in the capture before and after.
     """
-    days = daily_snapshots(capture_log).select("day", "snap_id")
-    # One row per calendar day: the ordered window over it is tiny.
-    step = (days.select(F.col("day").alias("previous_day"),
-                        F.lead("day").over(Window.orderBy("day")).alias("day"))
-            .where(F.col("day").isNotNull()))
-    roles = (step.select(F.col("day").alias("row_day"), "day", "previous_day", F.lit(True).alias("cur"))
-             .unionByName(step.select(F.col("previous_day").alias("row_day"), "day", "previous_day",
-                                      F.lit(False).alias("cur"))))
-    rows = identified(file_history.join(days, "snap_id")).withColumnRenamed("day", "row_day")
-    tagged = rows.join(roles, "row_day")
-    side = F.struct(longest_path_key().alias("k"), "bytes", "file_type")
-    pairs = tagged.groupBy("day", "previous_day", *ID).agg(
-        F.min(F.when(F.col("cur"), side)).alias("c"), F.min(F.when(~F.col("cur"), side)).alias("p"))
-    in_cur, in_prev = F.col("c").isNotNull(), F.col("p").isNotNull()
-    change = F.when(~in_prev, "added").when(~in_cur, "removed").otherwise("resized")
-    out = pairs.where(~in_prev | ~in_cur | ~F.col("p.bytes").eqNullSafe(F.col("c.bytes")))
-    return out.select("day", "previous_day", *ID,
-                      F.coalesce("c.file_type", "p.file_type").alias("file_type"),
-                      change.alias("change"), F.col("p.bytes").alias("bytes_before"),
-                      F.col("c.bytes").alias("bytes_after"))
+    # One row per calendar day: the ordered windows over it are tiny.
+    by_day = Window.orderBy("day")
+    days = daily_snapshots(capture_log).select("day", "snap_id").distinct().select(
+        "snap_id", "day", F.lag("day").over(by_day).alias("previous_day"),
+        F.lead("day").over(by_day).alias("next_day"), F.row_number().over(by_day).alias("place"))
+    rows = identified(file_history.join(days.where(F.col("day").isNotNull()), "snap_id")).repartition(*ID)
+    seen = one_row_per_identity(rows, [*ID, "place", "day", "previous_day", "next_day"], ["bytes", "file_type"])
+    by_place = Window.partitionBy(*ID).orderBy("place")
+    pairs = seen.select(
+        "*", F.lag(F.struct("place", "bytes", "file_type")).over(by_place).alias("p"),
+        F.lead("place").over(by_place).alias("next_place"))
+    in_prev = F.coalesce(F.col("p.place") == F.col("place") - 1, F.lit(False))
+    in_next = F.coalesce(F.col("next_place") == F.col("place") + 1, F.lit(False))
+    none = F.lit(None).cast("long")
+
+    def row(day, previous_day, file_type, change, before, after):
+        return F.struct(F.col(day).alias("day"), F.col(previous_day).alias("previous_day"),
+                        file_type.alias("file_type"), F.lit(change).alias("change"),
+                        before.alias("bytes_before"), after.alias("bytes_after"))
+
+    size, kind = F.col("bytes"), F.col("file_type")
+    changes = F.array(
+        F.when(~in_prev & (F.col("place") > 1), row("day", "previous_day", kind, "added", none, size))
+        .when(in_prev & ~F.col("p.bytes").eqNullSafe(size),
+              row("day", "previous_day", F.coalesce(kind, "p.file_type"), "resized", F.col("p.bytes"), size)),
+        F.when(~in_next & F.col("next_day").isNotNull(), row("next_day", "day", kind, "removed", size, none)))
+    out = pairs.select(*ID, F.explode(F.array_compact(changes)).alias("c"))
+    return out.select("c.day", "c.previous_day", *ID, "c.file_type", "c.change", "c.bytes_before", "c.bytes_after")
 
 
 def file_churn_daily(diff: DataFrame) -> DataFrame:
