@@ -58,7 +58,7 @@ def test_daily_jobs_read_only_daily_partitions(spark, scratch):
         assert df.exceptAll(flat).count() == 0 and flat.exceptAll(df).count() == 0
 
 
-@pytest.mark.parametrize("name", ["file_lifetimes", "inventory_diff"])
+@pytest.mark.parametrize("name", ["file_lifetimes", "inventory_diff", "file_churn_daily"])
 def test_file_history_is_shuffled_before_it_is_sorted(spark, name):
     from spacetrack.plans import files
     plan = _plan(getattr(files, name)(spark, data_dir("sf0.001")))
