@@ -31,6 +31,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def by_capture(name: str, rows: DataFrame) -> DataFrame:
+    """Fact rows dealt out so that a task writes few captures, and a large capture has several tasks.
+
+    A write by capture sorts each task's rows; this keeps them few however large the input's splits are.
+    """
+    return rows.repartitionByRange("snap_id", SPREAD[name])
+
+
 class HistoryStore:
     """A folder holding the three history tables.
 
@@ -61,7 +69,7 @@ class HistoryStore:
 
     def write_facts(self, name: str, rows: DataFrame) -> None:
         """Replace the partitions of the ids present in ``rows``; others stay."""
-        (rows.select(*TABLES[name].fieldNames()).write.mode("overwrite")
+        (by_capture(name, rows.select(*TABLES[name].fieldNames())).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("snap_id")
          .parquet(self.path(name)))
 
@@ -95,7 +103,7 @@ class HistoryStore:
         """
         folder, rows = self.new_folder(name), rows.select(*TABLES[name].fieldNames())
         if name in FACT_TABLES:
-            rows = rows if arranged else rows.repartitionByRange("snap_id", SPREAD[name])
+            rows = rows if arranged else by_capture(name, rows)
             rows.write.partitionBy("snap_id").parquet(f"{self.root}/{folder}")
         else:
             rows.write.parquet(f"{self.root}/{folder}")
