@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spacetrack.schemas import TABLES
-from spacetrack.sources.store import FACT_TABLES, HistoryStore, path_exists
+from spacetrack.sources.store import FACT_TABLES, HistoryStore, by_capture, path_exists
 from spacetrack.sources.tables import read_stream
 from spacetrack.streaming.common import drain
 
@@ -27,7 +27,7 @@ def stage_facts(spark: SparkSession, source: str, store: HistoryStore, checkpoin
                 files_per_trigger: int | None = None) -> None:
     """Drain the fact streams of ``source`` into the store's staging area."""
     for name in FACT_TABLES:
-        q = (read_stream(spark, source, name, files_per_trigger).writeStream.format("parquet")
+        q = (by_capture(name, read_stream(spark, source, name, files_per_trigger)).writeStream.format("parquet")
              .partitionBy("snap_id").option("checkpointLocation", f"{checkpoints}/{name}")
              .trigger(availableNow=True).start(_staging(store, name)))
         drain(q)

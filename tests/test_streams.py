@@ -139,3 +139,24 @@ def test_headers_and_facts_may_arrive_in_any_order(spark, scratch):
     arrive(facts=[3], headers=[2, 3])                     # lower ids come after a higher one
     for _ in range(2):
         assert answers() == ({1, 2, 3, 4}, [{1, 2, 3, 4}] * 2, [4], [1, 2, 3, 4], [2, 4])
+
+
+def test_streamed_facts_are_staged_in_few_files(spark, scratch):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from spacetrack.schemas import DG_HISTORY, FILE_HISTORY
+    from spacetrack.sources.store import HistoryStore
+    from spacetrack.streaming.ingest import stage_facts
+    folder = f"{scratch}/arrived"
+    # Made-up file rows of 20 captures, each capture spread over 8 files.
+    given = {"group_number": F.lit(1), "file_number": F.col("id"), "snap_id": F.col("id") % 20,
+             "full_path": F.concat(F.lit("+DATA/db/f."), "id")}
+    rows = spark.range(0, 400, 1, 8).select(*[
+        given.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in FILE_HISTORY])
+    rows.write.parquet(f"{folder}/file_history.parquet")
+    spark.createDataFrame([], DG_HISTORY).write.parquet(f"{folder}/dg_history.parquet")
+    stage_facts(spark, folder, HistoryStore(spark, f"{scratch}/store"), f"{scratch}/checkpoints")
+    assert spark.read.parquet(f"{scratch}/store/_staging/file_history").count() == 400
+    assert len(glob.glob(f"{scratch}/store/_staging/file_history/*/part-*")) < 40
