@@ -18,15 +18,7 @@ from spacetrack.schemas import TABLES
 from spacetrack.sources import manifest
 from spacetrack.sources.store import FACT_TABLES, SPREAD, HistoryStore
 
-BYTES_PER_FILE = 256 << 20
-
-
-def _bytes(store: HistoryStore, folders: list[str]) -> int:
-    sizes = []
-    for folder in folders:
-        path, fs = manifest.file_system(store.spark, f"{store.root}/{folder}")
-        sizes.append(fs.getContentSummary(path).getLength())
-    return sum(sizes)
+ROWS_PER_FILE = 2_000_000  # one task sorts a file's rows, about 300 bytes each in memory
 
 
 def write_by_month(store: HistoryStore, name: str, rows: DataFrame, months: DataFrame, files: int) -> dict[str, str]:
@@ -70,7 +62,7 @@ def settle(store: HistoryStore, dropped: DataFrame | None = None) -> None:
         if sources:
             rows = rows.unionAll(spark.read.schema(TABLES[name]).parquet(
                 *[f"{store.root}/{f}" for f in sources]).select(*columns))
-        files = len(touched) + _bytes(store, [version.live[name], *sources]) // BYTES_PER_FILE
+        files = len(touched) + rows.count() // ROWS_PER_FILE
         settled[name] = {m: f for m, f in old.items() if m not in touched} | write_by_month(
             store, name, rows, kept, files)
         live[name] = store.write_live(name, appended.join(months, "snap_id", "left_anti"))
@@ -151,10 +143,10 @@ def rebuild(store: HistoryStore, capture_log: DataFrame, dg_history: DataFrame,
     marked = with_outcome(capture_log, dg_history, file_history)
     quarantine = f"{store.root}/quarantine/{store.version.number + 1}-{uuid.uuid4().hex[:12]}"
     months = month_of_capture(capture_log)
-    files = months.select("month").distinct().count() + 1
+    n_months = months.select("month").distinct().count()
     live, settled, counts = {"capture_log": store.write_live("capture_log", capture_log)}, {}, []
-    for name in FACT_TABLES:
-        rows = marked[name]
+    for name, given in zip(FACT_TABLES, (dg_history, file_history)):
+        rows, files = marked[name], n_months + 1 + given.count() // ROWS_PER_FILE
         settled[name] = write_by_month(store, name, rows.where("outcome = 'loaded'").drop("outcome"), months, files)
         live[name] = store.write_live(name, rows.limit(0))
         rejected = f"{quarantine}/{name}.parquet"

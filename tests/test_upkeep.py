@@ -149,3 +149,16 @@ def test_versions_restore_the_history_and_grow_by_capture(spark, scratch, histor
     assert sorted(map(tuple, grown.read().collect())) == sorted(map(tuple, whole.collect()))
     with pytest.raises(ValueError):
         grown.append(published, 12)
+
+
+def test_rebuilding_deals_more_rows_to_more_tasks(store, history, monkeypatch):
+    files, write = {}, upkeep.write_by_month
+
+    def noted(store, name, rows, months, n):
+        files[name] = n
+        return write(store, name, rows, months, n)
+
+    monkeypatch.setattr(upkeep, "write_by_month", noted)
+    monkeypatch.setattr(upkeep, "ROWS_PER_FILE", 2)
+    upkeep.rebuild(store, *history)
+    assert files["file_history"] > history[2].count() // 2
