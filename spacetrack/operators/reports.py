@@ -23,6 +23,7 @@ FILE_REPORT_HEADER = ("DB Name,File#,FullPath,SnapTime,File Type,Block Size,Bloc
 USAGE_EXPORT_HEADER = "diskgroup,timestamp,redundancy,total_mb,space_used,usable_file_mb"
 
 GROUP_FIGURES = ("total_mb", "free_mb", "required_mirror_free_mb", "usable_file_mb")
+FILE_LINE_PARTS = ("line_file", "line_time", "line_sizes")
 
 
 def csv_line(*fields: Column | str, sep: str = ",") -> Column:
@@ -69,10 +70,15 @@ def daily_file_report(capture_log: DataFrame, file_history: DataFrame,
 
 
 def daily_file_report_lines(report: DataFrame) -> DataFrame:
-    """File report rows as CSV lines with the path quoted and its ``+`` removed."""
-    return report.select(
-        "*", csv_line("db_name", "file_number", csv_path_field("full_path"), "snaptime",
-                      "file_type", "block_size", "blocks", "bytes", "space_allocated").alias("line"))
+    """File report rows as CSV lines with the path quoted and its ``+`` removed.
+
+    The columns ``FILE_LINE_PARTS`` hold each line in three pieces: file, time and sizes.
+    """
+    pieces = (csv_line("db_name", "file_number", csv_path_field("full_path"), F.lit("")),
+              csv_line("snaptime"),
+              csv_line(F.lit(""), "file_type", "block_size", "blocks", "bytes", "space_allocated"))
+    return report.select("*", *[piece.alias(name) for name, piece in zip(FILE_LINE_PARTS, pieces)],
+                         F.concat(*pieces).alias("line"))
 
 
 def usage_export(capture_log: DataFrame, dg_history: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def daily_file_report_csv(spark: SparkSession, folder: str, out_dir: str | None
     lines = rp.daily_file_report_lines(report)
     out_dir = out_dir or fresh_dir(spark, "daily_file_report_csv")
     write_text_file(lines, ["_db asc_nulls_last", "file_number asc_nulls_last", "snap_id", "line"],
-                    out_dir, header=rp.FILE_REPORT_HEADER)
+                    out_dir, header=rp.FILE_REPORT_HEADER, parts=rp.FILE_LINE_PARTS)
     return read_numbered_lines(spark, out_dir)
 
 

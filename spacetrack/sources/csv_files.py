@@ -1,18 +1,22 @@
 """CSV sinks: typed CSV tables and exact text-line files.
 
 Report files are built as finished text lines (so their quoting and number
-format are exactly the report's), sorted by Spark and written as one file.
+format are exactly the report's), sorted by Spark in parallel and written as one file.
 Reading a file back numbers its lines without moving them into one task.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spacetrack.sources.manifest import file_system
+
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -27,25 +31,63 @@ def write_csv_table(spark: SparkSession, df: DataFrame, out_dir: str, schema: T.
 
 
 def write_text_file(lines: DataFrame, order: Sequence[Column | str], out_dir: str,
-                    header: str | None = None, single_file: bool = True) -> None:
+                    header: str | None = None, single_file: bool = True,
+                    parts: Sequence[str] = ("line",)) -> None:
     """Write the ``line`` column of ``lines`` sorted by ``order``.
 
-    With ``single_file`` one task sorts and writes all lines, since a report is
-    one file.  Without it the lines are range-sorted in parallel and every task
+    The lines are range-sorted in parallel.  With ``single_file`` one task then copies
+    the sorted ranges into one file, since a report is one file.  Without it every task
     writes its range as a part file; the part names sort in line order (for
     exports too large for one writer).
     ``header``, when given, becomes the first line.
+
+    ``parts`` names string columns that joined together give the line.  The one writer reads
+    these instead of the lines: columns that seldom change in sorted order take far less space.
     """
+    keys = [_sort_col(o) for o in order]
+    if single_file:
+        return _write_one_file(lines.orderBy(*keys).select(*parts), out_dir, header)
     key_names = [n for n in dict.fromkeys(_names(order)) if n != "line"]
     data = lines.select(F.lit(1).alias("_part"), *[F.col(n) for n in key_names], "line")
     if header is not None:
         head = lines.sparkSession.createDataFrame([(header,)], "line string")
         blanks = [F.lit(None).cast(data.schema[n].dataType).alias(n) for n in key_names]
         data = head.select(F.lit(0).alias("_part"), *blanks, "line").unionByName(data)
-    keys = [F.col("_part")] + [_sort_col(o) for o in order]
-    # The one writer sorts (and spills) itself; the shuffle before it keeps reading and joining parallel.
-    ordered = data.repartition(1).sortWithinPartitions(*keys) if single_file else data.orderBy(*keys)
-    ordered.select("line").write.mode("error").option("compression", "none").text(out_dir)
+    data.orderBy("_part", *keys).select("line").write.mode("error").option("compression", "none").text(out_dir)
+
+
+def _write_one_file(ordered: DataFrame, out_dir: str, header: str | None) -> None:
+    """Write the rows of a sorted table, their columns joined, as one text file.
+
+    Every sorted range is first written as a compressed file beside ``out_dir``.  One task
+    then reads these files one after another, so it neither sorts nor holds the report.
+    The files are deleted afterwards.
+    """
+    spark, parts = ordered.sparkSession, ordered.columns
+    kept = f"{out_dir.rstrip('/')}-sorted-{uuid.uuid4().hex}"
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in parts])
+
+    def read(path: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{kept}/{path}")
+
+    head = [] if header is None else [(header, *[""] * (len(parts) - 1))]
+    path, fs = file_system(spark, kept)
+    try:
+        spark.createDataFrame(head, schema).coalesce(1).write.parquet(f"{kept}/header")
+        ordered.write.option("compression", "zstd").parquet(f"{kept}/lines")
+        rows = dict(read("lines").groupBy("_metadata.file_name").count().collect())
+        ranges, start = [read("header").withColumns({"_start": F.lit(0), "_end": F.lit(len(head))})], len(head)
+        for name in sorted(rows):
+            ranges.append(read(f"lines/{name}").withColumns(
+                {"_start": F.lit(start), "_end": F.lit(start + rows[name])}))
+            start += rows[name]
+        # In a single partition this id counts the rows from 0, so it shows whether the ranges come in order.
+        whole = reduce(DataFrame.unionAll, ranges).coalesce(1).withColumn("_place", F.monotonically_increasing_id())
+        in_order = (F.col("_place") >= F.col("_start")) & (F.col("_place") < F.col("_end"))
+        line = F.when(in_order, F.concat(*parts)).otherwise(F.raise_error(F.lit("sorted lines were read out of order")))
+        whole.select(line.alias("line")).write.mode("error").option("compression", "none").text(out_dir)
+    finally:
+        fs.delete(path, True)
 
 
 def _names(order):

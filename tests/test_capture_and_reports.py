@@ -198,3 +198,21 @@ def test_report_file_lines_numbered_across_splits(spark, scratch):
         spark.conf.set(key, before)
     assert parts > 1
     assert got == {i + 1: line for i, line in enumerate(body)}
+
+
+def test_sorted_ranges_are_joined_into_one_file(spark, scratch):
+    import glob
+    import os
+    rows = spark.range(0, 3000, 1, 6).select((2999 - F.col("id")).alias("n"), F.lit("a,").alias("first"))
+    lines = rows.withColumn("second", F.col("n").cast("string")).withColumn("line", F.concat("first", "second"))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_text_file(lines, ["n"], f"{scratch}/out", header="h", parts=["first", "second"])
+    finally:
+        spark.conf.set(key, before)
+    (file,) = glob.glob(f"{scratch}/out/part-*")
+    with open(file) as fh:
+        assert fh.read().split("\n") == ["h", *[f"a,{n}" for n in range(3000)], ""]
+    assert os.listdir(scratch) == ["out"]
