@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spacetrack.operators.history import (
-    daily_rows, daily_snapshots, identified, latest_file_rows, longest_path_key,
+    by_file, daily_rows, daily_snapshots, identified, latest_file_rows, longest_path_key,
     one_row_per_identity, published, top_k)
 from spacetrack.schemas import FILE_ID, GROWTH_FILE_TYPES
 
@@ -112,7 +112,7 @@ def file_lifetimes(capture_log: DataFrame, file_history: DataFrame) -> DataFrame
     partitions; aggregating before the shuffle would sort whole input splits and merge
     hardly any rows, since a capture rarely holds a file twice.
     """
-    rows = identified(published(file_history, capture_log)).repartition(*ID)
+    rows = by_file(identified(published(file_history, capture_log)))
     per_capture = rows.groupBy(*ID, "snap_id").agg(
         F.first("snap_timestamp").alias("ts"), F.min("bytes").alias("min_b"),
         F.max("bytes").alias("max_b"),
@@ -173,7 +173,7 @@ def inventory_diff(capture_log: DataFrame, file_history: DataFrame) -> DataFrame
     days = daily_snapshots(capture_log).select("day", "snap_id").distinct().select(
         "snap_id", "day", F.lag("day").over(by_day).alias("previous_day"),
         F.lead("day").over(by_day).alias("next_day"), F.row_number().over(by_day).alias("place"))
-    rows = identified(file_history.join(days.where(F.col("day").isNotNull()), "snap_id")).repartition(*ID)
+    rows = by_file(identified(file_history.join(days.where(F.col("day").isNotNull()), "snap_id")))
     seen = one_row_per_identity(rows, [*ID, "place", "day", "previous_day", "next_day"], ["bytes", "file_type"])
     by_place = Window.partitionBy(*ID).orderBy("place")
     pairs = seen.select(

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from spacetrack.schemas import FILE_ID
 
+ROWS_PER_TASK = 250_000  # of the file history, about 200 bytes each in memory while they are sorted
+
 
 def published(facts: DataFrame, capture_log: DataFrame) -> DataFrame:
     """Fact rows of published captures, with the capture's time attached.
@@ -118,6 +120,15 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where(cond)
 
 
+def by_file(rows: DataFrame) -> DataFrame:
+    """``rows`` shuffled by file, about ``ROWS_PER_TASK`` to a task.
+
+    Left to Spark, the number of tasks stays near the number of cores, so the rows that
+    one task sorts grow with the history.  Here the number of tasks grows instead.
+    """
+    return rows.repartition(2 + rows.count() // ROWS_PER_TASK, *FILE_ID)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 in a ``rank`` column.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import re
 
 import pytest
 
@@ -64,3 +65,15 @@ def test_file_history_is_shuffled_before_it_is_sorted(spark, name):
     plan = _plan(getattr(files, name)(spark, data_dir("sf0.001")))
     before_shuffle = plan.split("Exchange hashpartitioning(group_number")
     assert len(before_shuffle) == 2 and "SortAggregate" not in before_shuffle[1]
+
+
+@pytest.mark.parametrize("name", ["file_lifetimes", "inventory_diff", "file_churn_daily"])
+def test_more_file_rows_are_dealt_to_more_tasks(spark, monkeypatch, name):
+    from spacetrack.operators import history
+    from spacetrack.plans import files
+    tasks = []
+    for rows in (1000, 100):
+        monkeypatch.setattr(history, "ROWS_PER_TASK", rows, raising=False)
+        plan = _plan(getattr(files, name)(spark, data_dir("sf0.001")))
+        tasks.append(int(re.search(r"hashpartitioning\(group_number.*?, (\d+)\), REPARTITION_BY_NUM", plan)[1]))
+    assert tasks[1] > 5 * tasks[0]
