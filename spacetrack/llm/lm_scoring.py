@@ -14,19 +14,18 @@ and an answer needs no keys.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spacetrack.llm.common import as_row, bucketed, computed, saved, spread
 from spacetrack.llm.near_duplicates import GOLDEN, mix
 
-CACHED_WORDS = 300_000
 PAIR, FIRST, SECOND = (np.uint64(i) for i in range(3))
 
 
@@ -35,22 +34,19 @@ def keys(hashes: np.ndarray, kind: np.uint64) -> np.ndarray:
     return hashes & ~np.uint64(3) | kind
 
 
-class Words:
-    """64-bit hashes of words; words are lower case and end at white space."""
+def neighbours(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word of some texts: hash of the word before it (0 at a text's start), its own hash, its text's place.
 
-    def __init__(self):
-        self.known: dict[str, int] = {}
-
-    def neighbours(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Every word of a text, and the word before it: 0 at the start."""
-        words = (text or "").lower().split()
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        for word in set(words).difference(self.known):
-            digest = hashlib.blake2b(word.encode("utf-8", errors="replace"), digest_size=8).digest()
-            self.known[word] = int.from_bytes(digest, "little")
-        after = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-        return np.append(np.zeros(1, np.uint64), after[:-1])[:len(after)], after
+    Words are lower case and end at white space.  Each distinct word is hashed once.
+    """
+    words = [pa.array((text or "").lower().split(), pa.large_string()) for text in texts]
+    lengths = np.array([len(x) for x in words])
+    coded = pa.concat_arrays(words).dictionary_encode()
+    distinct = hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    after = distinct[coded.indices.to_numpy()]
+    before = np.roll(after, 1)
+    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = 0
+    return before, after, np.repeat(np.arange(len(texts)), lengths)
 
 
 def joined(before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -99,14 +95,12 @@ def questions(places: np.ndarray, texts: list[str | None], target: list[int], sh
 
     The first row also lists the places of those texts.
     """
-    words = Words()
-    pairs = [words.neighbours(text) for text in texts]
-    grams, uses = distinct_keys(*(np.concatenate(x) for x in zip(*pairs)))
+    before, after, owner = neighbours(texts)
+    grams, uses = distinct_keys(before, after)
     ours = np.zeros(len(grams), np.int64)
-    liked = [pairs[i] for i in np.flatnonzero(np.isin(places, target))]
-    if liked:
-        some, times = distinct_keys(*(np.concatenate(x) for x in zip(*liked)))
-        ours[np.searchsorted(grams, some)] = times
+    liked = np.isin(places, target)[owner]
+    some, times = distinct_keys(before[liked], after[liked])
+    ours[np.searchsorted(grams, some)] = times
     bins, starts = np.unique(grams >> np.uint64(shift), return_index=True)
     parts = [slice(*ends) for ends in zip(starts, np.append(starts[1:], len(grams)))]
     return pa.table({
@@ -137,31 +131,45 @@ def answers(asked: pa.Table) -> pa.Table:
     return out
 
 
-def losses(before: np.ndarray, after: np.ndarray, own: bool, grams: np.ndarray, uses: np.ndarray,
-           sums: tuple[int, int], vocabulary: int, strength: float) -> tuple[int, float, float]:
-    """Number of tokens, and the mean loss per token under the target and the background model.
+def located(hashes: np.ndarray, kind: np.uint64, owner: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of every hash's key in the sorted ``grams``, and how often its own text has it.
+
+    The keys are sorted once and looked up in that order, which is much faster than text by text.
+    """
+    wanted = keys(hashes, kind)
+    order = np.argsort(wanted, kind="stable")  # so each text's equal keys stay together
+    found, owner = np.searchsorted(grams, wanted[order]), owner[order]
+    ends = np.flatnonzero((found[1:] != found[:-1]) | (owner[1:] != owner[:-1])) + 1
+    runs = np.diff(ends, prepend=0, append=len(order))
+    place, times = np.empty_like(order), np.empty_like(order)
+    place[order], times[order] = found, np.repeat(runs, runs)
+    return place, times
+
+
+def losses(texts: list[str | None], own: np.ndarray, uses: np.ndarray, sums: tuple[int, int],
+           vocabulary: int, strength: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of tokens of each text, and its mean loss per token under the target and the background model.
 
-    ``uses`` has a row for each model and a column for each of the sorted ``grams``.  The
+    ``uses`` has a row for each model and a column for each of the texts' distinct keys.  The
     counts are scaled to the target's size, so that both models are smoothed alike: every
     first word gets ``strength`` extra uses, spread like the second words overall.  A text
-    is first taken out of the counts that it is part of.
+    is first taken out of the counts that it is part of; ``own`` tells which are the target's.
     """
-    if not len(after):
-        return 0, 0.0, 0.0
-    pairs, at, times = np.unique(joined(before, after), return_index=True, return_counts=True)
-    _, place = np.unique(before[at], return_inverse=True)
-    firsts_here = np.bincount(place, times)[place]
-    pair, first, second = (uses[:, np.searchsorted(grams, keys(hashes, kind))] for hashes, kind in (
-        (pairs, PAIR), (before[at], FIRST), (after[at], SECOND)))
+    before, after, owner = neighbours(texts)
+    grams, _ = distinct_keys(before, after)
+    pair, times = located(joined(before, after), PAIR, owner, grams)
+    first, firsts_here = located(before, FIRST, owner, grams)
+    second, _ = located(after, SECOND, owner, grams)
+    lengths = np.bincount(owner, minlength=len(texts))
     found = []
-    for model, (total, taken) in enumerate(zip(sums, (own, True))):
+    for used, total, taken in zip(uses, sums, (own[owner], True)):
         scale = sums[0] / max(1, total)
-        single = (second[model] * scale + 0.5) / (sums[0] + 0.5 * (vocabulary + 1))
-        seen = pair[model] - times * taken
-        firsts = first[model] - firsts_here * taken
+        single = (used[second] * scale + 0.5) / (sums[0] + 0.5 * (vocabulary + 1))
+        seen = used[pair] - times * taken
+        firsts = used[first] - firsts_here * taken
         chance = (seen * scale + strength * single) / (firsts * scale + strength)
-        found.append(float(-(np.log(chance) * times).sum() / len(after)))
-    return len(after), *found
+        found.append(np.bincount(owner, -np.log(chance), len(texts)) / np.maximum(1, lengths))
+    return lengths, *found
 
 
 def score_difference(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text",
@@ -207,17 +215,14 @@ def score_difference(docs: DataFrame, target: DataFrame, key: str = "doc_id", te
         F.sum("words"), F.sum("tokens"), F.sum("target_tokens")).first())
 
     def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
-        words, row = Words(), rows.column("row").combine_chunks()
-        pairs = [words.neighbours(x) for x in row.field(text).to_pylist()]
-        grams, _ = distinct_keys(*(np.concatenate(x) for x in zip(*pairs)))
+        row = rows.column("row").combine_chunks()
         told = counts.sort_by("bin")
         uses = np.stack([np.concatenate([np.zeros(0, np.int64), *(
             unpacked(x).astype(np.int64) for x in told.column(name).to_pylist())]) for name in ("target_uses", "uses")])
         own = np.isin(rows.column("place").to_numpy(), sum(told.column("target").to_pylist(), []))
-        lengths, ours, theirs = zip(*(
-            losses(before, after, mine, grams, uses, (target_tokens, tokens), vocabulary, strength)
-            for (before, after), mine in zip(pairs, own.tolist())))
-        return pa.table({"row": row, "tokens": pa.array(lengths, pa.int64()), "target_loss": ours,
+        lengths, ours, theirs = losses(row.field(text).to_pylist(), own, uses, (target_tokens, tokens),
+                                       vocabulary, strength)
+        return pa.table({"row": row, "tokens": lengths, "target_loss": ours,
                          "background_loss": theirs, "score": np.subtract(ours, theirs)})
 
     added = "tokens long, target_loss double, background_loss double, score double"

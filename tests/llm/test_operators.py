@@ -250,6 +250,19 @@ def test_losses_equal_counting_by_hand(spark, sizes):
             assert loss == pytest.approx(-np.log(chances).mean())
 
 
+def test_texts_of_a_block_are_looked_up_together(monkeypatch):
+    calls, search = [], np.searchsorted
+    monkeypatch.setattr(lm_scoring.np, "searchsorted", lambda *args: calls.append(1) or search(*args))
+    counts = []
+    for texts in (["a b a", "b"], ["a b a", "b", None, "A b"] * 20):
+        grams, uses = lm_scoring.distinct_keys(*lm_scoring.neighbours(texts)[:2])
+        lengths, ours, theirs = lm_scoring.losses(
+            texts, np.zeros(len(texts), bool), np.stack([uses, uses]), (100, 100), 2, 50.0)
+        assert lengths.tolist()[:2] == [3, 1] and (ours <= theirs).all()
+        counts.append(len(calls))
+    assert counts[1] == 2 * counts[0]
+
+
 def test_language_models_without_texts(spark):
     odd = _docs(spark, [None, "", " \n "])
     rows = lm_scoring.score_difference(odd, odd).collect()
