@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import cProfile
 import gzip
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -111,6 +113,34 @@ def test_token_pieces_round_trip_and_fill_sequences(spark):
         assert at <= 16
 
 
+def _definition():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+def test_columns_of_texts_get_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+    encoder, plain = packing.WordEncoder(_definition()), Tokenizer.from_str(_definition())
+    letters = [chr(c) for c in range(1, 0x530)]
+    texts = [None, "", " ", "(It's)\x1cok\x85\u00a0go\n", "<|endoftext|>", *letters, *[f"A{c}b {c}{c}!" for c in letters]]
+    for _ in range(2):  # the second time all parts are known
+        ids, lengths = encoder.encode(pa.array(texts), 1)
+        for text, own in zip(texts, np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
+            assert own.tolist() == plain.encode(text or "", add_special_tokens=False).ids + [1]
+
+
+def test_encoding_makes_no_python_calls_per_word():
+    rng = random.Random(4)
+    encoder, calls = packing.WordEncoder(_definition()), []
+    for count in (10, 100, 4_000):  # the first call also loads modules
+        words = ["".join(rng.choices("abcdefghij", k=8)) for _ in range(count)]  # made up for the test
+        with cProfile.Profile() as profile:
+            _, lengths = encoder.encode(pa.array([" ".join(words)]), 1)
+        assert lengths.sum() > count
+        calls.append(sum(entry.callcount for entry in profile.getstats()))
+    assert calls[2] == calls[1]
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-50, 50, (300, 8)).tolist() + [[1] * 8, [1] * 8, None, [None] * 8, []]
