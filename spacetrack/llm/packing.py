@@ -204,20 +204,21 @@ def packed(pieces: DataFrame, capacity: int, length: str = "length",
 
     Pieces are dealt evenly into groups of about ``rows_per_task`` that are packed
     on their own, so no task grows with the table; a group leaves at most about
-    one sequence half empty.  Offsets have no gaps.  Lengths must lie between 1
+    one sequence half empty.  Only row numbers and lengths go into the groups, and the
+    places found are joined to the rows.  Offsets have no gaps.  Lengths must lie between 1
     and ``capacity``.  An empty table gives an empty table.  Input columns with the
     names of the added ones are replaced.
     """
-    rows = saved(pieces.select(as_row(pieces).alias("row"), F.col(length).cast("int").alias("length")),
-                 "pieces")
+    rows = saved(pieces.select(as_row(pieces).alias("row"), F.col(length).cast("int").alias("length"),
+                               F.monotonically_increasing_id().alias("number")), "pieces")
     groups = -(-rows.count() // rows_per_task) or 1
-    dealt = rows.withColumn("team", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
+    dealt = rows.select("number", "length", F.pmod("number", F.lit(groups)).alias("team"))
 
     def pack(part: pa.Table) -> pa.Table:
         sequences, offsets = best_fit(part["length"].to_pylist(), capacity)
         team = part["team"][0].as_py() << 32
-        return pa.table({"row": part["row"], "sequence_id": pa.array([team + s for s in sequences], pa.int64()),
+        return pa.table({"number": part["number"], "sequence_id": pa.array([team + s for s in sequences], pa.int64()),
                          "offset": pa.array(offsets, pa.int64())})
 
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, sequence_id long, offset long"
-    return spread(dealt.groupBy("team").applyInArrow(pack, schema), "row", ["sequence_id", "offset"])
+    places = dealt.groupBy("team").applyInArrow(pack, "number long, sequence_id long, offset long")
+    return spread(rows.join(places, "number"), "row", ["sequence_id", "offset"])

@@ -141,6 +141,24 @@ def test_encoding_makes_no_python_calls_per_word():
     assert calls[2] == calls[1]
 
 
+def test_packing_groups_hold_no_tokens(spark):
+    """The memory of a group follows the number of its pieces, not the size of their tokens."""
+    pieces = spark.range(60).selectExpr("id % 7 AS doc_id", "id % 16 + 1 AS length", "repeat('x', 50) AS ids")
+    rows = packing.packed(pieces, 16, rows_per_task=20)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    group, = [line for line in plan.splitlines() if "FlatMapGroupsInArrow" in line]
+    assert "row#" not in group and "number#" in group
+    assert sorted((r.doc_id, r.length, r.ids) for r in rows.collect()) == sorted(map(tuple, pieces.collect()))
+
+
+def test_texts_are_encoded_in_blocks_of_bounded_size():
+    texts = ["x" * 1_500_000] * 6 + [None, "y" * 9_000_000, ""]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    parts = [part.column("text").to_pylist() for part in packing.blocks(batch, "text")]
+    assert sum(parts, []) == texts
+    assert all(sum(len(t or "") for t in part[1:]) < packing.BLOCK_BYTES for part in parts)  # after the first
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-50, 50, (300, 8)).tolist() + [[1] * 8, [1] * 8, None, [None] * 8, []]
